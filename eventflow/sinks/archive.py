@@ -6,12 +6,12 @@ Python data source whose writer runs inside every write task:
 
 * the caller repartitions rows by ``file_name`` and sorts them, so each file
   is produced by exactly one task, in order;
-* a task streams each file's lines (value + '\\n', untouched) into a staging
-  file and renames it into place when the file is complete, so readers never
-  see a partial file;
-* next to the data, under '<root>/_index/', it writes a small Parquet index
-  of every message's character offset and length in its file, because
-  payloads may contain newlines and the lines alone cannot tell messages apart.
+* a task streams each file's lines (value + '\\n', untouched) into a hidden
+  temporary file beside it and renames it into place when the file is
+  complete, so readers never see a partial file;
+* under '<root>/_index/' each task writes one small Parquet index of every
+  message's character offset and length in its files, because payloads may
+  contain newlines and the lines alone cannot tell messages apart.
 
 File names are deterministic, so re-running a batch or a day rewrites the same
 files instead of adding copies.  Files go through ``pyarrow.fs``, which reaches
@@ -31,9 +31,8 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 
 FORMAT_NAME = "eventflow_jsonl_archive"
 INDEX_SCHEMA = ("file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, "
-                "char_offset BIGINT, char_length BIGINT")
+                "char_offset BIGINT, char_length BIGINT, file_chars BIGINT")
 INDEX_DIR = "_index"
-STAGING_DIR = "_staging"
 
 
 def _filesystem(root: str):
@@ -59,68 +58,96 @@ class ArchiveWriter(DataSourceArrowWriter):
         self.root = root
 
     def write(self, iterator):
+        import hashlib
+
+        import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
         fs, base = _filesystem(self.root)
-        staging = posixpath.join(base, STAGING_DIR, uuid.uuid4().hex)
-        fs.create_dir(staging, recursive=True)
-        state = {"name": None, "stream": None, "tmp": None, "offset": 0, "index": [], "files": 0, "messages": 0}
+        made_dirs: set[str] = set()
+        current = {"name": None, "stream": None, "tmp": None, "chars": 0}
+        file_chars: dict[str, int] = {}
+        index_parts = []
+        files = messages = 0
 
         def finish():
-            if state["name"] is None:
+            nonlocal files
+            if current["name"] is None:
                 return
-            state["stream"].close()
-            name = state["name"]
-            final = posixpath.join(base, name)
-            fs.create_dir(posixpath.dirname(final), recursive=True)
-            idx = pa.Table.from_batches(state["index"])
-            idx_final = posixpath.join(base, INDEX_DIR, name + ".parquet")
-            idx_tmp = state["tmp"] + ".idx"
-            with fs.open_output_stream(idx_tmp) as out:
-                pq.write_table(idx, out)
-            fs.create_dir(posixpath.dirname(idx_final), recursive=True)
-            fs.move(idx_tmp, idx_final)
-            fs.move(state["tmp"], final)
-            state.update(name=None, stream=None, tmp=None, offset=0, index=[])
-            state["files"] += 1
+            current["stream"].close()
+            fs.move(current["tmp"], posixpath.join(base, current["name"]))
+            file_chars[current["name"]] = current["chars"]
+            current.update(name=None, stream=None, tmp=None, chars=0)
+            files += 1
+
+        def start(name: str):
+            folder, leaf = posixpath.split(posixpath.join(base, name))
+            if folder not in made_dirs:
+                fs.create_dir(folder, recursive=True)
+                made_dirs.add(folder)
+            # hidden until complete: readers skip names starting with '.'
+            current.update(name=name, tmp=posixpath.join(folder, f".{leaf}.{uuid.uuid4().hex}.tmp"))
+            current["stream"] = fs.open_output_stream(current["tmp"])
 
         for batch in iterator:
-            if batch.num_rows == 0:
+            n = batch.num_rows
+            if n == 0:
                 continue
             names = batch.column("file_name")
             texts = pc.fill_null(batch.column("text"), "")
-            lengths = pc.add(pc.utf8_length(texts), 1)
+            # One encode per batch; each file gets a byte slice of it.
+            payload = memoryview(("\n".join(texts.to_pylist()) + "\n").encode("utf-8"))
+            byte_end = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False) + 1)
+            chars = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            char_end = np.cumsum(chars)
             # Runs of equal file names: rows arrive sorted by file name.
-            change = pc.not_equal(names.slice(1), names.slice(0, len(names) - 1))
-            starts = [0] + [i + 1 for i in pc.indices_nonzero(change).to_pylist()] + [batch.num_rows]
-            for lo, hi in zip(starts[:-1], starts[1:]):
+            change = pc.not_equal(names.slice(1), names.slice(0, n - 1)).to_numpy(zero_copy_only=False)
+            bounds = np.concatenate(([0], np.flatnonzero(change) + 1, [n]))
+            run_base = np.empty(len(bounds) - 1, dtype=np.int64)
+            run_names = []
+            for r in range(len(bounds) - 1):
+                lo, hi = int(bounds[r]), int(bounds[r + 1])
                 name = names[lo].as_py()
-                if name != state["name"]:
+                if name != current["name"]:
                     finish()
-                    state["name"] = name
-                    state["tmp"] = posixpath.join(staging, uuid.uuid4().hex)
-                    state["stream"] = fs.open_output_stream(state["tmp"])
-                run_texts = texts.slice(lo, hi - lo).to_pylist()
-                payload = "\n".join(run_texts) + "\n"
-                state["stream"].write(payload.encode("utf-8"))
-                run_len = lengths.slice(lo, hi - lo)
-                ends = pc.cumulative_sum(run_len)
-                offsets = pc.add(pc.subtract(ends, run_len), state["offset"])
-                state["offset"] += pc.sum(run_len).as_py()
-                state["index"].append(pa.record_batch({
-                    "file_name": pa.array([name] * (hi - lo)),
-                    "destination": batch.column("destination").slice(lo, hi - lo),
-                    "window_start": batch.column("window_start").slice(lo, hi - lo),
-                    "seq": batch.column("seq").slice(lo, hi - lo),
-                    "char_offset": pc.cast(offsets, pa.int64()),
-                    "char_length": pc.cast(pc.subtract(run_len, 1), pa.int64()),
-                }))
-                state["messages"] += hi - lo
+                    start(name)
+                b0 = int(byte_end[lo - 1]) if lo else 0
+                current["stream"].write(payload[b0:int(byte_end[hi - 1])])
+                c0 = int(char_end[lo - 1]) if lo else 0
+                run_base[r] = current["chars"] - c0
+                current["chars"] += int(char_end[hi - 1]) - c0
+                run_names.append(name)
+            counts = np.diff(bounds)
+            offsets = char_end - chars + np.repeat(run_base, counts)
+            index_parts.append((pa.table({
+                "file_name": names,
+                "destination": batch.column("destination"),
+                "window_start": batch.column("window_start"),
+                "seq": batch.column("seq"),
+                "char_offset": pa.array(offsets, pa.int64()),
+                "char_length": pa.array(chars - 1, pa.int64()),
+            }), run_names, counts))
+            messages += n
         finish()
-        fs.delete_dir(staging)
-        return ArchiveCommit(files=state["files"], messages=state["messages"])
+        if index_parts:
+            tables = []
+            digest = hashlib.sha1()
+            for table, run_names, counts in index_parts:
+                totals = np.repeat(np.array([file_chars[name] for name in run_names], dtype=np.int64), counts)
+                tables.append(table.append_column("file_chars", pa.array(totals, pa.int64())))
+            for name in sorted(file_chars):
+                digest.update(name.encode("utf-8") + b"\0")
+            # One index file per task, named by the files it describes: a rerun
+            # that writes the same files writes the same index file.
+            index_dir = posixpath.join(base, INDEX_DIR)
+            fs.create_dir(index_dir, recursive=True)
+            tmp = posixpath.join(index_dir, f".{uuid.uuid4().hex}.tmp")
+            with fs.open_output_stream(tmp) as out:
+                pq.write_table(pa.concat_tables(tables), out)
+            fs.move(tmp, posixpath.join(index_dir, digest.hexdigest() + ".parquet"))
+        return ArchiveCommit(files=files, messages=messages)
 
 
 class ArchiveDataSource(DataSource):
@@ -132,7 +159,12 @@ class ArchiveDataSource(DataSource):
         return ArchiveWriter(self.options["path"])
 
 
-def _register(spark: SparkSession) -> None:
+def register_archive_format(spark: SparkSession) -> None:
+    """Make the archive format known to a session.
+
+    A streaming query runs its batches on a copy of the session taken when it
+    starts, so jobs register the format before starting the stream.
+    """
     import sys
 
     from pyspark import cloudpickle
@@ -142,38 +174,76 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(ArchiveDataSource)
 
 
-def write_archive(placed: DataFrame, root: str) -> None:
+def write_archive(placed: DataFrame, root: str, partitions: int | None = None) -> None:
     """Write rows with ``file_name``, ``destination``, ``window_start``, ``seq`` and ``value``.
 
     Rows are hash-partitioned by file name (one task per file, many files per
     task) and sorted by file name and sequence, so each file holds its
-    messages in feed order.
+    messages in feed order.  The partition count is explicit because the cost
+    of this write grows with the number of files, not bytes: adaptive
+    coalescing would otherwise fold many small files into one task.
     """
-    _register(placed.sparkSession)
+    spark = placed.sparkSession
+    register_archive_format(spark)
+    if partitions is None:
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     rows = placed.select("file_name", "destination", "window_start", "seq",
                          F.coalesce(F.col("value"), F.lit("")).alias("text"))
-    (rows.repartition(F.col("file_name")).sortWithinPartitions("file_name", "seq")
+    (rows.repartition(partitions, F.col("file_name")).sortWithinPartitions("file_name", "seq")
      .write.format(FORMAT_NAME).mode("append").option("path", root).save())
 
 
-def read_archive(spark: SparkSession, root: str) -> DataFrame:
+def _cut_messages(root: str):
+    """mapInArrow function: index rows (sorted by file and offset) -> message texts."""
+
+    def cut(batches):
+        import pyarrow as pa
+
+        fs, base = _filesystem(root)
+        name, content = None, None
+        for batch in batches:
+            texts = []
+            keep = []
+            for i, (file_name, offset, length, total) in enumerate(zip(
+                    batch.column("file_name").to_pylist(), batch.column("char_offset").to_pylist(),
+                    batch.column("char_length").to_pylist(), batch.column("file_chars").to_pylist())):
+                if file_name != name:
+                    name = file_name
+                    try:
+                        with fs.open_input_stream(posixpath.join(base, file_name)) as f:
+                            content = f.read().decode("utf-8")
+                    except FileNotFoundError:
+                        content = None
+                if content is None or len(content) != total:
+                    continue  # the index row describes another version of the file
+                texts.append(content[offset:offset + length])
+                keep.append(i)
+            picked = batch.take(pa.array(keep, pa.int64()))
+            yield pa.record_batch({
+                "file_name": picked.column("file_name"), "destination": picked.column("destination"),
+                "window_start": picked.column("window_start"), "seq": picked.column("seq"),
+                "text": pa.array(texts, pa.string()),
+            })
+
+    return cut
+
+
+def read_archive(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Read an archive back: one row per archived message.
 
-    Every data file is read whole and cut into messages with its index, so a
-    payload spanning several lines comes back as one row.
+    The index is split by file name over the tasks; each task opens each of
+    its files once and cuts it into messages at the indexed offsets, so a
+    payload spanning several lines comes back as one row.  Index rows whose
+    file length no longer matches (a file rewritten with other content) are
+    ignored.
     """
+    if partitions is None:
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     index = (spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true")
-             .parquet(f"{root.rstrip('/')}/{INDEX_DIR}"))
-    files = (spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
-    base = urlparse(root).path if urlparse(root).scheme else root
-    prefix = base.rstrip("/") + "/"
-    local = F.url_decode(F.regexp_replace(F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", ""),
-                                          r"\+", "%2B"))
-    files = files.withColumn("file_name", F.when(local.startswith(prefix), F.substring(local, len(prefix) + 1, 1 << 30)))
-    joined = index.join(files, "file_name")
-    text = F.substring(F.col("content"), F.col("char_offset") + 1, F.col("char_length"))
-    return joined.select("file_name", "destination", "window_start", "seq", text.alias("text"))
+             .parquet(f"{root.rstrip('/')}/{INDEX_DIR}")).dropDuplicates()
+    ordered = index.repartition(partitions, "file_name").sortWithinPartitions("file_name", "char_offset")
+    schema = "file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, text STRING"
+    return ordered.mapInArrow(_cut_messages(root), schema)
 
 
 def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ from eventflow.schemas import (
     USED_COUPON_SCHEMA,
     USED_COUPON_TABLE,
 )
-from eventflow.sinks.archive import write_archive
+from eventflow.sinks.archive import register_archive_format, write_archive
 from eventflow.sinks.tables import PathTable
 
 BATCH_PARTITIONS = [("writer_id", T.StringType()), ("batch_id", T.LongType())]
@@ -65,6 +65,7 @@ class IngestTables:
         self.quarantine = PathTable(spark, warehouse, "quarantine", QUARANTINE_SCHEMA, BATCH_PARTITIONS)
         self.cells = PathTable(spark, warehouse, store_table, CELL_LOG_SCHEMA, BATCH_PARTITIONS)
         self.archive_root = f"{self.warehouse}/archive"
+        register_archive_format(spark)
 
     def load_store(self, stored_cells: DataFrame) -> None:
         """Seed the cell log with an existing store's cells (no feed sequence)."""

@@ -7,8 +7,9 @@ staying inside the JVM:
 
 * the value, trimmed of JSON whitespace only (space, tab, LF, CR), must start
   with ``{`` and end with ``}``;
-* it is parsed wrapped in ``[`` ... ``]`` as an array, so a second object or
-  trailing text makes the array invalid (null) or longer than one element;
+* it is parsed as the first field of an outer object that ends with an end
+  mark, so a second object or trailing text either breaks the parse or closes
+  the outer object before the end mark is read;
 * Jackson runs with every leniency switched off (single quotes, NaN, leading
   zeros, comments, unquoted names and raw control characters all fail).
 
@@ -16,8 +17,8 @@ Every requested top-level field is read as text: strings are unescaped, numbers
 and booleans keep their JSON text and nested objects come back as compact JSON
 text that a second, small parse can read.
 
-One gap remains by construction: trailing text that itself starts with ``]``
-and ends with ``}`` closes the wrapping array early and is not detected.
+One gap remains by construction: trailing text that itself supplies the end
+mark field (``,"__eventflow_end_of_value__":1}``) is not detected.
 """
 
 from __future__ import annotations
@@ -54,21 +55,47 @@ def text_fields_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in fields])
 
 
-def parse_wrapped(value: Column, fields: Sequence[str]) -> Column:
-    """Array of structs from parsing ``[value]``; null when the value is not brace-delimited.
+# Field appended after the value: it is read only if the value ends exactly
+# where its first JSON object ends.
+END_MARK = "__eventflow_end_of_value__"
+# Corrupt-record column: set when a field's JSON type does not fit its schema.
+CONVERSION_ERROR = "__eventflow_conversion_error__"
 
-    The result holds exactly one element when the value is one JSON object;
-    use :func:`single_object` on it.  Splitting the two steps lets a caller
-    compute the expensive parse once (for example inside a generator).
+
+def parse_object(value: Column, schema: T.StructType) -> Column:
+    """Parse a value that must be exactly one JSON object, with its fields typed by ``schema``.
+
+    The value is parsed as ``{"v": <value>, "<END_MARK>": 1}``.  Text after
+    the value's first object either breaks the parse or closes the outer
+    object early, and in both cases the end mark is not read.  Read the result
+    with :func:`object_fields`, :func:`is_one_object` and :func:`type_mismatch`.
+    """
+    wrapper = T.StructType([
+        T.StructField("v", schema),
+        T.StructField(END_MARK, T.IntegerType()),
+        T.StructField(CONVERSION_ERROR, T.StringType()),
+    ])
+    options = dict(STRICT_JSON_OPTIONS, columnNameOfCorruptRecord=CONVERSION_ERROR)
+    text = F.concat(F.lit('{"v":'), value, F.lit(f',"{END_MARK}":1}}'))
+    return F.when(looks_like_one_object(value), F.from_json(text, wrapper, options))
+
+
+def is_one_object(parsed: Column) -> Column:
+    """The value was exactly one syntactically valid JSON object."""
+    return parsed.isNotNull() & (parsed[END_MARK] == 1) & parsed["v"].isNotNull()
+
+
+def type_mismatch(parsed: Column) -> Column:
+    """Some field had a JSON type its schema cannot hold (an object expected, say).
+
+    Spark keeps the other fields (partial results), so they stay usable.
     """
-    schema = T.ArrayType(text_fields_schema(fields))
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), schema, STRICT_JSON_OPTIONS)
-    return F.when(looks_like_one_object(value), parsed)
+    return parsed[CONVERSION_ERROR].isNotNull()
 
 
-def single_object(wrapped: Column) -> Column:
-    """The only element of a :func:`parse_wrapped` result, or null."""
-    return F.when(F.size(wrapped) == 1, wrapped.getItem(0))
+def object_fields(parsed: Column) -> Column:
+    """The parsed fields when the value was one JSON object, else null."""
+    return F.when(is_one_object(parsed), parsed["v"])
 
 
 def parse_object_fields(value: Column, fields: Sequence[str]) -> Column:
@@ -76,9 +103,4 @@ def parse_object_fields(value: Column, fields: Sequence[str]) -> Column:
 
     Absent and JSON-null fields are null inside a non-null struct.
     """
-    return single_object(parse_wrapped(value, fields))
-
-
-def parse_nested_object(text: Column, schema: T.StructType) -> Column:
-    """Parse the compact JSON text of a nested value; null unless it is an object."""
-    return F.when(text.startswith("{"), F.from_json(text, schema, STRICT_JSON_OPTIONS))
+    return object_fields(parse_object(value, text_fields_schema(fields)))

@@ -16,25 +16,34 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_iso_instant_unchecked(text: Column) -> Column:
-    """The datetime parse alone; combine with :func:`checked_instant` for the full rule."""
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text, F.lit(_ISO_INSTANT_FORMAT)))
+def parse_iso_instant_micros(text: Column) -> Column:
+    """Microseconds since the epoch of an ISO-8601 instant with offset, floored; null if invalid.
 
+    The shape is checked with a regular expression first, because the datetime
+    parser alone accepts partial input; the strict parser then rejects
+    impossible dates and times (February 30th, hour 24, second 60) and offsets
+    beyond 18 hours.  Instants outside years 1 to 9999 in UTC are rejected.
+    """
+    return supported_micros(parsed_iso_micros(text))
 
-def checked_instant(parsed: Column) -> Column:
-    """Keep a parsed instant only inside the supported range (years 1 to 9999 in UTC)."""
-    micros = F.unix_micros(parsed)
-    return F.when((micros >= F.lit(MIN_INSTANT_MICROS)) & (micros < F.lit(END_INSTANT_MICROS)), parsed)
 
+def parsed_iso_micros(text: Column) -> Column:
+    """The shape check and the datetime parse alone (one parse per row).
 
-def parse_iso_instant(text: Column) -> Column:
-    """ISO-8601 instant with an explicit offset, floored to microseconds; null if invalid.
-
-    The shape is checked with a regular expression first, because the datetime
-    parser alone accepts partial input; the parser then rejects impossible
-    calendar dates and times (February 30th, hour 24, second 60).
+    Combine with :func:`supported_micros`; keeping the two apart lets callers
+    compute the parse once and check its result as a plain column.
     """
-    return checked_instant(parse_iso_instant_unchecked(text))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.unix_micros(F.try_to_timestamp(text, F.lit(_ISO_INSTANT_FORMAT))))
+
+
+def supported_micros(micros: Column) -> Column:
+    """Keep an instant only inside years 1 to 9999 in UTC."""
+    return F.when((micros >= F.lit(MIN_INSTANT_MICROS)) & (micros < F.lit(END_INSTANT_MICROS)), micros)
+
+
+def parse_iso_instant(text: Column) -> Column:
+    """ISO-8601 instant with an explicit offset, floored to microseconds; null if invalid."""
+    return F.timestamp_micros(parse_iso_instant_micros(text))
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.functions.json import parse_nested_object, parse_wrapped, single_object
+from eventflow.functions.json import is_one_object, parse_object, text_fields_schema, type_mismatch
 from eventflow.functions.keys import safe_folder_name
-from eventflow.functions.time import checked_instant, parse_iso_instant_unchecked
+from eventflow.functions.time import parsed_iso_micros, supported_micros
 
 MALFORMED_JSON = "malformed_json"
 MISSING_FIELD = "missing_field"
@@ -36,16 +36,35 @@ BAD_SETTINGS = "bad_settings"
 EVENT_COLUMNS = ["ts", "itemId", "sku", "userAccountId", "couponCode"]
 ITEM_SCHEMA = T.StructType([T.StructField("itemId", T.StringType()), T.StructField("sku", T.StringType())])
 
-_OBJ = "__obj"
-_AUX = "__aux"
+_PARSED = "__parsed"
+_DERIVED = {"ts", "itemId", "sku", "userAccountId", "couponCode", "error_code", "error_message", "companyId",
+            "event_ts"}
 
 
-def _parse_once(df: DataFrame, value: Column, fields: Sequence[str]) -> DataFrame:
-    """Add the wrapped parse of the top-level fields as one column, computed by a generator.
+def _purchase_schema(with_company: bool) -> T.StructType:
+    fields = [
+        T.StructField("ts", T.StringType()),
+        T.StructField("item", ITEM_SCHEMA),
+        T.StructField("userAccountId", T.StringType()),
+        T.StructField("couponCode", T.StringType()),
+    ]
+    if with_company:
+        fields.append(T.StructField("companyId", T.StringType()))
+    return T.StructType(fields)
+
+
+def _parse_once(df: DataFrame, value: Column, schema: T.StructType) -> DataFrame:
+    """Add the parse of ``value`` as one column, computed by a generator.
 
-    Read the struct with ``single_object(F.col(_OBJ))``.
+    A generator's output is opaque to Catalyst: a later filter on columns
+    derived from the parse cannot be rewritten to parse again.
     """
-    return df.select("*", F.explode(F.array(parse_wrapped(value, fields))).alias(_OBJ))
+    return df.select("*", F.explode(F.array(parse_object(value, schema))).alias(_PARSED))
+
+
+def _with_generated(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add one computed column through a generator (opaque to filter push-down)."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_fields: bool = False) -> DataFrame:
@@ -57,20 +76,19 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
     null) and ``event_ts`` (the payload time whenever the value is one object
     with a valid ``ts``, even if other fields are broken).
     """
-    fields = ["ts", "item", "userAccountId", "couponCode"] + (["companyId"] if with_archive_fields else [])
-    parsed = _parse_once(df, F.col(value_col), fields)
-
-    obj = single_object(F.col(_OBJ))
-    item_text = obj["item"]
-    aux = F.struct(
-        parse_nested_object(item_text, ITEM_SCHEMA).alias("item"),
-        parse_iso_instant_unchecked(obj["ts"]).alias("ts"),
+    staged = _parse_once(df, F.col(value_col), _purchase_schema(with_archive_fields))
+    parsed = F.col(_PARSED)
+    obj = parsed["v"]
+    # Stage 1: the payload time, also behind a generator so that filters on
+    # derived columns never copy the datetime parse; then the per-field facts.
+    timed = _with_generated(staged, F.when(is_one_object(parsed), parsed_iso_micros(obj["ts"])), "__ts_raw")
+    facts = timed.select(
+        "*",
+        is_one_object(parsed).alias("__one_object"),
+        type_mismatch(parsed).alias("__mismatch"),
+        supported_micros(F.col("__ts_raw")).alias("__ts_us"),
     )
-    staged = parsed.select("*", F.explode(F.array(aux)).alias(_AUX))
-
-    item = F.col(_AUX)["item"]
-    ts = checked_instant(F.col(_AUX)["ts"])
-    malformed = obj.isNull() | (item_text.isNotNull() & item.isNull())
+    item = obj["item"]
     required = {
         "ts": obj["ts"],
         "item.itemId": item["itemId"],
@@ -78,33 +96,40 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
         "userAccountId": obj["userAccountId"],
         "couponCode": obj["couponCode"],
     }
-    missing_names = F.concat_ws(", ", *[F.when(c.isNull(), F.lit(name)) for name, c in required.items()])
-    missing = F.reduce(F.array(*[c.isNull() for c in required.values()]), F.lit(False), lambda a, b: a | b)
-    error_code = (
-        F.when(malformed, F.lit(MALFORMED_JSON))
-        .when(missing, F.lit(MISSING_FIELD))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+    missing = F.lit(False)
+    for c in required.values():
+        missing = missing | c.isNull()
+    malformed = ~F.col("__one_object") | F.col("__mismatch")
+    ts_us = F.col("__ts_us")
+    # Stage 2: the error code.
+    coded = facts.select(
+        "*",
+        F.when(malformed, F.lit(MALFORMED_JSON)).when(missing, F.lit(MISSING_FIELD))
+        .when(ts_us.isNull(), F.lit(BAD_TIMESTAMP)).alias("__code"),
     )
+    code = F.col("__code")
+    missing_names = F.concat_ws(", ", *[F.when(c.isNull(), F.lit(name)) for name, c in required.items()])
     error_message = (
-        F.when(malformed, F.lit("payload is not exactly one JSON object with an object-valued item"))
-        .when(missing, F.concat(F.lit("required field absent or null: "), missing_names))
-        .when(ts.isNull(), F.concat(F.lit("ts is not an ISO-8601 instant with offset: "), F.substring(obj["ts"], 1, 80)))
+        F.when(code == MALFORMED_JSON, F.lit("payload is not exactly one JSON object with an object-valued item"))
+        .when(code == MISSING_FIELD, F.concat(F.lit("required field absent or null: "), missing_names))
+        .when(code == BAD_TIMESTAMP, F.concat(F.lit("ts is not an ISO-8601 instant with offset: "),
+                                              F.substring(obj["ts"], 1, 80)))
     )
-    ok = error_code.isNull()
+    ok = code.isNull()
     out = [
-        F.when(ok, ts).alias("ts"),
+        F.when(ok, F.timestamp_micros(ts_us)).alias("ts"),
         F.when(ok, item["itemId"]).alias("itemId"),
         F.when(ok, item["sku"]).alias("sku"),
         F.when(ok, obj["userAccountId"]).alias("userAccountId"),
         F.when(ok, obj["couponCode"]).alias("couponCode"),
-        error_code.alias("error_code"),
+        code.alias("error_code"),
         error_message.alias("error_message"),
     ]
     if with_archive_fields:
-        out += [safe_folder_name(obj["companyId"]).alias("companyId"), ts.alias("event_ts")]
-    keep = [c for c in df.columns if c not in {"ts", "itemId", "sku", "userAccountId", "couponCode",
-                                                 "error_code", "error_message", "companyId", "event_ts"}]
-    return staged.select(*keep, *out)
+        out += [F.when(F.col("__one_object"), safe_folder_name(obj["companyId"])).alias("companyId"),
+                F.timestamp_micros(ts_us).alias("event_ts")]
+    keep = [c for c in df.columns if c not in _DERIVED]
+    return coded.select(*keep, *out)
 
 
 def extract_archive_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -113,17 +138,15 @@ def extract_archive_fields(df: DataFrame, value_col: str = "value") -> DataFrame
     Only the two top-level fields are read; nothing else about the payload is
     checked, so a message with a broken user or item still yields both.
     """
-    parsed = _parse_once(df, F.col(value_col), ["companyId", "ts"])
-    obj = single_object(F.col(_OBJ))
-    staged = parsed.select("*", F.explode(F.array(F.struct(
-        safe_folder_name(obj["companyId"]).alias("companyId"),
-        parse_iso_instant_unchecked(obj["ts"]).alias("ts"),
-    ))).alias(_AUX))
+    staged = _parse_once(df, F.col(value_col), text_fields_schema(["companyId", "ts"]))
+    parsed = F.col(_PARSED)
+    one_object = is_one_object(parsed)
+    timed = _with_generated(staged, F.when(one_object, parsed_iso_micros(parsed["v"]["ts"])), "__ts_raw")
     keep = [c for c in df.columns if c not in {"companyId", "event_ts"}]
-    return staged.select(
+    return timed.select(
         *keep,
-        F.col(_AUX)["companyId"].alias("companyId"),
-        checked_instant(F.col(_AUX)["ts"]).alias("event_ts"),
+        F.when(one_object, safe_folder_name(parsed["v"]["companyId"])).alias("companyId"),
+        F.timestamp_micros(supported_micros(F.col("__ts_raw"))).alias("event_ts"),
     )
 
 
@@ -155,14 +178,15 @@ def decode_settings(df: DataFrame, value_col: str = "value", fields: Sequence[st
     Adds ``error_code`` (malformed_json or missing_field) and one text column
     per field, null on error.
     """
-    parsed = _parse_once(df, F.col(value_col), list(fields))
-    obj = single_object(F.col(_OBJ))
+    staged = _parse_once(df, F.col(value_col), text_fields_schema(list(fields)))
+    parsed = F.col(_PARSED)
+    obj = parsed["v"]
     missing = F.lit(False)
     for name in fields:
         missing = missing | obj[name].isNull()
-    error_code = F.when(obj.isNull(), F.lit(MALFORMED_JSON)).when(missing, F.lit(MISSING_FIELD))
+    error_code = F.when(~is_one_object(parsed), F.lit(MALFORMED_JSON)).when(missing, F.lit(MISSING_FIELD))
     keep = [c for c in df.columns if c not in set(fields) | {"error_code"}]
-    return parsed.select(
+    return staged.select(
         *keep,
         error_code.alias("error_code"),
         *[F.when(error_code.isNull(), obj[name]).alias(name) for name in fields],

@@ -34,7 +34,7 @@ parts AS (
 instants AS (
   SELECT *,
     CASE WHEN p.y <> '' AND TRY_CAST(p.h AS INT) < 24 AND TRY_CAST(p.mi AS INT) < 60 AND TRY_CAST(p.s AS INT) < 60
-              AND (p.z = 'Z' OR (TRY_CAST(p.oh AS INT) <= 18 AND TRY_CAST(p.om AS INT) < 60))
+              AND (p.z = 'Z' OR (TRY_CAST(p.om AS INT) < 60 AND TRY_CAST(p.oh AS INT) * 60 + TRY_CAST(p.om AS INT) <= 1080))
          THEN epoch_us(try(make_timestamp(TRY_CAST(p.y AS BIGINT), TRY_CAST(p.mo AS BIGINT), TRY_CAST(p.d AS BIGINT),
                                           TRY_CAST(p.h AS BIGINT), TRY_CAST(p.mi AS BIGINT), TRY_CAST(p.s AS DOUBLE))))
               + coalesce(TRY_CAST(rpad(p.frac, 6, '0')[1:6] AS BIGINT), 0)

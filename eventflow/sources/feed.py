@@ -14,11 +14,43 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# A table stored as one file between these sizes is spread over all cores:
+# a single file may hold a single row group, which Spark reads in one task.
+SPREAD_MIN_BYTES = 4 << 20
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _single_file_size(path: str) -> int | None:
+    """Size of ``path`` when it is one file, else None (folders, or unknown)."""
+    try:
+        import pyarrow.fs as pafs
+
+        from eventflow.sinks.archive import _filesystem
+
+        fs, local = _filesystem(path)
+        info = fs.get_file_info(local)
+        return info.size if info.type == pafs.FileType.File else None
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
+    """Read '<folder>/<name>.parquet'.
+
+    Folders of files keep Spark's own splits.  A single mid-sized file is
+    round-robin repartitioned over the default parallelism, because one file
+    may be one row group and would otherwise be decoded by one task.
+    """
+    path = table_path(folder, name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(path)
+    size = _single_file_size(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if size is not None and SPREAD_MIN_BYTES <= size <= SPREAD_MAX_BYTES and parallelism > 1:
+        df = df.repartition(parallelism)
+    return df
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "messages") -> DataFrame:

@@ -54,7 +54,7 @@ def parse_instant_micros(text):
     if off != "Z":
         sign = 1 if off[0] == "+" else -1
         oh, om = int(off[1:3]), int(off[4:6])
-        if oh > 18 or om > 59:
+        if om > 59 or oh * 60 + om > 18 * 60:
             return None
         base = base - sign * dt.timedelta(hours=oh, minutes=om)
     micros = int((base - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))

@@ -103,11 +103,18 @@ def test_company_rules(spark):
 
 
 def test_one_parse_per_row(spark, small_dir):
+    from eventflow.operators.purchases import eligible_events
+    from eventflow.sources.feed import read_table
+
     decoded = decode_purchases(read_messages(spark, small_dir))
     _, events = split_errors(decoded)
-    plan = events._jdf.queryExecution().optimizedPlan().toString()
-    # one parse of the payload and one of the small item object
-    assert plan.count("from_json") == 2
+    eligible = eligible_events(events, read_table(spark, small_dir, "campaign_terms"),
+                               read_table(spark, small_dir, "limited_items"))
+    for df in (events, eligible):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        # filters on decoded columns never copy the JSON or the datetime parse
+        assert plan.count("from_json") == 1
+        assert plan.count("gettimestamp") == 1
 
 
 def test_settings_decode(spark):

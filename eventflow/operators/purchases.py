@@ -40,6 +40,51 @@ def _term_micros(terms: DataFrame, start_col: str, end_col: str) -> DataFrame:
             .select(start.alias("start_us"), end.alias("end_us")).distinct())
 
 
+class CampaignRules:
+    """Campaign terms and limited items, prepared once and applied to many event frames.
+
+    Streaming jobs build this once per query, so each micro-batch does not
+    re-read and re-check the (static) side inputs.
+    """
+
+    def __init__(self, terms: DataFrame, limited: DataFrame, start_col: str = "start_ts", end_col: str = "end_ts",
+                 id_col: str = "item_id"):
+        spans = _term_micros(terms, start_col, end_col)
+        head = spans.limit(4 * MAX_INLINE_INTERVALS + 1).collect()
+        self.intervals: list[tuple[int, int | None]] | None = None
+        self.spans: DataFrame | None = None
+        if len(head) <= 4 * MAX_INLINE_INTERVALS:
+            merged = _merge_intervals([(r.start_us, r.end_us) for r in head])
+            if len(merged) <= MAX_INLINE_INTERVALS:
+                self.intervals = merged
+        if self.intervals is None:
+            self.spans = spans
+        ids = limited.select(F.col(id_col).alias("__limited_id")).where(F.col("__limited_id").isNotNull()).distinct()
+        self.ids = F.broadcast(ids) if ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS else ids
+
+    def in_campaign(self, events: DataFrame, ts_col: str = "ts", out_col: str = "in_campaign") -> DataFrame:
+        if self.intervals is None:
+            return _in_campaign_by_day_join(events, self.spans, ts_col, out_col)
+        us = F.unix_micros(F.col(ts_col))
+        checks: list[Column] = []
+        for start, end in self.intervals:
+            check = us >= F.lit(start)
+            if end is not None:
+                check = check & (us < F.lit(end))
+            checks.append(check)
+        predicate = reduce(lambda a, b: a | b, checks, F.lit(False))
+        return events.withColumn(out_col, F.coalesce(predicate, F.lit(False)))
+
+    def is_limited(self, events: DataFrame, item_col: str = "itemId", out_col: str = "is_limited") -> DataFrame:
+        joined = events.join(self.ids, events[item_col] == self.ids["__limited_id"], "left")
+        return joined.select(*[events[c] for c in events.columns], F.col("__limited_id").isNotNull().alias(out_col))
+
+    def eligible(self, events: DataFrame, ts_col: str = "ts", item_col: str = "itemId") -> DataFrame:
+        flagged = self.in_campaign(events, ts_col, "__in_campaign")
+        in_term = flagged.filter(F.col("__in_campaign")).drop("__in_campaign")
+        return in_term.join(self.ids, in_term[item_col] == self.ids["__limited_id"], "left_anti")
+
+
 def in_campaign(events: DataFrame, terms: DataFrame, ts_col: str = "ts", out_col: str = "in_campaign",
                 start_col: str = "start_ts", end_col: str = "end_ts") -> DataFrame:
     """Add ``in_campaign``: true when some term has start <= ts < end (null end = open).
@@ -47,23 +92,11 @@ def in_campaign(events: DataFrame, terms: DataFrame, ts_col: str = "ts", out_col
     Terms with end <= start match nothing; overlapping or repeated terms never
     duplicate an event, and no terms makes every event false.  Small term
     lists (the usual case) are merged on the driver into disjoint intervals and
-    compiled into one predicate, so the check stays inside whole-stage codegen.
+    compiled into one predicate, so the check stays inside whole-stage codegen;
+    large lists are joined through UTC-day buckets.
     """
-    spans = _term_micros(terms, start_col, end_col)
-    head = spans.limit(4 * MAX_INLINE_INTERVALS + 1).collect()
-    if len(head) <= 4 * MAX_INLINE_INTERVALS:
-        merged = _merge_intervals([(r.start_us, r.end_us) for r in head])
-        if len(merged) <= MAX_INLINE_INTERVALS:
-            us = F.unix_micros(F.col(ts_col))
-            checks: list[Column] = []
-            for start, end in merged:
-                check = us >= F.lit(start)
-                if end is not None:
-                    check = check & (us < F.lit(end))
-                checks.append(check)
-            predicate = reduce(lambda a, b: a | b, checks, F.lit(False))
-            return events.withColumn(out_col, F.coalesce(predicate, F.lit(False)))
-    return _in_campaign_by_day_join(events, spans, ts_col, out_col)
+    empty_items = terms.sparkSession.createDataFrame([], "item_id STRING")
+    return CampaignRules(terms, empty_items, start_col, end_col).in_campaign(events, ts_col, out_col)
 
 
 def _in_campaign_by_day_join(events: DataFrame, spans: DataFrame, ts_col: str, out_col: str) -> DataFrame:
@@ -105,22 +138,14 @@ def is_limited_time(events: DataFrame, limited: DataFrame, item_col: str = "item
     The list is reduced to distinct ids first, so repeated entries never
     duplicate an event.  A list of checked small size is broadcast.
     """
-    ids = limited.select(F.col(id_col).alias("__limited_id")).where(F.col("__limited_id").isNotNull()).distinct()
-    if ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    joined = events.join(ids, events[item_col] == ids["__limited_id"], "left")
-    return joined.select(*[events[c] for c in events.columns], F.col("__limited_id").isNotNull().alias(out_col))
+    no_terms = limited.sparkSession.createDataFrame([], "start_ts TIMESTAMP, end_ts TIMESTAMP")
+    return CampaignRules(no_terms, limited, id_col=id_col).is_limited(events, item_col, out_col)
 
 
 def eligible_events(events: DataFrame, terms: DataFrame, limited: DataFrame, ts_col: str = "ts",
                     item_col: str = "itemId") -> DataFrame:
     """Events in a campaign term and not for a limited-time item; nothing is deduplicated."""
-    flagged = in_campaign(events, terms, ts_col, "__in_campaign")
-    in_term = flagged.filter(F.col("__in_campaign")).drop("__in_campaign")
-    ids = limited.select(F.col("item_id").alias("__limited_id")).where(F.col("__limited_id").isNotNull()).distinct()
-    if ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return in_term.join(ids, in_term[item_col] == ids["__limited_id"], "left_anti")
+    return CampaignRules(terms, limited).eligible(events, ts_col, item_col)
 
 
 def purchased_items(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

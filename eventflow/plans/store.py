@@ -94,11 +94,16 @@ def eligible_with_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Append the eligible events' cells to a cell log (replayed twice) and read the log."""
+    from eventflow.operators.purchases import CampaignRules
+    from eventflow.plans.feed import decoded_messages
+
     tables = IngestTables(spark, new_run_folder(spark, "cell-log"))
-    events = eligible_with_raw(spark, folder)
-    terms, limited = campaign_terms(spark, folder), limited_items(spark, folder)
+    decoded = decoded_messages(spark, folder)
+    events = decoded.filter(F.col("error_code").isNull()).select(
+        "seq", "arrival_ts", "value", "ts", "itemId", "sku", "userAccountId", "couponCode")
+    rules = CampaignRules(campaign_terms(spark, folder), limited_items(spark, folder))
     for _ in range(2):  # the same batch delivered twice adds nothing
-        write_keyed(tables, events, terms, limited, "batch-load", 0)
+        write_keyed(tables, events, rules, "batch-load", 0)
     return tables.cells.read().select("row_key", "family", "qualifier", "value", "version_ts", "seq")
 
 

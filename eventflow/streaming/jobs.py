@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from eventflow.operators.purchases import CampaignRules
 from eventflow.streaming.outputs import (
     IngestTables,
     decoded_batch,
@@ -56,12 +57,24 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """Spread a micro-batch read in fewer splits than there are cores.
+
+    Large batches arrive in many file splits and pass unchanged; a batch from
+    one small file (possibly one row group) would otherwise decode in one task.
+    """
+    parallelism = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < parallelism:
+        return batch.repartition(parallelism)
+    return batch
+
+
 def fan_out_handler(tables: IngestTables, checkpoint: str) -> BatchHandler:
     """Valid events to the purchased-item and used-coupon tables; errors discarded."""
     writer_id = writer_id_for(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, events = split_batch(decoded_batch(batch))
+        _, events = split_batch(decoded_batch(_spread(batch)))
         events = _persisted(events)
         try:
             write_fan_out(tables, events, writer_id, batch_id)
@@ -74,13 +87,14 @@ def fan_out_handler(tables: IngestTables, checkpoint: str) -> BatchHandler:
 def keyed_store_handler(tables: IngestTables, terms: DataFrame, limited: DataFrame, checkpoint: str) -> BatchHandler:
     """Errors to the dead letters with counts; eligible events to the cell log or the quarantine."""
     writer_id = writer_id_for(checkpoint)
+    rules = CampaignRules(terms, limited)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = _persisted(decoded_batch(batch))
+        decoded = _persisted(decoded_batch(_spread(batch)))
         try:
             errors, events = split_batch(decoded)
             write_errors(tables, errors, writer_id, batch_id)
-            write_keyed(tables, events, terms, limited, writer_id, batch_id)
+            write_keyed(tables, events, rules, writer_id, batch_id)
         finally:
             decoded.unpersist()
 
@@ -94,7 +108,7 @@ def archive_handler(tables: IngestTables, checkpoint: str, shards: int = 3) -> B
     def handle(batch: DataFrame, batch_id: int) -> None:
         from eventflow.operators.decode import extract_archive_fields
 
-        write_archive_batch(tables, extract_archive_fields(batch), writer_id, batch_id, shards)
+        write_archive_batch(tables, extract_archive_fields(_spread(batch)), writer_id, batch_id, shards)
 
     return handle
 
@@ -103,14 +117,15 @@ def combined_handler(tables: IngestTables, terms: DataFrame, limited: DataFrame,
                      shards: int = 3) -> BatchHandler:
     """One decode per batch feeding the analytics tables, the store, the dead letters and the archive."""
     writer_id = writer_id_for(checkpoint)
+    rules = CampaignRules(terms, limited)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = _persisted(decoded_batch(batch, with_archive_fields=True))
+        decoded = _persisted(decoded_batch(_spread(batch), with_archive_fields=True))
         try:
             errors, events = split_batch(decoded)
             write_fan_out(tables, events, writer_id, batch_id)
             write_errors(tables, errors, writer_id, batch_id)
-            write_keyed(tables, events, terms, limited, writer_id, batch_id)
+            write_keyed(tables, events, rules, writer_id, batch_id)
             write_archive_batch(tables, decoded, writer_id, batch_id, shards)
         finally:
             decoded.unpersist()

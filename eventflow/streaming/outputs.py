@@ -26,7 +26,7 @@ from eventflow.operators.archive import (
 from eventflow.operators.cells import quarantine_rows, split_oversized_keys, wide_rows, with_event_key
 from eventflow.operators.decode import EVENT_COLUMNS, decode_purchases, split_errors
 from eventflow.operators.feed import error_counts
-from eventflow.operators.purchases import eligible_events, purchased_items, used_coupons
+from eventflow.operators.purchases import CampaignRules, purchased_items, used_coupons
 from eventflow.schemas import (
     CELL_LOG_SCHEMA,
     DEAD_LETTER_SCHEMA,
@@ -94,15 +94,19 @@ def write_errors(tables: IngestTables, errors: DataFrame, writer_id: str, batch_
     tables.error_counts.replace_partitions(_tag(error_counts(errors), writer_id, batch_id))
 
 
-def write_keyed(tables: IngestTables, events: DataFrame, terms: DataFrame, limited: DataFrame,
-                writer_id: str, batch_id: int) -> None:
+def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, writer_id: str, batch_id: int) -> None:
     """Eligible events become five cells each; oversized keys go to quarantine."""
-    keyed = with_event_key(eligible_events(events, terms, limited))
-    fitting, oversized = split_oversized_keys(keyed)
-    cells = wide_rows(fitting, keep=("seq", "arrival_ts")).select(
-        "row_key", "family", "qualifier", "value", F.col("arrival_ts").alias("version_ts"), "seq")
-    tables.cells.replace_partitions(_tag(cells, writer_id, batch_id))
-    tables.quarantine.replace_partitions(_tag(quarantine_rows(oversized), writer_id, batch_id))
+    from pyspark import StorageLevel
+
+    keyed = with_event_key(rules.eligible(events)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitting, oversized = split_oversized_keys(keyed)
+        cells = wide_rows(fitting, keep=("seq", "arrival_ts")).select(
+            "row_key", "family", "qualifier", "value", F.col("arrival_ts").alias("version_ts"), "seq")
+        tables.cells.replace_partitions(_tag(cells, writer_id, batch_id))
+        tables.quarantine.replace_partitions(_tag(quarantine_rows(oversized), writer_id, batch_id))
+    finally:
+        keyed.unpersist()
 
 
 def place_for_archive(decoded: DataFrame, shards: int = DEFAULT_SHARDS, tag=None) -> DataFrame:

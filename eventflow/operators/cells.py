@@ -117,4 +117,15 @@ def cells_in_time_range(cells: DataFrame, lo_ms: int, hi_ms: int) -> DataFrame:
     """
     prefix = key_prefix(F.col("row_key"))
     m = F.when(prefix.rlike(r"^[0-9]{1,18}\z"), prefix.cast("long"))
-    return cells.filter((m >= F.lit(lo_ms)) & (m < F.lit(hi_ms)))
+    exact = (m >= F.lit(lo_ms)) & (m < F.lit(hi_ms))
+    lo_text, last_text = str(lo_ms), str(hi_ms - 1)
+    if lo_ms > 0 and len(lo_text) == len(last_text):
+        # A byte range that holds every matching key: same-length digit
+        # prefixes sort like numbers, and keys with leading zeros start with
+        # '0'.  Plain range predicates reach the Parquet reader, whose
+        # statistics skip row groups of a key-sorted store.
+        key = F.col("row_key")
+        within = (key >= F.lit(lo_text.encode())) & (key < F.lit(str(hi_ms).encode()))
+        zero_led = (key >= F.lit(b"0")) & (key < F.lit(b"1"))
+        return cells.filter(within | zero_led).filter(exact)
+    return cells.filter(exact)

@@ -122,6 +122,8 @@ def _in_campaign_by_day_join(events: DataFrame, spans: DataFrame, ts_col: str, o
                .withColumn("island", F.sum("new_island").over(Window.partitionBy("day").orderBy("s", "e")))
                .groupBy("day", "island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
                .select(F.col("day").alias("__day"), F.col("s").alias("__s"), F.col("e").alias("__e")))
+    if islands.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
+        islands = F.broadcast(islands)
     us = F.unix_micros(F.col(ts_col))
     keyed = events.withColumn("__day", F.floor(us / F.lit(MICROS_PER_DAY))).withColumn("__us", us)
     joined = keyed.join(islands, (keyed["__day"] == islands["__day"]) & (F.col("__us") >= F.col("__s"))

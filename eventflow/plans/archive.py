@@ -77,11 +77,9 @@ def hot_companies_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_daily_batch(spark: SparkSession, folder: str, day: dt.date = DAILY_RUN_DAY) -> DataFrame:
     """Archive one arrival day as a bounded run, twice; the rerun rewrites the same files."""
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    lo = int(start.timestamp() * 1_000_000)
-    hi = lo + 86_400_000_000
-    us = F.unix_micros(F.col("arrival_ts"))
-    day_rows = read_messages(spark, folder).filter((us >= F.lit(lo)) & (us < F.lit(hi)))
+    from eventflow.plans.jobs import arrival_on
+
+    day_rows = read_messages(spark, folder).filter(arrival_on(day))
     root = new_run_folder(spark, "archive-day")
     placed = place_for_archive(extract_archive_fields(day_rows))
     for _ in range(2):
@@ -110,7 +108,8 @@ def archive_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     rows.repartition(*keys).write.partitionBy(*keys).parquet(root)
     schema = "text STRING, company STRING, year STRING, month STRING, day STRING, hour STRING, window_day DATE"
     back = spark.read.schema(schema).option("basePath", root).parquet(root)
-    return back.select(*keys[:5], "window_day", "text")
+    # Spark stores an empty partition value as its default (null) partition.
+    return back.select(*[F.coalesce(F.col(k), F.lit("")).alias(k) for k in keys[:5]], "window_day", "text")
 
 
 def replay_from_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,16 +103,19 @@ def combined_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
         "output", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"))
 
 
+def arrival_on(day: dt.date):
+    """Arrival on one UTC day, as a plain range on the column so Parquet can skip row groups."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return (F.col("arrival_ts") >= F.lit(start)) & (F.col("arrival_ts") < F.lit(start + dt.timedelta(days=1)))
+
+
 def fan_out_backfill_day(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY) -> DataFrame:
     """Recompute one arrival day of both analytics tables, twice; each run replaces the day."""
     warehouse = new_run_folder(spark, "backfill")
     by_date = [("arrival_date", T.DateType())]
     items = PathTable(spark, warehouse, PURCHASED_ITEM_TABLE, PURCHASED_ITEM_SCHEMA, by_date)
     coupons = PathTable(spark, warehouse, USED_COUPON_TABLE, USED_COUPON_SCHEMA, by_date)
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    lo = int(start.timestamp() * 1_000_000)
-    us = F.unix_micros(F.col("arrival_ts"))
-    day_rows = read_messages(spark, folder).filter((us >= F.lit(lo)) & (us < F.lit(lo + 86_400_000_000)))
+    day_rows = read_messages(spark, folder).filter(arrival_on(day))
     _, events = split_errors(decode_purchases(day_rows))
     date = F.lit(day).cast("date")
     for _ in range(2):

@@ -247,6 +247,13 @@ def read_archive(spark: SparkSession, root: str, partitions: int | None = None)
 
 
 def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every '\\n'-terminated line of every archive file (splittable line reads)."""
-    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
-            .select(F.col("value").alias("line")))
+    """Every '\\n'-terminated line of every archive file, bytes untouched.
+
+    Files are read whole and split on '\\n' only: Hadoop's line reader would
+    also split on '\\r' and drop a byte-order mark at the start of a file.
+    The piece after the last terminator is not a line.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    pieces = F.split(F.col("value"), "\n", -1)
+    return (files.select(F.posexplode(pieces).alias("pos", "line"), F.size(pieces).alias("n"))
+            .filter(F.col("pos") < F.col("n") - 1).select("line"))

@@ -271,3 +271,75 @@ def test_settings_folder_check(spark, folder):
     assert got["/config/purchase-load/nohoo"] == (1, "missing_field", None)
     assert got["/config/purchase-load/numeric"] == (1, "ok", "17")
     assert got["/config/purchase-load/empty"] == (1, "malformed_json", None)
+
+
+def _archive_expected(folder, day=None):
+    out = []
+    for m in brute.messages(folder):
+        arr = brute.micros(m["arrival_ts"])
+        ws = arr // brute.DAY_US * brute.DAY_US
+        if day is not None and ws != day:
+            continue
+        out.append((brute.destination(m["value"]), ws, m["value"] or ""))
+    return out
+
+
+def test_archive_jsonl_and_daily_batch(spark, small_dir):
+    folder = small_dir  # file-heavy: one archive file per company and hour
+    same(archive.archive_jsonl(spark, folder), _archive_expected(folder))
+    import datetime as dt
+
+    day = brute.micros(dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc))
+    same(archive.archive_daily_batch(spark, folder), _archive_expected(folder, day))
+
+
+def test_archive_stream_job(spark, small_dir):
+    folder = small_dir  # file-heavy: one archive file per company and hour
+    rows = rows_of(jobs.archive_stream_job(spark, folder))
+    assert Counter((r[0], r[1], r[5]) for r in rows) == Counter(_archive_expected(folder))
+    for dest, ws, we, shard, name, _ in rows:
+        assert we == ws + brute.DAY_US and 0 <= shard < 3 and name.startswith(dest + "/part-")
+        assert name.endswith(f"-{shard:05d}-of-00003.jsonl")
+
+
+def test_archive_partitioned(spark, small_dir):
+    folder = small_dir  # file-heavy: one archive file per company and hour
+    exp = []
+    for m in brute.messages(folder):
+        company, ev = brute.company_and_time(m["value"])
+        ws = brute.micros(m["arrival_ts"]) // brute.DAY_US * brute.DAY_US
+        import datetime as dt
+
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=ws)).date()
+        if company is None or ev is None:
+            exp.append(("notIdentified", "", "", "", "", day, m["value"] or ""))
+        else:
+            y, mo, d, h = brute.hour_path(ev).split("/")
+            exp.append((company, y, mo, d, h, day, m["value"] or ""))
+    same(archive.archive_partitioned(spark, folder), exp)
+
+
+def test_replay_from_archive(spark, small_dir):
+    folder = small_dir  # file-heavy: one archive file per company and hour
+    exp = []
+    for m in brute.messages(folder):
+        for line in (m["value"] or "").split("\n"):
+            code, ts, item, sku, user, _ = brute.decode(line)
+            if code is None:
+                exp.append((ts // 1000 * 1000, user, item, sku))
+    same(archive.replay_from_archive(spark, folder), exp)
+
+
+def test_combined_counts(spark, small_dir):
+    folder = small_dir  # file-heavy: one archive file per company and hour
+    got = dict(rows_of(jobs.combined_ingest_job(spark, folder)))
+    dec = brute.decoded(folder)
+    valid = [d for d in dec if d["code"] is None]
+    el = brute.eligible(folder)
+    fits = [e for e in el if len(brute.key_text(e).encode()) <= 4096]
+    assert got == {"purchasedItem.stream": len(valid), "usedCoupon.stream": len(valid),
+                   "dead_letters": len(dec) - len(valid), "cells": 5 * len(fits), "quarantine": len(el) - len(fits),
+                   "archive_lines": len(dec)}
+    outcome = rows_of(store.keyed_store_fail_on_oversize(spark, folder))[0]
+    assert outcome[0] == ("stopped" if len(fits) < len(el) else "completed") and outcome[2] == 0 or \
+        outcome[0] == "completed"

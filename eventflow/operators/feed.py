@@ -39,3 +39,27 @@ def error_counts_by_hour(decoded: DataFrame, arrival_col: str = "arrival_ts") ->
 def error_counts(errors: DataFrame, code_col: str = "code") -> DataFrame:
     """Number of error rows per code (codes without rows are absent)."""
     return errors.groupBy(F.col(code_col).alias("code")).agg(F.count(F.lit(1)).alias("errors"))
+
+
+def redelivery_by_day(messages: DataFrame, id_col: str = "message_id") -> DataFrame:
+    """Delivery health of an at-least-once feed, per UTC day of first arrival.
+
+    Per day: broker messages first seen that day, deliveries (rows, copies
+    included), messages delivered more than once (distinct sequences), rows
+    landed twice (repeated sequences) and the largest gap between the first
+    and the last delivery of one message.  Both aggregations are
+    pre-aggregated per task, so a message id repeated many times stays cheap.
+    """
+    from eventflow.functions.time import day_window_start
+
+    per_delivery = messages.groupBy(id_col, "seq").agg(F.count(F.lit(1)).alias("copies"),
+                                                       F.min("arrival_ts").alias("arrival_ts"))
+    per_message = per_delivery.groupBy(id_col).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("copies").alias("rows"),
+        F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+    lag = F.unix_millis(F.col("last_arrival")) - F.unix_millis(F.col("first_arrival"))
+    return (per_message.groupBy(day_window_start(F.col("first_arrival")).alias("day_start"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("rows").cast("long").alias("rows"),
+                 F.sum(F.when(F.col("deliveries") > 1, 1).otherwise(0)).cast("long").alias("redelivered"),
+                 F.sum(F.col("rows") - F.col("deliveries")).cast("long").alias("landed_twice"),
+                 F.max(lag).alias("max_redelivery_lag_ms")))

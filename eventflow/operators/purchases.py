@@ -207,3 +207,18 @@ def merge_routed(*inputs: tuple[str, DataFrame]) -> DataFrame:
     """
     tagged = [df.select(F.lit(label).alias("source"), *df.columns) for label, df in inputs]
     return reduce(lambda a, b: a.unionByName(b), tagged)
+
+
+def coupon_usage_by_day(coupon_rows: DataFrame) -> DataFrame:
+    """Uses and distinct users per UTC event day and coupon code.
+
+    Input: used-coupon rows.  The empty code (a purchase without a coupon) is
+    its own row.  Distinct users come from a two-step aggregation, so a very
+    common code is combined in every task before the shuffle.
+    """
+    from eventflow.functions.time import day_window_start
+
+    day = day_window_start(F.col("eventDateTime")).alias("day_start")
+    per_user = coupon_rows.groupBy(day, "couponCode", "userAccountId").agg(F.count(F.lit(1)).alias("uses"))
+    return per_user.groupBy("day_start", "couponCode").agg(
+        F.sum("uses").cast("long").alias("uses"), F.count(F.lit(1)).alias("users"))

@@ -14,8 +14,9 @@ from eventflow.operators.decode import (
     keep_defined,
     split_errors,
 )
-from eventflow.operators.feed import dedupe_redelivered, error_counts, error_counts_by_hour
+from eventflow.operators.feed import dedupe_redelivered, error_counts, error_counts_by_hour, redelivery_by_day
 from eventflow.operators.purchases import (
+    coupon_usage_by_day,
     purchased_items,
     route_event_rows,
     split_by_table,
@@ -163,3 +164,13 @@ def append_tables(spark: SparkSession, folder: str) -> DataFrame:
                                for c in ["eventDateTime", "userAccountId", "itemId", "sku", "couponCode"]])
         out = frame if out is None else out.unionByName(frame)
     return out
+
+
+def coupon_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Coupon uses and distinct users per UTC event day, from the used-coupon rows."""
+    return coupon_usage_by_day(used_coupon_rows(spark, folder))
+
+
+def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Redeliveries and twice-landed rows of the feed per UTC day of first arrival."""
+    return redelivery_by_day(read_messages(spark, folder))

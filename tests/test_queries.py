@@ -343,3 +343,26 @@ def test_combined_counts(spark, small_dir):
     outcome = rows_of(store.keyed_store_fail_on_oversize(spark, folder))[0]
     assert outcome[0] == ("stopped" if len(fits) < len(el) else "completed") and outcome[2] == 0 or \
         outcome[0] == "completed"
+
+
+def test_coupon_usage_and_redelivery(spark, folder):
+    uses, users = Counter(), defaultdict(set)
+    for e in brute.valid(folder):
+        key = (e["ts"] // 1000 * 1000 // brute.DAY_US * brute.DAY_US, e["couponCode"])
+        uses[key] += 1
+        users[key].add(e["userAccountId"])
+    same(feed.coupon_usage(spark, folder), [k + (n, len(users[k])) for k, n in uses.items()])
+    by_id = defaultdict(list)
+    for m in brute.messages(folder):
+        by_id[m["message_id"]].append((m["seq"], brute.micros(m["arrival_ts"])))
+    days = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for deliveries in by_id.values():
+        seqs = {s for s, _ in deliveries}
+        arrivals = [a for _, a in deliveries]
+        d = days[min(arrivals) // brute.DAY_US * brute.DAY_US]
+        d[0] += 1
+        d[1] += len(deliveries)
+        d[2] += 1 if len(seqs) > 1 else 0
+        d[3] += len(deliveries) - len(seqs)
+        d[4] = max(d[4], max(arrivals) // 1000 - min(arrivals) // 1000)
+    same(feed.redelivery_report(spark, folder), [(k, *v) for k, v in days.items()])

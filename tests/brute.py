@@ -8,7 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from reference_decoder import company_and_time, decode
+from plain_decoder import company_and_time, decode
 
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from conftest import messages_frame
 from eventflow.operators.decode import decode_purchases, decode_settings, extract_archive_fields, split_errors
 from eventflow.sources.feed import read_messages
-from reference_decoder import company_and_time, decode
+from plain_decoder import company_and_time, decode
 
 OK = '{"ts":"2025-03-10T01:02:03.123456Z","item":{"itemId":"it-1","sku":"it-1-S"},"userAccountId":"u1","couponCode":"C"}'
 

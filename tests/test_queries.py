@@ -13,9 +13,9 @@ from conftest import data_dir
 from eventflow.plans import archive, feed, files, jobs, store
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
 
 
 def rows_of(df):

@@ -17,6 +17,7 @@ from eventflow.operators.archive import (
 from eventflow.operators.decode import decode_purchases, extract_archive_fields
 from eventflow.operators.purchases import purchased_items
 from eventflow.sinks.archive import read_archive, read_archive_lines, write_archive
+from eventflow.sinks.partitioned import write_partition_folders
 from eventflow.sources.feed import read_messages
 from eventflow.streaming.outputs import place_for_archive
 from eventflow.workspace import new_run_folder
@@ -105,7 +106,7 @@ def archive_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     )
     root = new_run_folder(spark, "archive-partitioned")
     keys = ["company", "year", "month", "day", "hour", "window_day"]
-    rows.repartition(*keys).write.partitionBy(*keys).parquet(root)
+    write_partition_folders(rows, root, keys)
     schema = "text STRING, company STRING, year STRING, month STRING, day STRING, hour STRING, window_day DATE"
     back = spark.read.schema(schema).option("basePath", root).parquet(root)
     # Spark stores an empty partition value as its default (null) partition.

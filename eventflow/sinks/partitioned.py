@@ -1,0 +1,133 @@
+"""Hive-style partitioned Parquet written one file per partition folder.
+
+Spark's partitioned file writer pays a per-folder cost in its commit
+protocol that dominates when folders are many and small (an archive by
+company, payload hour and arrival day has about one folder per few messages
+at modest volume).  This writer is a Python data source: rows are
+hash-partitioned and sorted by their folder, each task writes one Parquet
+file per folder with pyarrow from Arrow slices (no per-row Python), staged
+under a hidden name and renamed when complete.  File names are fixed per
+folder, so a rerun replaces a folder's file instead of adding one.  Spark's
+own reader discovers the folders as partitions and prunes them.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+
+from eventflow.sinks import archive as _archive
+
+FORMAT_NAME = "eventflow_partition_folders"
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Characters Spark escapes as %XX in partition folder names ('%' itself first).
+ESCAPED_CHARACTERS = ['%', '"', '#', "'", '*', '/', ':', '=', '?', '\\', '{', '[', ']', '^', '\x7f'] + \
+    [chr(c) for c in range(1, 32)]
+
+
+def escape_partition_value(value: Column) -> Column:
+    """The folder-name form of a partition value, as Spark writes and reads it."""
+    out = value
+    for ch in ESCAPED_CHARACTERS:
+        out = F.replace(out, F.lit(ch), F.lit(f"%{ord(ch):02X}"))
+    return F.when(value.isNull() | (value == ""), F.lit(DEFAULT_PARTITION)).otherwise(out)
+
+
+def partition_folder(columns: Sequence[str]) -> Column:
+    """'k1=v1/k2=v2/...' for the given partition columns."""
+    parts = []
+    for i, name in enumerate(columns):
+        if i:
+            parts.append(F.lit("/"))
+        parts += [F.lit(f"{name}="), escape_partition_value(F.col(name).cast("string"))]
+    return F.concat(*parts)
+
+
+@dataclass
+class FolderCommit(WriterCommitMessage):
+    files: int
+
+
+class FolderWriter(DataSourceArrowWriter):
+    def __init__(self, root: str, data_columns: list[str]):
+        self.root = root
+        self.data_columns = data_columns
+
+    def write(self, iterator):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+
+        fs, base = _archive._filesystem(self.root)
+        current = {"folder": None, "parts": []}
+        files = 0
+
+        def flush():
+            nonlocal files
+            if current["folder"] is None:
+                return
+            folder = posixpath.join(base, current["folder"])
+            fs.create_dir(folder, recursive=True)
+            tmp = posixpath.join(folder, f".{uuid.uuid4().hex}.tmp")
+            with fs.open_output_stream(tmp) as out:
+                pq.write_table(pa.concat_tables(current["parts"]), out)
+            fs.move(tmp, posixpath.join(folder, "part-00000.parquet"))
+            current.update(folder=None, parts=[])
+            files += 1
+
+        for batch in iterator:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            folders = batch.column("__folder")
+            data = pa.Table.from_batches([batch.select(self.data_columns)])
+            change = pc.not_equal(folders.slice(1), folders.slice(0, n - 1)).to_numpy(zero_copy_only=False)
+            bounds = [0] + [int(i) + 1 for i in change.nonzero()[0]] + [n]
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                folder = folders[lo].as_py()
+                if folder != current["folder"]:
+                    flush()
+                    current["folder"] = folder
+                current["parts"].append(data.slice(lo, hi - lo))
+        flush()
+        return FolderCommit(files=files)
+
+
+class FolderDataSource(DataSource):
+    @classmethod
+    def name(cls):
+        return FORMAT_NAME
+
+    def writer(self, schema, overwrite):
+        return FolderWriter(self.options["path"], self.options["data_columns"].split(","))
+
+
+def write_partition_folders(df: DataFrame, root: str, partition_by: Sequence[str],
+                            partitions: int | None = None) -> None:
+    """Write ``df`` under ``root`` in a Hive-style layout, one Parquet file per folder.
+
+    Every column not in ``partition_by`` is stored in the files; partition
+    values live in the folder names only, as with ``partitionBy``.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    spark = df.sparkSession
+    # Ship the writer (and the file-system helper it uses) by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(_archive)
+    spark.dataSource.register(FolderDataSource)
+    if partitions is None:
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    data_columns = [c for c in df.columns if c not in set(partition_by)]
+    rows = df.select(partition_folder(partition_by).alias("__folder"), *data_columns)
+    (rows.repartition(partitions, "__folder").sortWithinPartitions("__folder")
+     .write.format(FORMAT_NAME).mode("append").option("path", root)
+     .option("data_columns", ",".join(data_columns)).save())

@@ -316,7 +316,17 @@ def test_archive_partitioned(spark, small_dir):
         else:
             y, mo, d, h = brute.hour_path(ev).split("/")
             exp.append((company, y, mo, d, h, day, m["value"] or ""))
-    same(archive.archive_partitioned(spark, folder), exp)
+    back = archive.archive_partitioned(spark, folder)
+    same(back, exp)
+    # a reader filtering on company and hour reads only the matching folders
+    company, hour = next((e[0], e[4]) for e in exp if e[0] != "notIdentified")
+    picked = back.filter((F.col("company") == company) & (F.col("hour") == hour))
+    import re
+
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    partition_filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
+    assert "company" in partition_filters and "hour" in partition_filters
+    same(picked, [e for e in exp if e[0] == company and e[4] == hour])
 
 
 def test_replay_from_archive(spark, small_dir):

@@ -93,7 +93,8 @@ def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
         (batch.select("value", "arrival_ts", "seq").withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
 
-    run_until_caught_up(table_as_stream(spark, folder), land, f"{run}/checkpoint")
+    for _ in range(2):  # run to the end of the feed, then restart from the checkpoint
+        run_until_caught_up(table_as_stream(spark, folder), land, f"{run}/checkpoint")
     return spark.read.schema("value STRING, arrival_ts TIMESTAMP, seq BIGINT, batch_id BIGINT").parquet(out) \
         .select("value", "arrival_ts", "seq")
 

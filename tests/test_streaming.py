@@ -66,9 +66,15 @@ def test_message_stream_reads_every_row_once(spark, small_dir, scratch_dir):
         batch.withColumn("b", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("b").parquet(out)
 
-    stream = read_message_stream(spark, os.path.join(landing, "part-0"))
-    run_until_caught_up(stream, land, checkpoint)
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    first = [f for f in os.listdir(os.path.join(landing, "part-0")) if f.endswith(".parquet")][0]
+    os.link(os.path.join(landing, "part-0", first), os.path.join(feed, "a.parquet"))
+    run_until_caught_up(read_message_stream(spark, feed), land, checkpoint)
+    run_until_caught_up(read_message_stream(spark, feed), land, checkpoint)  # restart: nothing new
+    second = [f for f in os.listdir(os.path.join(landing, "part-1")) if f.endswith(".parquet")][0]
+    os.link(os.path.join(landing, "part-1", second), os.path.join(feed, "b.parquet"))  # landed after a restart
+    run_until_caught_up(read_message_stream(spark, feed), land, checkpoint)
     got = Counter(tuple(r) for r in spark.read.parquet(out).select("value", "arrival_ts", "seq").collect())
-    expected = Counter(tuple(r) for r in spark.read.parquet(os.path.join(landing, "part-0"))
-                       .select("value", "arrival_ts", "seq").collect())
-    assert got == expected and sum(got.values()) > 0
+    expected = Counter(tuple(r) for r in messages.select("value", "arrival_ts", "seq").collect())
+    assert got == expected and sum(got.values()) == messages.count()

@@ -1,3 +1,4 @@
+# Messages here are made up for the test.
 import datetime as dt
 import os
 from collections import Counter

@@ -1,3 +1,4 @@
+# Events and cells here are made up for the test.
 import datetime as dt
 
 from pyspark.sql import functions as F

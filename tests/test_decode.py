@@ -1,3 +1,4 @@
+# Every payload in this module, broken or valid, is made up for the test.
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,5 +1,5 @@
+# File contents and settings documents here are made up for the test.
 import pytest
-from pyspark.sql import functions as F
 
 from eventflow.operators.decode import decode_event_files
 from eventflow.sources.files import SettingsNotUnique, attach_settings, glob_to_regex, load_settings, match_files

@@ -1,7 +1,7 @@
+# Events, terms and item ids here are made up for the test.
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from eventflow.operators import purchases as P
 from eventflow.operators.purchases import (

@@ -33,6 +33,8 @@ FORMAT_NAME = "eventflow_jsonl_archive"
 INDEX_SCHEMA = ("file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, "
                 "char_offset BIGINT, char_length BIGINT, file_chars BIGINT")
 INDEX_DIR = "_index"
+# A write task flushes its index rows as a Parquet part after this many, at a file boundary.
+INDEX_PART_ROWS = 1_000_000
 
 
 def _filesystem(root: str):
@@ -70,8 +72,35 @@ class ArchiveWriter(DataSourceArrowWriter):
         current = {"name": None, "stream": None, "tmp": None, "chars": 0}
         file_chars: dict[str, int] = {}
         index_parts = []
+        pending = 0
         files = messages = 0
 
+        def write_index():
+            """Write the index rows of the finished files as one Parquet part.
+
+            The part is named by the files it describes, so a rerun that writes
+            the same files writes the same index part.
+            """
+            nonlocal index_parts, pending
+            if not index_parts:
+                return
+            tables = []
+            digest = hashlib.sha1()
+            done = set()
+            for table, run_names, counts in index_parts:
+                totals = np.repeat(np.array([file_chars[name] for name in run_names], dtype=np.int64), counts)
+                tables.append(table.append_column("file_chars", pa.array(totals, pa.int64())))
+                done.update(run_names)
+            for name in sorted(done):
+                digest.update(name.encode("utf-8") + b"\0")
+            index_dir = posixpath.join(base, INDEX_DIR)
+            fs.create_dir(index_dir, recursive=True)
+            tmp = posixpath.join(index_dir, f".{uuid.uuid4().hex}.tmp")
+            with fs.open_output_stream(tmp) as out:
+                pq.write_table(pa.concat_tables(tables), out)
+            fs.move(tmp, posixpath.join(index_dir, digest.hexdigest() + ".parquet"))
+            index_parts, pending = [], 0
+
         def finish():
             nonlocal files
             if current["name"] is None:
@@ -81,6 +110,8 @@ class ArchiveWriter(DataSourceArrowWriter):
             file_chars[current["name"]] = current["chars"]
             current.update(name=None, stream=None, tmp=None, chars=0)
             files += 1
+            if pending >= INDEX_PART_ROWS:
+                write_index()
 
         def start(name: str):
             folder, leaf = posixpath.split(posixpath.join(base, name))
@@ -121,6 +152,7 @@ class ArchiveWriter(DataSourceArrowWriter):
                 run_names.append(name)
             counts = np.diff(bounds)
             offsets = char_end - chars + np.repeat(run_base, counts)
+            pending += n
             index_parts.append((pa.table({
                 "file_name": names,
                 "destination": batch.column("destination"),
@@ -131,22 +163,7 @@ class ArchiveWriter(DataSourceArrowWriter):
             }), run_names, counts))
             messages += n
         finish()
-        if index_parts:
-            tables = []
-            digest = hashlib.sha1()
-            for table, run_names, counts in index_parts:
-                totals = np.repeat(np.array([file_chars[name] for name in run_names], dtype=np.int64), counts)
-                tables.append(table.append_column("file_chars", pa.array(totals, pa.int64())))
-            for name in sorted(file_chars):
-                digest.update(name.encode("utf-8") + b"\0")
-            # One index file per task, named by the files it describes: a rerun
-            # that writes the same files writes the same index file.
-            index_dir = posixpath.join(base, INDEX_DIR)
-            fs.create_dir(index_dir, recursive=True)
-            tmp = posixpath.join(index_dir, f".{uuid.uuid4().hex}.tmp")
-            with fs.open_output_stream(tmp) as out:
-                pq.write_table(pa.concat_tables(tables), out)
-            fs.move(tmp, posixpath.join(index_dir, digest.hexdigest() + ".parquet"))
+        write_index()
         return ArchiveCommit(files=files, messages=messages)
 
 

@@ -82,3 +82,35 @@ def test_manifest_and_reports(spark):
     assert 1 in late  # payload on 9 March, arrival on 10 March
     shares = {r.company: r.approx_share for r in hot_companies(rows).collect()}
     assert shares["hot"] > 0.5
+
+
+def test_index_parts_flush_at_file_boundaries(monkeypatch, scratch_dir):
+    """The writer flushes its offset index in parts; every entry still locates its message."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    import eventflow.sinks.archive as archive_sink
+
+    monkeypatch.setattr(archive_sink, "INDEX_PART_ROWS", 3)
+    n = 50
+    names = sorted(f"c{i % 7}/part-{i % 3:05d}.jsonl" for i in range(n))
+
+    def batches():
+        for lo in range(0, n, 8):
+            hi = min(n, lo + 8)
+            yield pa.record_batch({
+                "file_name": pa.array(names[lo:hi]), "destination": pa.array(["d"] * (hi - lo)),
+                "window_start": pa.array([dt.datetime(2025, 3, 1)] * (hi - lo), pa.timestamp("us")),
+                "seq": pa.array(range(lo, hi), pa.int64()),
+                "text": pa.array([f"m{i}\nsecond line" for i in range(lo, hi)])})
+
+    root = os.path.join(scratch_dir, "archive")
+    archive_sink.ArchiveWriter(root).write(batches())
+    index_dir = os.path.join(root, "_index")
+    parts = [f for f in os.listdir(index_dir) if f.endswith(".parquet")]
+    index = pa.concat_tables([pq.read_table(os.path.join(index_dir, f)) for f in parts]).to_pylist()
+    assert len(parts) > 1 and sorted(r["seq"] for r in index) == list(range(n))
+    for r in index:
+        content = open(os.path.join(root, r["file_name"]), encoding="utf-8").read()
+        assert len(content) == r["file_chars"]
+        assert content[r["char_offset"]:r["char_offset"] + r["char_length"]] == f"m{r['seq']}\nsecond line"

@@ -84,3 +84,25 @@ def table_as_stream(spark: SparkSession, folder: str, name: str = "messages",
     if os.path.isdir(path):
         return read_message_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
     return read_message_stream(spark, folder, os.path.basename(path), max_files_per_trigger)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows as feed rows with the declared message schema.
+
+    ``value`` bytes become UTF-8 text, the broker ``timestamp`` is the
+    arrival time and the partition offset is the sequence (``partition``
+    keeps offsets of different partitions apart: seq = partition * 2^40 +
+    offset).  The record key, when set, is the ordering key; the broker
+    message id is the topic, partition and offset.
+    """
+    from pyspark.sql import functions as F
+
+    seq = F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")
+    return records.select(
+        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+        .alias("message_id"),
+        seq.alias("seq"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.col("value").cast("string").alias("value"),
+    )

@@ -103,7 +103,7 @@ def _in_campaign_by_day_join(events: DataFrame, spans: DataFrame, ts_col: str, o
     """Large term lists: open-ended terms reduce to one bound; finite terms are
     merged per UTC day and equi-joined on the day, so each event meets at most
     one disjoint interval and the join never duplicates rows."""
-    open_start = spans.filter(F.col("end_us").isNull()).agg(F.min("start_us").alias("open_start"))
+    open_start = spans.filter(F.col("end_us").isNull()).agg(F.min("start_us")).collect()[0][0]
     finite = spans.filter(F.col("end_us").isNotNull())
     day = F.floor(F.col("start_us") / F.lit(MICROS_PER_DAY))
     last_day = F.floor((F.col("end_us") - 1) / F.lit(MICROS_PER_DAY))
@@ -128,8 +128,9 @@ def _in_campaign_by_day_join(events: DataFrame, spans: DataFrame, ts_col: str, o
     keyed = events.withColumn("__day", F.floor(us / F.lit(MICROS_PER_DAY))).withColumn("__us", us)
     joined = keyed.join(islands, (keyed["__day"] == islands["__day"]) & (F.col("__us") >= F.col("__s"))
                         & (F.col("__us") < F.col("__e")), "left")
-    joined = joined.crossJoin(F.broadcast(open_start))  # one row by construction (global aggregate)
-    flag = F.col("__s").isNotNull() | F.coalesce(F.col("__us") >= F.col("open_start"), F.lit(False))
+    # Open-ended terms reduce to one bound: the earliest start among them.
+    after_open = F.lit(False) if open_start is None else (F.col("__us") >= F.lit(open_start))
+    flag = F.col("__s").isNotNull() | after_open
     return joined.select(*[keyed[c] for c in events.columns], flag.alias(out_col))
 
 

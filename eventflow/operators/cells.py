@@ -82,19 +82,21 @@ def route_wide_rows(cells: DataFrame, table: str = KEYED_STORE_TABLE) -> DataFra
     return cells.select(F.lit(table).alias("table_name"), *cells.columns)
 
 
-def current_cells(log: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
+def current_cells(log: DataFrame, order: Sequence[Column] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Latest value of every (row_key, family, qualifier) in a cell log.
 
     The winner has the greatest ``version_ts``; further ``order`` columns break
-    ties.  ``max`` over a struct is an algebraic aggregate, so each task
-    pre-aggregates before the shuffle and a hot key cannot pile up in one task.
+    ties; ``carry`` names more columns to keep from the winner.  ``max`` over a
+    struct is an associative aggregate: each task pre-aggregates before the
+    shuffle (a hot key cannot pile up in one task), and compacting part of a
+    log first gives the same answer.
     """
     order = list(order or [])
     winner = F.max(F.struct(F.col("version_ts").alias("v"), *[c.alias(f"o{i}") for i, c in enumerate(order)],
-                            F.col("value").alias("value")))
+                            F.col("value").alias("value"), *[F.col(c).alias(f"c_{c}") for c in carry]))
     return (log.groupBy("row_key", "family", "qualifier").agg(winner.alias("w"))
             .select("row_key", "family", "qualifier", F.col("w.value").alias("value"),
-                    F.col("w.v").alias("version_ts")))
+                    F.col("w.v").alias("version_ts"), *[F.col(f"w.c_{c}").alias(c) for c in carry]))
 
 
 def key_collisions(keyed_events: DataFrame) -> DataFrame:

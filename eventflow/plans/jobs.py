@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.operators.cells import current_cells
 from eventflow.operators.decode import decode_purchases, split_errors
 from eventflow.operators.purchases import purchased_items, used_coupons
 from eventflow.plans.store import campaign_terms, limited_items, stored_cells
@@ -50,10 +49,7 @@ def fan_out_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_current_cells(tables: IngestTables) -> DataFrame:
-    """Current cells: greatest version; at equal version a feed write beats a stored
-    cell, and among feed writes the larger sequence wins."""
-    log = tables.cells.read()
-    return current_cells(log, order=[F.col("seq").isNotNull(), F.coalesce(F.col("seq"), F.lit(-1))])
+    return tables.current_store()
 
 
 def keyed_store_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +62,19 @@ def keyed_store_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return store_current_cells(tables)
 
 
+def compacted_store_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed-store job followed by a compaction: current cells read from the
+    key-sorted snapshot (plus any later log batches) instead of the whole log."""
+    run = new_run_folder(spark, "compacted-store")
+    tables = IngestTables(spark, f"{run}/warehouse")
+    tables.load_store(stored_cells(spark, folder))
+    checkpoint = f"{run}/checkpoint"
+    terms, limited = campaign_terms(spark, folder), limited_items(spark, folder)
+    _run_twice(spark, folder, lambda: keyed_store_handler(tables, terms, limited, checkpoint), checkpoint)
+    tables.compact_store("00000001")
+    return tables.current_store()
+
+
 def archive_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "archive-stream")
     tables = IngestTables(spark, f"{run}/warehouse")

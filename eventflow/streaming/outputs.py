@@ -23,7 +23,13 @@ from eventflow.operators.archive import (
     with_daily_window,
     with_destination,
 )
-from eventflow.operators.cells import quarantine_rows, split_oversized_keys, wide_rows, with_event_key
+from eventflow.operators.cells import (
+    current_cells,
+    quarantine_rows,
+    split_oversized_keys,
+    wide_rows,
+    with_event_key,
+)
 from eventflow.operators.decode import EVENT_COLUMNS, decode_purchases, split_errors
 from eventflow.operators.feed import error_counts
 from eventflow.operators.purchases import CampaignRules, purchased_items, used_coupons
@@ -41,10 +47,18 @@ from eventflow.sinks.archive import register_archive_format, write_archive
 from eventflow.sinks.tables import PathTable
 
 BATCH_PARTITIONS = [("writer_id", T.StringType()), ("batch_id", T.LongType())]
+SNAPSHOT_MARK_SCHEMA = T.StructType([T.StructField("writer_id", T.StringType()),
+                                     T.StructField("batch_id", T.LongType())])
 ERROR_COUNT_SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructField("errors", T.LongType())])
 STORE_LOAD_WRITER = "store-load"
 
 
+def store_order() -> list:
+    """Winner order of the store at equal version: feed writes (with a sequence)
+    beat loaded cells, and a larger sequence wins among feed writes."""
+    return [F.col("seq").isNotNull(), F.coalesce(F.col("seq"), F.lit(-1))]
+
+
 def writer_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
@@ -64,6 +78,11 @@ class IngestTables:
         self.error_counts = PathTable(spark, warehouse, "error_counts", ERROR_COUNT_SCHEMA, BATCH_PARTITIONS)
         self.quarantine = PathTable(spark, warehouse, "quarantine", QUARANTINE_SCHEMA, BATCH_PARTITIONS)
         self.cells = PathTable(spark, warehouse, store_table, CELL_LOG_SCHEMA, BATCH_PARTITIONS)
+        by_snapshot = [("snapshot_id", T.StringType())]
+        self.snapshots = PathTable(spark, warehouse, f"{store_table}.snapshots", CELL_LOG_SCHEMA, by_snapshot)
+        self.snapshot_marks = PathTable(spark, warehouse, f"{store_table}.snapshot_marks", SNAPSHOT_MARK_SCHEMA,
+                                        by_snapshot)
+        self.spark = spark
         self.archive_root = f"{self.warehouse}/archive"
         register_archive_format(spark)
 
@@ -73,6 +92,52 @@ class IngestTables:
                                     F.lit(None).cast("long").alias("seq"))
         self.cells.replace_partitions(_tag(cells, STORE_LOAD_WRITER, 0))
 
+    def store_inputs(self) -> DataFrame:
+        """The cells that decide the store's current state.
+
+        The latest committed snapshot plus only the log partitions written
+        after it (per writer, later batches), which Spark prunes by folder.
+        """
+        self.snapshot_marks.create_if_absent()
+        marks = self.snapshot_marks.read()
+        latest = marks.agg(F.max("snapshot_id")).collect()[0][0]
+        log = self.cells.read()
+        if latest is None:
+            return log
+        # One mark per writer: a handful of rows.
+        covered = {r.writer_id: r.batch_id for r in marks.filter(F.col("snapshot_id") == latest).collect()}
+        newer = ~F.col("writer_id").isin(list(covered)) if covered else F.lit(True)
+        for writer, batch in covered.items():
+            newer = newer | ((F.col("writer_id") == writer) & (F.col("batch_id") > batch))
+        snapshot = self.snapshots.read().filter(F.col("snapshot_id") == latest).drop("snapshot_id")
+        return snapshot.unionByName(log.filter(newer).drop("writer_id", "batch_id"))
+
+    def current_store(self) -> DataFrame:
+        """Current cells: greatest version; at equal version a feed write beats a
+        stored cell, and among feed writes the larger sequence wins."""
+        return current_cells(self.store_inputs(), order=store_order())
+
+    def compact_store(self, snapshot_id: str, partitions: int | None = None) -> None:
+        """Write the current cells as a snapshot sorted by row key, then commit it.
+
+        The snapshot is range-partitioned and sorted by row key, so key-range
+        reads skip files and row groups.  Its mark (the last batch of every
+        writer it covers) is written last and commits it; a compaction that
+        fails before that is ignored.  Snapshot ids must sort by time.
+        """
+        inputs = self.store_inputs()
+        log = self.cells.read()
+        covered = log.groupBy("writer_id").agg(F.max("batch_id").alias("batch_id"))
+        current = current_cells(inputs.drop("writer_id", "batch_id") if "writer_id" in inputs.columns else inputs,
+                                order=store_order(), carry=("seq",))
+        if partitions is None:
+            partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                             self.spark.sparkContext.defaultParallelism)
+        ordered = current.repartitionByRange(partitions, "row_key").sortWithinPartitions("row_key", "family",
+                                                                                        "qualifier")
+        self.snapshots.replace_partitions(ordered.withColumn("snapshot_id", F.lit(snapshot_id)))
+        self.snapshot_marks.replace_partitions(covered.withColumn("snapshot_id", F.lit(snapshot_id)))
+
     def analytics_union(self) -> DataFrame:
         """Both analytics tables as one frame, ``table`` naming the source table."""
         items = self.purchased.read().select(F.lit(PURCHASED_ITEM_TABLE).alias("table"), "eventDateTime",

@@ -219,8 +219,9 @@ def test_keyed_store_job(spark, folder):
             log.append({"row_key": k, "family": "raw", "qualifier": q.encode(), "value": v.encode("utf-8"),
                         "version": e["arrival"], "seq": e["seq"]})
     best = brute.current_cells(log, order=lambda r: (r["version"], r["seq"] is not None, r["seq"] or -1))
-    same(jobs.keyed_store_stream_job(spark, folder),
-         [(k[0], k[1], k[2], r["value"], r["version"]) for k, r in best.items()])
+    expected = [(k[0], k[1], k[2], r["value"], r["version"]) for k, r in best.items()]
+    same(jobs.keyed_store_stream_job(spark, folder), expected)
+    same(jobs.compacted_store_cells(spark, folder), expected)
 
 
 def test_fan_out_and_backfill(spark, folder):

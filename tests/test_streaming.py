@@ -78,3 +78,30 @@ def test_message_stream_reads_every_row_once(spark, small_dir, scratch_dir):
     got = Counter(tuple(r) for r in spark.read.parquet(out).select("value", "arrival_ts", "seq").collect())
     expected = Counter(tuple(r) for r in messages.select("value", "arrival_ts", "seq").collect())
     assert got == expected and sum(got.values()) == messages.count()
+
+
+def test_compaction_keeps_the_current_cells(spark, small_dir, scratch_dir):
+    """Snapshot + newer batches give the same current cells as the whole log."""
+    from eventflow.operators.purchases import CampaignRules
+    from eventflow.plans.store import campaign_terms, limited_items, stored_cells
+    from eventflow.streaming.outputs import decoded_batch, split_batch, write_keyed
+
+    tables = IngestTables(spark, os.path.join(scratch_dir, "warehouse"))
+    tables.load_store(stored_cells(spark, small_dir))
+    rules = CampaignRules(campaign_terms(spark, small_dir), limited_items(spark, small_dir))
+    messages = read_messages(spark, small_dir)
+    middle = messages.agg(F.expr("percentile_approx(seq, 0.5)")).collect()[0][0]
+    _, first = split_batch(decoded_batch(messages.filter(F.col("seq") <= middle)))
+    _, second = split_batch(decoded_batch(messages.filter(F.col("seq") > middle)))
+    write_keyed(tables, first, rules, "w1", 0)
+    tables.compact_store("0001")
+    write_keyed(tables, second, rules, "w1", 1)
+    write_keyed(tables, second.filter(F.col("seq") % 2 == 0), rules, "w2", 0)
+    from eventflow.operators.cells import current_cells
+    from eventflow.streaming.outputs import store_order
+
+    whole = current_cells(tables.cells.read(), order=store_order())
+    assert Counter(tuple(r) for r in tables.current_store().collect()) == Counter(tuple(r) for r in whole.collect())
+    tables.compact_store("0002")
+    assert Counter(tuple(r) for r in tables.current_store().collect()) == Counter(tuple(r) for r in whole.collect())
+    assert tables.store_inputs().count() == tables.current_store().count()

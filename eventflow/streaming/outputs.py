@@ -59,6 +59,15 @@ def store_order() -> list:
     return [F.col("seq").isNotNull(), F.coalesce(F.col("seq"), F.lit(-1))]
 
 
+def _exists(path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    from eventflow.sinks.archive import _filesystem
+
+    fs, local = _filesystem(path)
+    return fs.get_file_info(local).type != pafs.FileType.NotFound
+
+
 def writer_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
@@ -98,10 +107,11 @@ class IngestTables:
         The latest committed snapshot plus only the log partitions written
         after it (per writer, later batches), which Spark prunes by folder.
         """
-        self.snapshot_marks.create_if_absent()
+        log = self.cells.read()
+        if not _exists(self.snapshot_marks.path):
+            return log
         marks = self.snapshot_marks.read()
         latest = marks.agg(F.max("snapshot_id")).collect()[0][0]
-        log = self.cells.read()
         if latest is None:
             return log
         # One mark per writer: a handful of rows.

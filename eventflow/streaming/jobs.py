@@ -75,7 +75,7 @@ def fan_out_handler(tables: IngestTables, checkpoint: str) -> BatchHandler:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _, events = split_batch(decoded_batch(_spread(batch)))
-        events = _persisted(events)
+        events = _persisted(events.drop("value"))  # the raw payload is not needed here
         try:
             write_fan_out(tables, events, writer_id, batch_id)
         finally:

@@ -81,8 +81,8 @@ def parse_object(value: Column, schema: T.StructType) -> Column:
 
 
 def is_one_object(parsed: Column) -> Column:
-    """The value was exactly one syntactically valid JSON object."""
-    return parsed.isNotNull() & (parsed[END_MARK] == 1) & parsed["v"].isNotNull()
+    """The value was exactly one syntactically valid JSON object (never null)."""
+    return parsed.isNotNull() & parsed[END_MARK].eqNullSafe(F.lit(1)) & parsed["v"].isNotNull()
 
 
 def type_mismatch(parsed: Column) -> Column:

@@ -17,7 +17,8 @@ def codes(spark, values):
 
 @pytest.mark.parametrize("value", [
     None, "", "   ", "null", "5", "[]", f"[{OK}]", OK[:-1], OK.replace('"', "'"), '{"item":"x"}' + "",
-    f"{OK} junk", f"{OK}\n{OK}", f"{OK}{OK}", "﻿" + OK, OK + ",", '{"a":NaN}',
+    f"{OK} junk", f"{OK}\n{OK}", f"{OK}{OK}", "﻿" + OK, OK + ",", '{"a":NaN}', OK + "}", OK + "}{}",
+    OK + " }", OK + "]",
 ])
 def test_malformed(spark, value):
     assert codes(spark, [value]) == ["malformed_json"]
@@ -120,8 +121,9 @@ def test_one_parse_per_row(spark, small_dir):
 
 def test_settings_decode(spark):
     values = ['{"hoo":"x"}\n', '{\n "hoo": "y", "owner": "ops"\n}', '{"hoo": "z"\n', "", '{"other":1}',
-              '{"hoo":null}', '{"hoo":17}', '{"hoo":"a"} trailing']
+              '{"hoo":null}', '{"hoo":17}', '{"hoo":"a"} trailing', '{"hoo":"b"}}']
     df = spark.createDataFrame([(f"/p/{i}", v) for i, v in enumerate(values)], "path string, value string")
     got = [(r.error_code, r.hoo) for r in decode_settings(df).orderBy("path").collect()]
     assert got == [(None, "x"), (None, "y"), ("malformed_json", None), ("malformed_json", None),
-                   ("missing_field", None), ("missing_field", None), (None, "17"), ("malformed_json", None)]
+                   ("missing_field", None), ("missing_field", None), (None, "17"), ("malformed_json", None),
+                   ("malformed_json", None)]

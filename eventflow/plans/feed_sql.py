@@ -117,3 +117,40 @@ SELECT message_id, seq, arrival_ts, ordering_key, value
 FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY seq) AS rn FROM messages)
 WHERE rn = 1
 """
+
+# Company id and payload time as the archive reads them: the value must be one
+# JSON object; nothing else about it is checked.
+ARCHIVE_FIELDS = DECODED_MESSAGES + r"""
+, archive_fields AS (
+  SELECT seq, arrival_ts,
+         CASE WHEN json_type(j, '$.companyId') = 'VARCHAR'
+                   AND json_extract_string(j, '$.companyId') <> ''
+                   AND NOT regexp_matches(json_extract_string(j, '$.companyId'), '^[._]|[/\\:\x00-\x1f\x7f]')
+              THEN json_extract_string(j, '$.companyId') END AS companyId,
+         CASE WHEN ts_raw >= -62135596800000000 AND ts_raw < 253402300800000000 THEN ts_raw END AS event_us
+  FROM decoded
+)
+"""
+
+EXTRACT_COMPANY_ID_SQL = ARCHIVE_FIELDS + r"""
+SELECT seq, companyId FROM archive_fields
+"""
+
+EXTRACT_EVENT_TIME_SQL = ARCHIVE_FIELDS + r"""
+SELECT seq, timezone('UTC', make_timestamp(event_us)) AS event_ts FROM archive_fields
+"""
+
+KEEP_DEFINED_SQL = ARCHIVE_FIELDS + r"""
+SELECT seq, companyId FROM archive_fields WHERE companyId IS NOT NULL
+"""
+
+UTC_HOUR_PATH_SQL = ARCHIVE_FIELDS + r"""
+SELECT seq, strftime(make_timestamp(event_us), '%Y/%m/%d/%H') AS hour_path
+FROM archive_fields WHERE event_us IS NOT NULL
+"""
+
+ARCHIVE_DESTINATION_SQL = ARCHIVE_FIELDS + r"""
+SELECT seq, coalesce(companyId || '/' || strftime(make_timestamp(event_us), '%Y/%m/%d/%H'), 'notIdentified')
+       AS destination
+FROM archive_fields
+"""

@@ -93,3 +93,27 @@ def test_merge_is_associative_with_identity(spark, a, b, c):
     right = merge_routed(("x", frame(a)), ("x", merge_routed(("x", frame(b)), ("x", frame(c))).drop("source")))
     assert content(left) == content(right) == Counter(a) + Counter(b) + Counter(c)
     assert content(merge_routed(("x", frame(a)), ("x", frame([])))) == Counter(a)
+
+
+ZONES = ["UTC", "America/New_York", "Europe/London", "Australia/Lord_Howe", "America/Santiago", "Asia/Kolkata"]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.datetimes(min_value=dt.datetime(1950, 1, 1), max_value=dt.datetime(2100, 1, 1)),
+                min_size=1, max_size=40), st.sampled_from(ZONES))
+def test_paths_and_windows_ignore_the_session_zone(spark, instants, zone):
+    from eventflow.functions.time import day_window_start, parse_iso_instant, utc_hour_path
+
+    texts = [t.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z" for t in instants]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in texts], "t string").select(
+            utc_hour_path(parse_iso_instant(F.col("t"))).alias("path"),
+            F.unix_micros(day_window_start(parse_iso_instant(F.col("t")))).alias("day_us"))
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    for t, r in zip(instants, rows):
+        assert r.path == t.strftime("%Y/%m/%d/%H")
+        day = dt.datetime(t.year, t.month, t.day)
+        assert r.day_us == (day - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)

@@ -81,7 +81,7 @@ def _must_share(size: Column, similarity: float) -> Column:
     """How many sketched values a set of this size shares with each linked set's sketch, at least."""
     whole = F.ceil(size * similarity)
     cut_off = F.greatest(F.floor(size / similarity) - SKETCH, F.lit(0))
-    return F.greatest(F.lit(1), F.least(F.lit(LEAST_SHARED), whole - cut_off))
+    return F.when(size >= SKETCH, LEAST_SHARED).otherwise(F.least(F.lit(LEAST_SHARED), whole - cut_off))
 
 
 def _lists(sets: DataFrame, similarity: float) -> DataFrame:

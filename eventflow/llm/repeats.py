@@ -29,6 +29,7 @@ from eventflow.llm.words import blocks, hash_words, mix, span_hashes
 ROUNDS = 3
 MARGIN = 2**ROUNDS - 1
 SECOND_BASE = 0xD1342543DE82EF95
+PLACE = np.dtype([("doc", "<i8"), ("at", "<u4")])
 WINDOW = np.dtype([("name", "<u8"), ("check", "<u4"), ("at", "<u4"), ("doc", "<i8")])
 
 
@@ -119,12 +120,13 @@ def _shared_names(dealt: DataFrame, size: int, buckets: int) -> DataFrame:
 
 
 def _repeated_windows(dealt: DataFrame, shared: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Windows whose words stand earlier in the corpus: (doc_id, at), at an array of window starts."""
+    """Documents and first words of windows that stand earlier in the corpus, packed for each share: (share, places)."""
 
     def windows(docs: pa.Table, names: pa.Table) -> pa.Table:
         known = np.frombuffer(b"".join(names["names"].to_pylist()), dtype=np.uint64)
         known = pd.Index(np.unique(known))
-        out = [_packed([], bucket=pa.int32(), windows=pa.binary())]
+        out = [_packed([], bucket=pa.int32(), share=pa.int32(), windows=pa.binary())]
+        share = docs["share"][0].as_py() if docs.num_rows else 0
         docs = docs.filter(docs["doc_id"].is_valid()).select(["doc_id", "text"])
         for batch in docs.to_batches() if len(known) else []:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
@@ -140,29 +142,31 @@ def _repeated_windows(dealt: DataFrame, shared: DataFrame, size: int, buckets: i
                 found["name"] = span_hashes(hashes, at, at + size)
                 found["check"] = span_hashes(hashes, at, at + size, SECOND_BASE) >> np.uint64(32)
                 found["doc"], found["at"] = ids[row + text], at - offsets[text]
-                rows = [(k, part.tobytes()) for k, part in _deal(found, found["name"], buckets)]
-                out.append(_packed(rows, bucket=pa.int32(), windows=pa.binary()))
+                rows = [(k, share, part.tobytes()) for k, part in _deal(found, found["name"], buckets)]
+                out.append(_packed(rows, bucket=pa.int32(), share=pa.int32(), windows=pa.binary()))
         return pa.Table.from_batches(out)
 
     def later(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.frombuffer(b"".join(v for b in parts for v in b["windows"].to_pylist()), dtype=WINDOW)
-        found = found[np.lexsort((found["at"], found["doc"], found["check"], found["name"]))]
+        rows = [row for batch in parts for row in batch.select(["share", "windows"]).to_pylist()]
+        found = np.frombuffer(b"".join(row["windows"] for row in rows), dtype=WINDOW)
+        share = np.repeat([row["share"] for row in rows], [len(row["windows"]) // WINDOW.itemsize for row in rows])
+        order = np.lexsort((found["at"], found["doc"], found["check"], found["name"]))
+        found, share = found[order], share[order]
         new = np.ones(len(found), dtype=bool)
         new[1:] = (found["name"][1:] != found["name"][:-1]) | (found["check"][1:] != found["check"][:-1])
         earliest = found[np.maximum.accumulate(np.where(new, np.arange(len(found)), 0))]
-        found = found[(found["doc"] != earliest["doc"]) | (found["at"] != earliest["at"])]
-        found = found[np.argsort(found["doc"], kind="stable")]
-        docs, firsts = np.unique(found["doc"], return_index=True)
-        at = np.split(found["at"].astype("<u4"), firsts[1:])
-        rows = [(doc, part.tobytes()) for doc, part in zip(docs.tolist(), at, strict=True)] if len(docs) else []
-        yield _packed(rows, doc_id=pa.int64(), at=pa.binary())
+        again = (found["doc"] != earliest["doc"]) | (found["at"] != earliest["at"])
+        places = np.empty(int(again.sum()), dtype=PLACE)
+        places["doc"], places["at"], share = found["doc"][again], found["at"][again], share[again]
+        packed = [(k, places[share == k].tobytes()) for k in np.unique(share).tolist()]
+        yield _packed(packed, share=pa.int32(), places=pa.binary())
 
     return (
         dealt.groupBy("share")
         .cogroup(shared.groupBy("share"))
-        .applyInArrow(windows, "bucket int, windows binary")
+        .applyInArrow(windows, "bucket int, share int, windows binary")
         .groupBy("bucket")
-        .applyInArrow(later, "doc_id long, at binary")
+        .applyInArrow(later, "share int, places binary")
     )
 
 
@@ -195,15 +199,16 @@ def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None)
     repeated = _repeated_windows(dealt, named, size, buckets)
 
     def keep(docs: pa.Table, repeated: pa.Table) -> pa.Table:
-        at: dict[int, list[bytes]] = {}
-        for doc_id, part in zip(repeated["doc_id"].to_pylist(), repeated["at"].to_pylist(), strict=True):
-            at.setdefault(doc_id, []).append(part)
+        places = np.frombuffer(b"".join(repeated["places"].to_pylist()), dtype=PLACE)
+        places = places[np.argsort(places["doc"], kind="stable")]
+        ids, firsts = np.unique(places["doc"], return_index=True)
+        at = dict(zip(ids.tolist(), np.split(places["at"].astype(np.int64), firsts[1:]), strict=False))
         n_words, n_removed, kept = [], [], []
         for doc_id, text in zip(docs["doc_id"].to_pylist(), docs["text"], strict=True):
             words = (text.as_py() or "").encode().split()
             n_words.append(len(words))
             if doc_id in at:
-                gone = _covered(np.frombuffer(b"".join(at[doc_id]), dtype="<u4").astype(np.int64), len(words), size)
+                gone = _covered(at[doc_id], len(words), size)
                 words = [words[k] for k in np.flatnonzero(~gone).tolist()]
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode())
@@ -217,6 +222,6 @@ def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None)
     result = with_columns(own, "n_words long, n_removed long, kept_text string")
     return (
         dealt.groupBy("share")
-        .cogroup(repeated.withColumn("share", share).groupBy("share"))
+        .cogroup(repeated.groupBy("share"))
         .applyInArrow(keep, result)
     )

@@ -29,6 +29,7 @@ LEAST_SHARED = 35
 #: Five standard deviations below 0.8 for an estimate from 64 values.
 LEAST_ESTIMATE = 0.55
 SUBLIST = 64
+FILTER_BITS = 1 << 24
 
 
 def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -65,16 +66,31 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """The whole sets of nodes that may have links: (node, shingles), packed 64-bit numbers."""
+def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The whole sets of some documents: (node, shingles), packed 64-bit numbers.
+
+    A bit for each hashed node, FILTER_BITS in all, tells the tasks that read the texts which ones to leave
+    out, so texts aren't shuffled. The join after it sorts out nodes that share a bit.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    bits = nodes.select((place % 32).cast("int").alias("bit"), (place / 32).cast("int").alias("word"))
+    marks = np.zeros(FILTER_BITS // 32, dtype=np.int64)
+    for word, mark in bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)"))).collect():
+        marks[word] = mark
+    shared = docs.sparkSession.sparkContext.broadcast(marks.astype(np.uint32))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch["place"].to_numpy(zero_copy_only=False).astype(np.int64)
+            wanted = (shared.value[place // 32] >> (place % 32).astype(np.uint32)) & 1
+            batch = batch.filter(pa.array(wanted.astype(bool)))
             for first, texts in blocks(batch["text"]):
                 sets = pa.array([s.tobytes() for s in _sets(texts, words)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["node"].slice(first, len(texts)), sets], ["node", "shingles"])
 
-    return docs.mapInArrow(pack, "node long, shingles binary")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
+    found = texts.withColumn("place", place).mapInArrow(pack, "node long, shingles binary")
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _must_share(size: Column, similarity: float) -> Column:
@@ -159,14 +175,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     similarity = percent / 100
     every = sketches(docs, words).checkpoint()
     some = every.where("n_shingles > 0 and doc_id is not null")
-    classes = some.groupBy("set_hash").agg(F.min("doc_id").alias("node"))
-    members = some.join(classes, "set_hash")
-    sets = members.where("doc_id = node").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    classes = some.groupBy("set_hash").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    )
+    sets = classes.select("node", "n_shingles", "sketch").checkpoint()
     lists = _lists(sets, similarity).checkpoint()
     listed = lists.select("node").distinct()
-    alive = sets.join(listed, "node").checkpoint()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(listed, "node", "left_semi")
-    full = full_sets(texts, words).dropDuplicates(["node"]).checkpoint()
+    alive = sets.join(listed, "node", "left_semi").checkpoint()
+    full = full_sets(docs, listed, words).checkpoint()
 
     # Every member of a list meets the smallest one of its part of the list.
     part = F.pmod(F.xxhash64("value", "node"), F.greatest(F.lit(1), F.ceil(F.col("of") / SUBLIST)))
@@ -186,9 +202,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = left.join(right, "value").where(apart & _near("size_a", "size_b", similarity)).select("a", "b").distinct()
     more = _linked(_likely(rest, alive, similarity), full, percent)
     groups = connected_components(links.union(more))
+    members = some.select("doc_id", "set_hash").join(some.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "set_hash")
     component = (
-        members.select("doc_id", "node")
-        .join(groups, "node", "left")
+        members.join(groups, "node", "left")
         .select("doc_id", F.coalesce("component", "node").alias("component_id"))
         .distinct()
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ LEAST_SHARED = 35
 #: Five standard deviations below 0.8 for an estimate from 64 values.
 LEAST_ESTIMATE = 0.55
 SUBLIST = 64
+#: Members of different components are compared by this many values; an estimate is then off by 0.025 or less for most.
+WIDE_SKETCH = 256
+WIDE_ESTIMATE = 0.68
+LIST_ROWS = 4096
+WHOLE = np.iinfo(np.int64).max
+BLOCK_MEMBERS = 8192
 FILTER_BITS = 1 << 24
 
 
@@ -164,6 +171,67 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def _meet(members: DataFrame, full: DataFrame, buckets: int, similarity: float) -> DataFrame:
+    """Likely pairs (a, b) of members of one list that lie in different components.
+
+    A task compares the lists of a bucket and returns the likely pairs alone. Longer lists are dealt into
+    blocks of members, and every two blocks meet in a task.
+    """
+    blocks_of = F.greatest(F.lit(1), F.ceil(F.col("of") / BLOCK_MEMBERS)).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks_of).cast("int")
+    met = (
+        members.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_of - 1)))
+        .withColumn("bucket", F.pmod(F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other")), F.lit(buckets)))
+        .withColumn("list", F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other")))
+        .select("bucket", "list", "node", "component", "n_shingles")
+        .join(full.select("node", F.substring("shingles", 1, 8 * WIDE_SKETCH).alias("wide")), "node")
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("list")
+        lists = rows["list"].to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1], [True]]))
+        pairs = [
+            _likely_members(rows.slice(first, last - first), similarity)
+            for first, last in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
+        ]
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return met.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _likely_members(members: pa.Table, similarity: float) -> np.ndarray:
+    """Pairs of one list's members in different components whose union sketches say that they may be linked.
+
+    Members of the largest component need not start a comparison, as all others do.
+    """
+    nodes, component, sizes = (members[name].to_numpy() for name in ("node", "component", "n_shingles"))
+    wide = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in members["wide"]]
+    lengths = np.array([len(x) for x in wide])
+    firsts = np.cumsum(lengths) - lengths
+    flat = np.concatenate(wide)
+    codes, distinct = pd.factorize(flat)
+    # Below its last value a sketch lacks nothing; a whole set never does.
+    complete = np.where(sizes > lengths, flat[firsts + lengths - 1], WHOLE)
+    groups, sizes_of = np.unique(component, return_counts=True)
+    pairs = [np.zeros((0, 2), dtype=np.int64)]
+    for i in np.flatnonzero(component != groups[sizes_of.argmax()]).tolist():
+        mine = np.zeros(len(distinct), dtype=bool)
+        mine[codes[firsts[i] : firsts[i] + lengths[i]]] = True
+        both = np.add.reduceat(mine[codes], firsts, dtype=np.int64)
+        theirs = np.where(complete > complete[i], np.add.reduceat(flat <= complete[i], firsts, dtype=np.int64), lengths)
+        own = np.searchsorted(wide[i], np.minimum(complete, complete[i]), side="right")
+        # Of two whole sets the estimate is the similarity itself.
+        least = np.where(np.minimum(complete, complete[i]) == WHOLE, similarity - 1e-9, WIDE_ESTIMATE)
+        near = both >= least * (own + theirs - both)
+        near &= np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])
+        j = np.flatnonzero(near & (component != component[i]))
+        pairs.append(np.stack([np.maximum(nodes[j], nodes[i]), np.minimum(nodes[j], nodes[i])], axis=1))
+    return np.concatenate(pairs)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets share at least percent of their union, directly or over others.
 
@@ -195,12 +263,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Members of one list that are still apart.
     placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    still_open = placed.join(mixed.select("value"), "value").select("value", "node", "component", "n_shingles")
-    left = still_open.toDF("value", "a", "component_a", "size_a")
-    right = still_open.toDF("value", "b", "component_b", "size_b")
-    apart = (F.col("a") > F.col("b")) & (F.col("component_a") != F.col("component_b"))
-    rest = left.join(right, "value").where(apart & _near("size_a", "size_b", similarity)).select("a", "b").distinct()
-    more = _linked(_likely(rest, alive, similarity), full, percent)
+    still_open = placed.join(mixed.select("value"), "value").select("value", "of", "node", "component", "n_shingles")
+    more = _linked(_meet(still_open, full, max(1, lists.count() // LIST_ROWS), similarity), full, percent)
     groups = connected_components(links.union(more))
     members = some.select("doc_id", "set_hash").join(some.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "set_hash")
     component = (

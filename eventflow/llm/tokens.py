@@ -24,7 +24,7 @@ from eventflow.llm.words import mix, span_hashes
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Endings that both tokenizers split off after an apostrophe.
 SHORT_ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 600_000
 
 
 @cache

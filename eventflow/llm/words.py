@@ -1,7 +1,7 @@
 """Words of many texts at once: numpy finds, hashes and windows them over whole Arrow batches.
 
 A text is handled whole. Working memory is about 40 bytes for each byte of a block, and a
-block holds either a few megabytes of texts or one text that is longer than that.
+block holds either about a megabyte of texts or one text that is longer than that.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_500_000
 
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

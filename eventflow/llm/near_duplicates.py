@@ -171,10 +171,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def _meet(members: DataFrame, full: DataFrame, buckets: int, similarity: float) -> DataFrame:
+def _meet(members: DataFrame, wide: DataFrame, buckets: int, similarity: float) -> DataFrame:
     """Likely pairs (a, b) of members of one list that lie in different components.
 
-    A task compares the lists of a bucket and returns the likely pairs alone. Longer lists are dealt into
+    A task compares the lists of a bucket and returns the likely pairs alone, each from the first list that
+    both have entered. Longer lists are dealt into
     blocks of members, and every two blocks meet in a task.
     """
     blocks_of = F.greatest(F.lit(1), F.ceil(F.col("of") / BLOCK_MEMBERS)).cast("int")
@@ -184,8 +185,8 @@ def _meet(members: DataFrame, full: DataFrame, buckets: int, similarity: float)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_of - 1)))
         .withColumn("bucket", F.pmod(F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other")), F.lit(buckets)))
         .withColumn("list", F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other")))
-        .select("bucket", "list", "node", "component", "n_shingles")
-        .join(full.select("node", F.substring("shingles", 1, 8 * WIDE_SKETCH).alias("wide")), "node")
+        .select("bucket", "list", "value", "node", "component", "n_shingles")
+        .join(wide, "node")
     )
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -208,6 +209,7 @@ def _likely_members(members: pa.Table, similarity: float) -> np.ndarray:
     Members of the largest component need not start a comparison, as all others do.
     """
     nodes, component, sizes = (members[name].to_numpy() for name in ("node", "component", "n_shingles"))
+    value, entered = members["value"][0].as_py(), [set(x) for x in members["entered"].to_pylist()]
     wide = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in members["wide"]]
     lengths = np.array([len(x) for x in wide])
     firsts = np.cumsum(lengths) - lengths
@@ -227,7 +229,8 @@ def _likely_members(members: pa.Table, similarity: float) -> np.ndarray:
         least = np.where(np.minimum(complete, complete[i]) == WHOLE, similarity - 1e-9, WIDE_ESTIMATE)
         near = both >= least * (own + theirs - both)
         near &= np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])
-        j = np.flatnonzero(near & (component != component[i]))
+        own_list = [k for k in np.flatnonzero(near & (component != component[i])) if min(entered[i] & entered[k]) == value]
+        j = np.array(own_list, dtype=np.int64)
         pairs.append(np.stack([np.maximum(nodes[j], nodes[i]), np.minimum(nodes[j], nodes[i])], axis=1))
     return np.concatenate(pairs)
 
@@ -264,7 +267,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     still_open = placed.join(mixed.select("value"), "value").select("value", "of", "node", "component", "n_shingles")
-    more = _linked(_meet(still_open, full, max(1, lists.count() // LIST_ROWS), similarity), full, percent)
+    entered = lists.groupBy("node").agg(F.collect_list("value").alias("entered"))
+    wide = full.join(entered, "node").select(
+        "node", "entered", F.substring("shingles", 1, 8 * WIDE_SKETCH).alias("wide")
+    )
+    more = _linked(_meet(still_open, wide, max(1, lists.count() // LIST_ROWS), similarity), full, percent)
     groups = connected_components(links.union(more))
     members = some.select("doc_id", "set_hash").join(some.groupBy("set_hash").agg(F.min("doc_id").alias("node")), "set_hash")
     component = (

@@ -44,6 +44,35 @@ def daily_windows(spark: SparkSession, folder: str) -> DataFrame:
     return placed_messages(spark, folder).select("seq", "window_start", "window_end")
 
 
+def archive_integrity(spark: SparkSession, folder: str, day: dt.date = DAILY_RUN_DAY) -> DataFrame:
+    """Lines of one arrival day whose counts differ between the feed and the archive's files.
+
+    Both sides are counted before they meet, so a line that occurs very often is one row. More in the feed means
+    missing, more in the archive extra; a misfiled line shows under both destinations.
+    """
+    start = f"{day.isoformat()} 00:00:00+00:00"
+    end = f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00+00:00"
+    arrived = read_messages(spark, folder).where(F.col("arrival_ts") >= F.lit(start).cast("timestamp"))
+    arrived = arrived.where(F.col("arrival_ts") < F.lit(end).cast("timestamp"))
+    fed = place_for_archive(extract_archive_fields(arrived)).select(
+        "destination", F.explode(F.split(F.coalesce("value", F.lit("")), "\n", -1)).alias("line")
+    )
+    files = spark.read.parquet(f"{folder}/archive_files.parquet").where(
+        F.col("window_start") == F.lit(start).cast("timestamp")
+    )
+    # Text after a file's last newline is no line.
+    lines = F.split("value", "\n", -1)
+    kept = files.select(
+        F.regexp_extract("path", r"(?s)^/archive/purchase-messages/(.*)/[^/]*$", 1).alias("destination"),
+        F.explode(F.slice(lines, F.lit(1), F.size(lines) - 1)).alias("line"),
+    )
+    both = fed.withColumns({"fed": F.lit(1), "kept": F.lit(0)}).unionByName(
+        kept.withColumns({"fed": F.lit(0), "kept": F.lit(1)})
+    )
+    counts = both.groupBy("destination", "line").agg(F.sum("fed").alias("in_feed"), F.sum("kept").alias("in_archive"))
+    return counts.where("in_feed != in_archive")
+
+
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed_messages(spark, folder).select("seq", "destination", "window_start", "shard")
 

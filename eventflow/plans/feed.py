@@ -54,6 +54,13 @@ def decode_events(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_messages(spark, folder).select("seq", "arrival_ts", *EVENT_COLUMNS, "error_code")
 
 
+def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode kept dead letters again: the old code, the new one (null if the row now succeeds) and the event."""
+    letters = spark.read.parquet(f"{folder}/dead_letters.parquet").select("seq", F.col("code").alias("old_code"), "raw")
+    decoded = decode_purchases(letters, value_col="raw")
+    return decoded.select("seq", "old_code", F.col("error_code").alias("new_code"), *EVENT_COLUMNS)
+
+
 def record_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Append the decode errors to a dead-letter table; return errors per code seen by the run."""
     warehouse = new_run_folder(spark, "record-errors")

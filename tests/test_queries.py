@@ -377,3 +377,26 @@ def test_coupon_usage_and_redelivery(spark, folder):
         d[3] += len(deliveries) - len(seqs)
         d[4] = max(d[4], max(arrivals) // 1000 - min(arrivals) // 1000)
     same(feed.redelivery_report(spark, folder), [(k, *v) for k, v in days.items()])
+
+
+def test_dead_letter_replay(spark, folder):
+    expected = []
+    for letter in brute.table(folder, "dead_letters"):
+        code, *event = brute.decode(letter["raw"])
+        expected.append((letter["seq"], letter["code"], code, *event))
+    same(feed.dead_letter_replay(spark, folder), expected)
+
+
+def test_archive_integrity(spark, folder):
+    first = 1_741_564_800_000_000  # 2025-03-10 in UTC microseconds
+    fed, kept = Counter(), Counter()
+    for message in brute.table(folder, "messages"):
+        if first <= brute.micros(message["arrival_ts"]) < first + 86_400_000_000:
+            value = message["value"] or ""
+            fed.update((brute.destination(message["value"]), line) for line in value.split("\n"))
+    for file in brute.table(folder, "archive_files"):
+        if brute.micros(file["window_start"]) == first:
+            place = file["path"].removeprefix("/archive/purchase-messages/").rpartition("/")[0]
+            kept.update((place, line) for line in file["value"].split("\n")[:-1])
+    expected = [(*key, fed[key], kept[key]) for key in fed | kept if fed[key] != kept[key]]
+    same(archive.archive_integrity(spark, folder), expected)

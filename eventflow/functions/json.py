@@ -2,27 +2,29 @@
 
 Spark's ``from_json`` is lenient in ways a dead-letter pipeline cannot accept:
 it ignores text after the first object, returns an empty result for blank
-input and accepts a byte-order mark.  The helpers here close those gaps while
-staying inside the JVM:
+input, accepts a byte-order mark and rewrites numbers (``1.10`` becomes
+``1.1``).  The helpers here close those gaps while staying inside the JVM:
 
 * the value, trimmed of JSON whitespace only (space, tab, LF, CR), must start
   with ``{`` and end with ``}``;
-* it is parsed as the first field of an outer object that ends with an end
-  mark, so a second object or trailing text either breaks the parse or closes
-  the outer object before the end mark is read;
+* it is parsed as the first of exactly two elements of an array whose last
+  element is an end mark with a random name, so no text after the object can
+  pass for the end of the value;
 * Jackson runs with every leniency switched off (single quotes, NaN, leading
-  zeros, comments, unquoted names and raw control characters all fail).
-
-Every requested top-level field is read as text: strings are unescaped, numbers
-and booleans keep their JSON text and nested objects come back as compact JSON
-text that a second, small parse can read.
-
-One gap remains by construction: trailing text that itself supplies the end
-mark field (``,"__eventflow_end_of_value__":1}``) is not detected.
+  zeros, comments, unquoted names and raw control characters all fail) and
+  without its limits on nesting and on the length of numbers and strings;
+* numbers of the fields a caller names are quoted before the parse, so they
+  keep their JSON text.
+
+Every requested field is read as text: strings are unescaped, booleans and
+named numbers keep their JSON text and nested objects come back as compact
+JSON text.  A field name written with ``\\u`` escapes is still found, but its
+number is not quoted and its value counts as no string in :func:`string_only`.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -32,7 +34,8 @@ from pyspark.sql import types as T
 # The four whitespace characters RFC 8259 allows around a JSON value.
 JSON_WHITESPACE = " \t\n\r"
 
-# Jackson options with every non-standard extension turned off.
+_NO_LIMIT = str(2**31 - 1)
+# Jackson options with every non-standard extension and every size limit turned off.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -42,8 +45,15 @@ STRICT_JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
 }
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Put before the text of a marked string; no number, boolean, array or object starts like this.
+_STRING_MARK = "string:"
+
 
 def looks_like_one_object(value: Column) -> Column:
     """True when the value, trimmed of JSON whitespace, is delimited by braces."""
@@ -55,34 +65,47 @@ def text_fields_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in fields])
 
 
-# Field appended after the value: it is read only if the value ends exactly
-# where its first JSON object ends.
-END_MARK = "__eventflow_end_of_value__"
-# Corrupt-record column: set when a field's JSON type does not fit its schema.
-CONVERSION_ERROR = "__eventflow_conversion_error__"
+def _before_value(names: Sequence[str]) -> str:
+    """Pattern of a field name with its colon; escaped quotes inside strings never match it."""
+    return rf'"(?:{"|".join(names)})"[ \t\r\n]*:[ \t\r\n]*'
 
 
-def parse_object(value: Column, schema: T.StructType) -> Column:
+def parse_object(value: Column, schema: T.StructType, numbers_in: Sequence[str] = (),
+                 strings_in: Sequence[str] = ()) -> Column:
     """Parse a value that must be exactly one JSON object, with its fields typed by ``schema``.
 
-    The value is parsed as ``{"v": <value>, "<END_MARK>": 1}``.  Text after
-    the value's first object either breaks the parse or closes the outer
-    object early, and in both cases the end mark is not read.  Read the result
-    with :func:`object_fields`, :func:`is_one_object` and :func:`type_mismatch`.
+    Fields in ``numbers_in`` keep the text of their numbers; fields in
+    ``strings_in`` are read with :func:`string_only`.  Read the result with
+    :func:`object_fields`, :func:`is_one_object` and :func:`type_mismatch`.
     """
-    wrapper = T.StructType([
-        T.StructField("v", schema),
-        T.StructField(END_MARK, T.IntegerType()),
-        T.StructField(CONVERSION_ERROR, T.StringType()),
+    text = value
+    if numbers_in:
+        pattern = rf"({_before_value(numbers_in)})({_NUMBER})(?=[ \t\r\n]*[,}}])"
+        text = F.regexp_replace(text, pattern, '$1"$2"')
+    if strings_in:
+        text = F.regexp_replace(text, rf'({_before_value(strings_in)}")', f"$1{_STRING_MARK}")
+    mark = uuid.uuid4().hex
+    element = T.StructType([*schema.fields, T.StructField(mark, T.IntegerType())])
+    outer = T.StructType([T.StructField(f"k{mark}", T.ArrayType(element)), T.StructField(f"e{mark}", T.StringType())])
+    parsed = F.from_json(F.concat(F.lit(f'{{"k{mark}":['), text, F.lit(f',{{"{mark}":1}}]}}')), outer,
+                         dict(STRICT_JSON_OPTIONS, columnNameOfCorruptRecord=f"e{mark}"))
+    # The same type with lasting names.
+    named = T.StructType([
+        T.StructField("elements", T.ArrayType(T.StructType([*schema.fields, T.StructField("end_mark", T.IntegerType())]))),
+        T.StructField("conversion_error", T.StringType()),
     ])
-    options = dict(STRICT_JSON_OPTIONS, columnNameOfCorruptRecord=CONVERSION_ERROR)
-    text = F.concat(F.lit('{"v":'), value, F.lit(f',"{END_MARK}":1}}'))
-    return F.when(looks_like_one_object(value), F.from_json(text, wrapper, options))
+    return F.when(looks_like_one_object(value), parsed.cast(named))
+
+
+def object_fields(parsed: Column) -> Column:
+    """The fields of the parsed object; to be trusted only where :func:`is_one_object` holds."""
+    return F.get(parsed["elements"], F.lit(0))
 
 
 def is_one_object(parsed: Column) -> Column:
     """The value was exactly one syntactically valid JSON object (never null)."""
-    return parsed.isNotNull() & parsed[END_MARK].eqNullSafe(F.lit(1)) & parsed["v"].isNotNull()
+    last = F.get(parsed["elements"], F.lit(1))
+    return F.coalesce((F.size(parsed["elements"]) == 2) & (last["end_mark"] == 1), F.lit(False))
 
 
 def type_mismatch(parsed: Column) -> Column:
@@ -90,17 +113,9 @@ def type_mismatch(parsed: Column) -> Column:
 
     Spark keeps the other fields (partial results), so they stay usable.
     """
-    return parsed[CONVERSION_ERROR].isNotNull()
+    return parsed["conversion_error"].isNotNull()
 
 
-def object_fields(parsed: Column) -> Column:
-    """The parsed fields when the value was one JSON object, else null."""
-    return F.when(is_one_object(parsed), parsed["v"])
-
-
-def parse_object_fields(value: Column, fields: Sequence[str]) -> Column:
-    """Struct of the named top-level fields as text; null unless value is one JSON object.
-
-    Absent and JSON-null fields are null inside a non-null struct.
-    """
-    return object_fields(parse_object(value, text_fields_schema(fields)))
+def string_only(field: Column) -> Column:
+    """A field parsed with ``strings_in``: its text if it was a JSON string, else null."""
+    return F.when(field.startswith(_STRING_MARK), F.substring(field, len(_STRING_MARK) + 1, 2**31 - 1))

@@ -43,27 +43,22 @@ def _compact_utc(ts: Column) -> Column:
 
 
 def archive_file_name(destination: Column, window_start: Column, window_end: Column, shard: Column,
-                      shards: int = DEFAULT_SHARDS, tag: Column | None = None) -> Column:
-    """'<destination>/part-<start>-<end>[-<tag>]-<shard:05d>-of-<shards:05d>.jsonl'."""
+                      shards: int = DEFAULT_SHARDS) -> Column:
+    """'<destination>/part-<start>-<end>-<shard:05d>-of-<shards:05d>.jsonl'."""
     parts = [destination, F.lit("/part-"), _compact_utc(window_start), F.lit("-"), _compact_utc(window_end)]
-    if tag is not None:
-        parts += [F.lit("-"), tag]
-    parts += [F.lit("-"), F.lpad(shard.cast("string"), 5, "0"), F.lit(f"-of-{shards:05d}.jsonl")]
+    parts += [F.lit("-"), F.format_string("%05d", shard), F.lit(f"-of-{shards:05d}.jsonl")]
     return F.concat(*parts)
 
 
 def archive_manifest(placed: DataFrame) -> DataFrame:
     """Messages, bytes (UTF-8 length + newline) and files per (destination, window_start).
 
-    The file count is the number of distinct shards, gathered as a bit set so
-    the aggregate stays small and partial-aggregatable.
+    The file count is the number of distinct shards, of which a folder has few.
     """
     bytes_ = F.coalesce(F.octet_length(F.col("value")), F.lit(0)) + F.lit(1)
     return (placed.groupBy("destination", "window_start")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum(bytes_).cast("long").alias("bytes"),
-                 F.bit_or(F.pow(F.lit(2), F.col("shard")).cast("long")).alias("__shards"))
-            .select("destination", "window_start", "messages", "bytes",
-                    F.bit_count(F.col("__shards")).cast("int").alias("files")))
+                 F.size(F.collect_set("shard")).alias("files")))
 
 
 def late_arrivals(placed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from eventflow.functions.keys import (
     key_prefix,
     row_key_bytes,
 )
-from eventflow.functions.time import epoch_millis
+from eventflow.functions.time import epoch_millis, supported_micros
 from eventflow.schemas import KEYED_STORE_TABLE
 
 RAW_FAMILY = "raw"
@@ -99,6 +99,31 @@ def current_cells(log: DataFrame, order: Sequence[Column] | None = None, carry:
                     F.col("w.v").alias("version_ts"), *[F.col(f"w.c_{c}").alias(c) for c in carry]))
 
 
+def events_from_cells(log: DataFrame) -> DataFrame:
+    """One flat event per row key from the latest version of each of its event cells.
+
+    Every column follows its own cell, so a key that two buyers wrote gives one
+    row.  Absent cells give null; a time that is no decimal number, or outside
+    years 1 to 9999, gives null too.  ``written_ts`` is the newest version among
+    the event cells.
+    """
+    def latest(qualifier: str) -> Column:
+        cell = F.struct(F.col("version_ts").alias("version"), F.col("value").cast("string").alias("text"))
+        return F.max(F.when(F.col("qualifier") == F.lit(qualifier.encode()), cell)).alias(qualifier)
+
+    names = [qualifier for qualifier, _ in EVENT_CELLS]
+    rows = log.where(F.col("family") == RAW_FAMILY).groupBy("row_key").agg(*[latest(name) for name in names])
+    time = F.col("eventTimestamp.text")
+    micros = F.when(time.rlike(r"^-?[0-9]+\z"), time.try_cast("decimal(30,0)") * 1000)
+    return rows.select(
+        "row_key",
+        F.timestamp_micros(supported_micros(micros).cast("long")).alias("eventDateTime"),
+        F.col("userAccount.text").alias("userAccountId"),
+        *[F.col(f"{name}.text").alias(name) for name in ("itemId", "sku", "couponCode")],
+        F.greatest(*[F.col(f"{name}.version") for name in names]).alias("written_ts"),
+    )
+
+
 def key_collisions(keyed_events: DataFrame) -> DataFrame:
     """Keys written by two or more distinct events (a later write hides an earlier buyer).
 
@@ -115,10 +140,11 @@ def key_collisions(keyed_events: DataFrame) -> DataFrame:
 def cells_in_time_range(cells: DataFrame, lo_ms: int, hi_ms: int) -> DataFrame:
     """Cells whose row key starts with a decimal millisecond time m, lo <= m < hi.
 
-    Keys without ':' or with a non-numeric prefix never match.
+    Leading zeros and a minus sign are part of a number; keys without ':' or
+    with a non-numeric prefix never match.
     """
     prefix = key_prefix(F.col("row_key"))
-    m = F.when(prefix.rlike(r"^[0-9]{1,18}\z"), prefix.cast("long"))
+    m = F.when(prefix.rlike(r"^-?[0-9]+\z"), prefix.try_cast("decimal(38,0)"))
     exact = (m >= F.lit(lo_ms)) & (m < F.lit(hi_ms))
     lo_text, last_text = str(lo_ms), str(hi_ms - 1)
     if lo_ms > 0 and len(lo_text) == len(last_text):

@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.functions.json import is_one_object, parse_object, text_fields_schema, type_mismatch
+from eventflow.functions.json import (
+    is_one_object,
+    object_fields,
+    parse_object,
+    string_only,
+    text_fields_schema,
+    type_mismatch,
+)
 from eventflow.functions.keys import safe_folder_name
 from eventflow.functions.time import parsed_iso_micros, supported_micros
 
@@ -36,6 +43,9 @@ BAD_SETTINGS = "bad_settings"
 EVENT_COLUMNS = ["ts", "itemId", "sku", "userAccountId", "couponCode"]
 ITEM_SCHEMA = T.StructType([T.StructField("itemId", T.StringType()), T.StructField("sku", T.StringType())])
 
+# Leaves whose numbers keep their JSON text.
+TEXT_LEAVES = ["itemId", "sku", "userAccountId", "couponCode"]
+
 _PARSED = "__parsed"
 _DERIVED = {"ts", "itemId", "sku", "userAccountId", "couponCode", "error_code", "error_message", "companyId",
             "event_ts"}
@@ -53,13 +63,14 @@ def _purchase_schema(with_company: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def _parse_once(df: DataFrame, value: Column, schema: T.StructType) -> DataFrame:
+def _parse_once(df: DataFrame, value: Column, schema: T.StructType, numbers_in: Sequence[str] = (),
+                strings_in: Sequence[str] = ()) -> DataFrame:
     """Add the parse of ``value`` as one column, computed by a generator.
 
     A generator's output is opaque to Catalyst: a later filter on columns
     derived from the parse cannot be rewritten to parse again.
     """
-    return df.select("*", F.explode(F.array(parse_object(value, schema))).alias(_PARSED))
+    return df.select("*", F.explode(F.array(parse_object(value, schema, numbers_in, strings_in))).alias(_PARSED))
 
 
 def _with_generated(df: DataFrame, value: Column, name: str) -> DataFrame:
@@ -76,9 +87,10 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
     null) and ``event_ts`` (the payload time whenever the value is one object
     with a valid ``ts``, even if other fields are broken).
     """
-    staged = _parse_once(df, F.col(value_col), _purchase_schema(with_archive_fields))
+    staged = _parse_once(df, F.col(value_col), _purchase_schema(with_archive_fields), TEXT_LEAVES,
+                         ["companyId"] if with_archive_fields else [])
     parsed = F.col(_PARSED)
-    obj = parsed["v"]
+    obj = object_fields(parsed)
     # Stage 1: the payload time, also behind a generator so that filters on
     # derived columns never copy the datetime parse; then the per-field facts.
     timed = _with_generated(staged, F.when(is_one_object(parsed), parsed_iso_micros(obj["ts"])), "__ts_raw")
@@ -126,7 +138,7 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
         error_message.alias("error_message"),
     ]
     if with_archive_fields:
-        out += [F.when(F.col("__one_object"), safe_folder_name(obj["companyId"])).alias("companyId"),
+        out += [F.when(F.col("__one_object"), safe_folder_name(string_only(obj["companyId"]))).alias("companyId"),
                 F.timestamp_micros(ts_us).alias("event_ts")]
     keep = [c for c in df.columns if c not in _DERIVED]
     return coded.select(*keep, *out)
@@ -138,14 +150,15 @@ def extract_archive_fields(df: DataFrame, value_col: str = "value") -> DataFrame
     Only the two top-level fields are read; nothing else about the payload is
     checked, so a message with a broken user or item still yields both.
     """
-    staged = _parse_once(df, F.col(value_col), text_fields_schema(["companyId", "ts"]))
+    staged = _parse_once(df, F.col(value_col), text_fields_schema(["companyId", "ts"]), strings_in=["companyId"])
     parsed = F.col(_PARSED)
+    obj = object_fields(parsed)
     one_object = is_one_object(parsed)
-    timed = _with_generated(staged, F.when(one_object, parsed_iso_micros(parsed["v"]["ts"])), "__ts_raw")
+    timed = _with_generated(staged, F.when(one_object, parsed_iso_micros(obj["ts"])), "__ts_raw")
     keep = [c for c in df.columns if c not in {"companyId", "event_ts"}]
     return timed.select(
         *keep,
-        F.when(one_object, safe_folder_name(parsed["v"]["companyId"])).alias("companyId"),
+        F.when(one_object, safe_folder_name(string_only(obj["companyId"]))).alias("companyId"),
         F.timestamp_micros(supported_micros(F.col("__ts_raw"))).alias("event_ts"),
     )
 
@@ -178,9 +191,9 @@ def decode_settings(df: DataFrame, value_col: str = "value", fields: Sequence[st
     Adds ``error_code`` (malformed_json or missing_field) and one text column
     per field, null on error.
     """
-    staged = _parse_once(df, F.col(value_col), text_fields_schema(list(fields)))
+    staged = _parse_once(df, F.col(value_col), text_fields_schema(list(fields)), numbers_in=fields)
     parsed = F.col(_PARSED)
-    obj = parsed["v"]
+    obj = object_fields(parsed)
     missing = F.lit(False)
     for name in fields:
         missing = missing | obj[name].isNull()

@@ -5,75 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import MICROS_PER_DAY, millis_timestamp
 from eventflow.schemas import PURCHASED_ITEM_TABLE, USED_COUPON_TABLE
 
-# Campaign terms are a caller-supplied list.  Up to this many merged intervals
-# become one inline predicate; more are joined through UTC-day buckets.
-MAX_INLINE_INTERVALS = 256
-# Limited-item lists up to this many distinct ids are broadcast to the join.
-MAX_BROADCAST_IDS = 1_000_000
-
-
-def _merge_intervals(intervals: list[tuple[int, int | None]]) -> list[tuple[int, int | None]]:
-    """Union of half-open [start, end) intervals; end None means open-ended."""
-    merged: list[tuple[int, int | None]] = []
-    for start, end in sorted(intervals, key=lambda iv: iv[0]):
-        if merged:
-            last_start, last_end = merged[-1]
-            if last_end is None or start <= last_end:
-                new_end = None if (last_end is None or end is None) else max(last_end, end)
-                merged[-1] = (last_start, new_end)
-                continue
-        merged.append((start, end))
-    return merged
-
-
-def _term_micros(terms: DataFrame, start_col: str, end_col: str) -> DataFrame:
-    """Non-empty terms as (start_us, end_us); end_us null for open-ended terms."""
-    start = F.unix_micros(F.col(start_col))
-    end = F.unix_micros(F.col(end_col))
-    return (terms.filter(F.col(start_col).isNotNull() & (F.col(end_col).isNull() | (F.col(end_col) > F.col(start_col))))
-            .select(start.alias("start_us"), end.alias("end_us")).distinct())
-
 
 class CampaignRules:
-    """Campaign terms and limited items, prepared once and applied to many event frames.
+    """Campaign terms and limited items, applied to event frames in one lazy plan.
 
-    Streaming jobs build this once per query, so each micro-batch does not
-    re-read and re-check the (static) side inputs.
+    Both lists become join sides with at most one match for each event: the
+    terms as disjoint intervals within UTC days, the items as distinct ids.
+    Spark decides from their bytes whether to broadcast them.
     """
 
     def __init__(self, terms: DataFrame, limited: DataFrame, start_col: str = "start_ts", end_col: str = "end_ts",
                  id_col: str = "item_id"):
-        spans = _term_micros(terms, start_col, end_col)
-        head = spans.limit(4 * MAX_INLINE_INTERVALS + 1).collect()
-        self.intervals: list[tuple[int, int | None]] | None = None
-        self.spans: DataFrame | None = None
-        if len(head) <= 4 * MAX_INLINE_INTERVALS:
-            merged = _merge_intervals([(r.start_us, r.end_us) for r in head])
-            if len(merged) <= MAX_INLINE_INTERVALS:
-                self.intervals = merged
-        if self.intervals is None:
-            self.spans = spans
-        ids = limited.select(F.col(id_col).alias("__limited_id")).where(F.col("__limited_id").isNotNull()).distinct()
-        self.ids = F.broadcast(ids) if ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS else ids
+        spans = terms.select(F.unix_micros(F.col(start_col)).alias("start_us"), F.unix_micros(F.col(end_col)).alias("end_us"))
+        # Open-ended terms reduce to one bound: the earliest start among them.
+        self.open_start = spans.filter(F.col("end_us").isNull()).agg(F.min("start_us"))
+        self.day_terms = _terms_by_day(spans.filter(F.col("end_us") > F.col("start_us")))
+        self.ids = limited.select(F.col(id_col).alias("__limited_id")).where(F.col("__limited_id").isNotNull()).distinct()
 
     def in_campaign(self, events: DataFrame, ts_col: str = "ts", out_col: str = "in_campaign") -> DataFrame:
-        if self.intervals is None:
-            return _in_campaign_by_day_join(events, self.spans, ts_col, out_col)
         us = F.unix_micros(F.col(ts_col))
-        checks: list[Column] = []
-        for start, end in self.intervals:
-            check = us >= F.lit(start)
-            if end is not None:
-                check = check & (us < F.lit(end))
-            checks.append(check)
-        predicate = reduce(lambda a, b: a | b, checks, F.lit(False))
-        return events.withColumn(out_col, F.coalesce(predicate, F.lit(False)))
+        within = (F.floor(us / F.lit(MICROS_PER_DAY)) == F.col("__day")) & (us >= F.col("__start")) & (us < F.col("__end"))
+        joined = events.join(self.day_terms, within, "left")
+        flag = F.col("__day").isNotNull() | F.coalesce(us >= self.open_start.scalar(), F.lit(False))
+        return joined.select(*[events[c] for c in events.columns], flag.alias(out_col))
 
     def is_limited(self, events: DataFrame, item_col: str = "itemId", out_col: str = "is_limited") -> DataFrame:
         joined = events.join(self.ids, events[item_col] == self.ids["__limited_id"], "left")
@@ -85,61 +45,40 @@ class CampaignRules:
         return in_term.join(self.ids, in_term[item_col] == self.ids["__limited_id"], "left_anti")
 
 
+def _terms_by_day(spans: DataFrame) -> DataFrame:
+    """Finite terms cut at UTC midnights and merged within each day, so that an instant lies in at most one row."""
+    first = F.floor(F.col("start_us") / F.lit(MICROS_PER_DAY))
+    last = F.floor((F.col("end_us") - 1) / F.lit(MICROS_PER_DAY))
+    day_start = F.col("__day") * F.lit(MICROS_PER_DAY)
+    cut = spans.select(F.explode(F.sequence(first, last)).alias("__day"), "start_us", "end_us").select(
+        "__day",
+        F.greatest("start_us", day_start).alias("start"),
+        F.least("end_us", day_start + F.lit(MICROS_PER_DAY)).alias("end"),
+    ).distinct()
+    in_order = Window.partitionBy("__day").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = cut.withColumn("apart", F.when(F.col("start") <= reached, 0).otherwise(1))
+    return (apart.withColumn("island", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("__day", "island").agg(F.min("start").alias("__start"), F.max("end").alias("__end")).drop("island"))
+
+
 def in_campaign(events: DataFrame, terms: DataFrame, ts_col: str = "ts", out_col: str = "in_campaign",
                 start_col: str = "start_ts", end_col: str = "end_ts") -> DataFrame:
     """Add ``in_campaign``: true when some term has start <= ts < end (null end = open).
 
     Terms with end <= start match nothing; overlapping or repeated terms never
-    duplicate an event, and no terms makes every event false.  Small term
-    lists (the usual case) are merged on the driver into disjoint intervals and
-    compiled into one predicate, so the check stays inside whole-stage codegen;
-    large lists are joined through UTC-day buckets.
+    duplicate an event, and no terms makes every event false.
     """
     empty_items = terms.sparkSession.createDataFrame([], "item_id STRING")
     return CampaignRules(terms, empty_items, start_col, end_col).in_campaign(events, ts_col, out_col)
 
 
-def _in_campaign_by_day_join(events: DataFrame, spans: DataFrame, ts_col: str, out_col: str) -> DataFrame:
-    """Large term lists: open-ended terms reduce to one bound; finite terms are
-    merged per UTC day and equi-joined on the day, so each event meets at most
-    one disjoint interval and the join never duplicates rows."""
-    open_start = spans.filter(F.col("end_us").isNull()).agg(F.min("start_us")).collect()[0][0]
-    finite = spans.filter(F.col("end_us").isNotNull())
-    day = F.floor(F.col("start_us") / F.lit(MICROS_PER_DAY))
-    last_day = F.floor((F.col("end_us") - 1) / F.lit(MICROS_PER_DAY))
-    per_day = finite.select(F.explode(F.sequence(day, last_day)).alias("day"), "start_us", "end_us")
-    day_start = F.col("day") * F.lit(MICROS_PER_DAY)
-    clipped = per_day.select(
-        "day",
-        F.greatest(F.col("start_us"), day_start).alias("s"),
-        F.least(F.col("end_us"), day_start + F.lit(MICROS_PER_DAY)).alias("e"),
-    )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("day").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
-    islands = (clipped.withColumn("prev_end", F.max("e").over(w))
-               .withColumn("new_island", F.when(F.col("prev_end").isNull() | (F.col("s") > F.col("prev_end")), 1).otherwise(0))
-               .withColumn("island", F.sum("new_island").over(Window.partitionBy("day").orderBy("s", "e")))
-               .groupBy("day", "island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
-               .select(F.col("day").alias("__day"), F.col("s").alias("__s"), F.col("e").alias("__e")))
-    if islands.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
-        islands = F.broadcast(islands)
-    us = F.unix_micros(F.col(ts_col))
-    keyed = events.withColumn("__day", F.floor(us / F.lit(MICROS_PER_DAY))).withColumn("__us", us)
-    joined = keyed.join(islands, (keyed["__day"] == islands["__day"]) & (F.col("__us") >= F.col("__s"))
-                        & (F.col("__us") < F.col("__e")), "left")
-    # Open-ended terms reduce to one bound: the earliest start among them.
-    after_open = F.lit(False) if open_start is None else (F.col("__us") >= F.lit(open_start))
-    flag = F.col("__s").isNotNull() | after_open
-    return joined.select(*[keyed[c] for c in events.columns], flag.alias(out_col))
-
-
 def is_limited_time(events: DataFrame, limited: DataFrame, item_col: str = "itemId", out_col: str = "is_limited",
                     id_col: str = "item_id") -> DataFrame:
     """Add ``is_limited``: the item id equals a listed id exactly (bytes, case and spaces matter).
 
     The list is reduced to distinct ids first, so repeated entries never
-    duplicate an event.  A list of checked small size is broadcast.
+    duplicate an event.
     """
     no_terms = limited.sparkSession.createDataFrame([], "start_ts TIMESTAMP, end_ts TIMESTAMP")
     return CampaignRules(no_terms, limited, id_col=id_col).is_limited(events, item_col, out_col)
@@ -184,6 +123,11 @@ def route_event_rows(events: DataFrame, project: str | None = None, item_table:
     return events.select(F.inline(F.array(item_row, coupon_row)))
 
 
+def declared_routes(routed: DataFrame, declared: Sequence[str], destination_col: str = "destination") -> DataFrame:
+    """Routed rows of declared destinations; the others are dropped."""
+    return routed.filter(F.col(destination_col).isin(list(declared)))
+
+
 def split_by_table(routed: DataFrame, declared: Sequence[str], columns: dict[str, Sequence[str]] | None = None,
                    destination_col: str = "destination") -> dict[str, DataFrame]:
     """One frame per declared destination; rows for undeclared destinations are dropped.

@@ -12,12 +12,13 @@ from eventflow.operators.archive import (
     archive_manifest as manifest_of,
     hot_companies,
     late_arrivals as late_arrivals_of,
+    shard_of,
     utc_hour_fields,
+    with_daily_window,
 )
 from eventflow.operators.decode import decode_purchases, extract_archive_fields
 from eventflow.operators.purchases import purchased_items
-from eventflow.sinks.archive import read_archive, read_archive_lines, write_archive
-from eventflow.sinks.partitioned import write_partition_folders
+from eventflow.sinks.archive import read_archive, write_archive
 from eventflow.sources.feed import read_messages
 from eventflow.streaming.outputs import place_for_archive
 from eventflow.workspace import new_run_folder
@@ -41,7 +42,7 @@ def destinations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return placed_messages(spark, folder).select("seq", "window_start", "window_end")
+    return with_daily_window(read_messages(spark, folder)).select("seq", "window_start", "window_end")
 
 
 def archive_integrity(spark: SparkSession, folder: str, day: dt.date = DAILY_RUN_DAY) -> DataFrame:
@@ -81,16 +82,15 @@ def file_names(spark: SparkSession, folder: str) -> DataFrame:
     return placed_messages(spark, folder).select("seq", "destination", "window_start", "shard", "file_name")
 
 
-def _write_and_read(spark: SparkSession, placed: DataFrame, label: str) -> tuple[str, DataFrame]:
-    root = new_run_folder(spark, label)
-    write_archive(placed, root)
-    return root, read_archive(spark, root)
+def _write_and_read(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_run_folder(spark, "archive")
+    write_archive(placed_messages(spark, folder), root, "whole feed")
+    return read_archive(spark, root)
 
 
 def archive_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Write the whole feed as named JSONL files and read the files back per message."""
-    _, back = _write_and_read(spark, placed_messages(spark, folder), "archive")
-    return back.select("destination", "window_start", "text")
+    return _write_and_read(spark, folder).select("destination", "window_start", "text")
 
 
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,23 +106,25 @@ def hot_companies_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_daily_batch(spark: SparkSession, folder: str, day: dt.date = DAILY_RUN_DAY) -> DataFrame:
-    """Archive one arrival day as a bounded run, twice; the rerun rewrites the same files."""
+    """Archive one arrival day as a bounded run, twice; the rerun replaces the first."""
     from eventflow.plans.jobs import arrival_on
 
     day_rows = read_messages(spark, folder).filter(arrival_on(day))
     root = new_run_folder(spark, "archive-day")
     placed = place_for_archive(extract_archive_fields(day_rows))
     for _ in range(2):
-        write_archive(placed, root)
+        write_archive(placed, root, day.isoformat())
     return read_archive(spark, root).select("destination", "window_start", "text")
 
 
-def archive_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+def archive_partitioned(spark: SparkSession, folder: str, tasks: int = 200, files_per_folder: int = 4) -> DataFrame:
     """Archive raw text in a prunable Hive-style layout and read it back.
 
     Partition values are company, year, month, day, hour (UTC payload hour)
     and window_day; unidentified messages go under company 'notIdentified'
     with empty time fields.  Readers filtering on these columns skip folders.
+    The rows of a folder are spread over ``files_per_folder`` of the writing
+    ``tasks``, so that a hot company is not written by one of them alone.
     """
     placed = placed_messages(spark, folder)
     identified = F.col("destination") != F.lit("notIdentified")
@@ -132,10 +134,11 @@ def archive_partitioned(spark: SparkSession, folder: str) -> DataFrame:
         year.alias("year"), month.alias("month"), day.alias("day"), hour.alias("hour"),
         F.to_date(utc_ntz(F.col("window_start"))).alias("window_day"),
         F.coalesce(F.col("value"), F.lit("")).alias("text"),
+        shard_of(F.col("seq"), files_per_folder).alias("part"),
     )
     root = new_run_folder(spark, "archive-partitioned")
     keys = ["company", "year", "month", "day", "hour", "window_day"]
-    write_partition_folders(rows, root, keys)
+    rows.repartition(tasks, *keys, "part").drop("part").write.partitionBy(*keys).parquet(root)
     schema = "text STRING, company STRING, year STRING, month STRING, day STRING, hour STRING, window_day DATE"
     back = spark.read.schema(schema).option("basePath", root).parquet(root)
     # Spark stores an empty partition value as its default (null) partition.
@@ -144,7 +147,6 @@ def archive_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Purchased-item rows rebuilt from the archive's lines, each line decoded as a message."""
-    root, _ = _write_and_read(spark, placed_messages(spark, folder), "archive-replay")
-    lines = read_archive_lines(spark, root)
+    lines = _write_and_read(spark, folder).select(F.explode(F.split("text", "\n", -1)).alias("line"))
     events = decode_purchases(lines, value_col="line").filter(F.col("error_code").isNull())
     return purchased_items(events)

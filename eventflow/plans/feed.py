@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.keys import KEY_TOO_LARGE, MAX_ROW_KEY_BYTES
 from eventflow.operators.cells import with_event_key
 from eventflow.operators.decode import (
+    BAD_TIMESTAMP,
     EVENT_COLUMNS,
+    MALFORMED_JSON,
+    MISSING_FIELD,
     decode_purchases,
     extract_archive_fields,
     keep_defined,
     split_errors,
 )
-from eventflow.operators.feed import dedupe_redelivered, error_counts, error_counts_by_hour, redelivery_by_day
+from eventflow.operators.feed import dedupe_redelivered, error_counts_by_hour, redelivery_by_day
 from eventflow.operators.purchases import (
     coupon_usage_by_day,
+    declared_routes,
     purchased_items,
     route_event_rows,
     split_by_table,
@@ -62,12 +67,18 @@ def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the decode errors to a dead-letter table; return errors per code seen by the run."""
-    warehouse = new_run_folder(spark, "record-errors")
-    dead_letters = PathTable(spark, warehouse, "dead_letters", DEAD_LETTER_SCHEMA)
+    """Append the decode errors to a dead-letter table; return the errors per code that this run saw."""
+    dead_letters = PathTable(spark, new_run_folder(spark, "record-errors"), "dead_letters", DEAD_LETTER_SCHEMA)
     errors, _ = split_errors(decoded_messages(spark, folder))
-    dead_letters.append(errors.select("seq", "arrival_ts", "code", "message", "raw"))
-    return error_counts(dead_letters.read())
+    return spark.createDataFrame(append_counted(dead_letters, errors), "code STRING, errors BIGINT")
+
+
+def append_counted(dead_letters: PathTable, errors: DataFrame) -> list[tuple[str, int]]:
+    """Append errors and count them by code in the same pass; codes that don't occur are left out."""
+    seen = Observation()
+    codes = [MALFORMED_JSON, MISSING_FIELD, BAD_TIMESTAMP]
+    dead_letters.append(errors.observe(seen, *[F.count_if(F.col("code") == code).alias(code) for code in codes]))
+    return [(code, count) for code, count in seen.get.items() if count]
 
 
 def extract_company_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,14 +148,9 @@ def routed_event_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_routed_by_table(spark: SparkSession, folder: str, declared=(PURCHASED_ITEM_TABLE, "refunds.stream")) -> DataFrame:
-    """Routed rows split over the declared tables, returned as one union."""
-    columns = {name: ["eventDateTime", "userAccountId", "itemId", "sku"] for name in declared}
-    parts = split_by_table(routed_event_rows(spark, folder), declared, columns)
-    frames = list(parts.values())
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Routed rows of the declared tables, each with its destination."""
+    return declared_routes(routed_event_rows(spark, folder), declared).select(
+        "destination", "eventDateTime", "userAccountId", "itemId", "sku")
 
 
 def append_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,12 +164,13 @@ def append_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the routed rows to both declared tables, each with its own schema, in one run."""
     warehouse = new_run_folder(spark, "append-tables")
     specs = {PURCHASED_ITEM_TABLE: PURCHASED_ITEM_SCHEMA, USED_COUPON_TABLE: USED_COUPON_SCHEMA}
-    routed = routed_event_rows(spark, folder)
+    routed = routed_event_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)  # decoded once for all tables
     columns = {name: [f.name for f in schema.fields] for name, schema in specs.items()}
     parts = split_by_table(routed, list(specs), columns)
     tables = {name: PathTable(spark, warehouse, name, schema) for name, schema in specs.items()}
     for name, table in tables.items():
         table.append(parts[name])
+    routed.unpersist()
     out = None
     for name, table in tables.items():
         frame = table.read()

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventflow.operators.decode import decode_purchases, split_errors
 from eventflow.operators.purchases import purchased_items, used_coupons
-from eventflow.plans.store import campaign_terms, limited_items, stored_cells
+from eventflow.plans.store import campaign_rules, stored_cells
 from eventflow.schemas import (
     PURCHASED_ITEM_SCHEMA,
     PURCHASED_ITEM_TABLE,
     USED_COUPON_SCHEMA,
     USED_COUPON_TABLE,
 )
-from eventflow.sinks.archive import read_archive
-from eventflow.sinks.tables import PathTable
+from eventflow.sinks.archive import archive_index, read_archive
+from eventflow.sinks.versions import SlicedTable
 from eventflow.sources.feed import read_messages, table_as_stream
 from eventflow.streaming.jobs import (
     archive_handler,
@@ -48,8 +50,13 @@ def fan_out_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return tables.analytics_union()
 
 
-def store_current_cells(tables: IngestTables) -> DataFrame:
-    return tables.current_store()
+def fan_out_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """The fan-out job with a place for errors: every message ends in both tables or as one dead letter."""
+    run = new_run_folder(spark, "fan-out-errors")
+    tables = IngestTables(spark, f"{run}/warehouse")
+    checkpoint = f"{run}/checkpoint"
+    _run_twice(spark, folder, lambda: fan_out_handler(tables, checkpoint, keep_errors=True), checkpoint)
+    return tables.dead_letters.read().select("seq", "arrival_ts", "code", "raw")
 
 
 def keyed_store_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +64,33 @@ def keyed_store_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = IngestTables(spark, f"{run}/warehouse")
     tables.load_store(stored_cells(spark, folder))
     checkpoint = f"{run}/checkpoint"
-    terms, limited = campaign_terms(spark, folder), limited_items(spark, folder)
-    _run_twice(spark, folder, lambda: keyed_store_handler(tables, terms, limited, checkpoint), checkpoint)
-    return store_current_cells(tables)
+    _run_twice(spark, folder, lambda: keyed_store_handler(tables, lambda: campaign_rules(spark, folder), checkpoint), checkpoint)
+    return tables.current_store()
+
+
+def keyed_store_fail_on_oversize(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed-store job with the fail-fast key policy: an oversized key stops it.
+
+    The failing batch writes no cells.  Returns one row: the outcome
+    ('completed' or 'stopped'), the reason, and the cells the job has written.
+    Any other failure is raised.
+    """
+    run = new_run_folder(spark, "fail-on-oversize")
+    tables = IngestTables(spark, f"{run}/warehouse")
+    tables.load_store(stored_cells(spark, folder))
+    checkpoint = f"{run}/checkpoint"
+    handler = keyed_store_handler(tables, lambda: campaign_rules(spark, folder), checkpoint, fail_on_oversize=True)
+    outcome, reason = "completed", None
+    try:
+        run_until_caught_up(table_as_stream(spark, folder), handler, checkpoint)
+    except StreamingQueryException as failure:
+        found = re.search(r"row key larger than \d+ bytes", str(failure))
+        if found is None:
+            raise
+        outcome, reason = "stopped", found.group()
+    written = tables.cells.read().where("seq is not null")
+    return written.agg(F.lit(outcome).alias("outcome"), F.lit(reason).cast("string").alias("reason"),
+                       F.count(F.lit(1)).alias("cells_written"))
 
 
 def compacted_store_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +100,7 @@ def compacted_store_cells(spark: SparkSession, folder: str) -> DataFrame:
     tables = IngestTables(spark, f"{run}/warehouse")
     tables.load_store(stored_cells(spark, folder))
     checkpoint = f"{run}/checkpoint"
-    terms, limited = campaign_terms(spark, folder), limited_items(spark, folder)
-    _run_twice(spark, folder, lambda: keyed_store_handler(tables, terms, limited, checkpoint), checkpoint)
+    _run_twice(spark, folder, lambda: keyed_store_handler(tables, lambda: campaign_rules(spark, folder), checkpoint), checkpoint)
     tables.compact_store("00000001")
     return tables.current_store()
 
@@ -93,15 +123,14 @@ def combined_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = IngestTables(spark, f"{run}/warehouse")
     tables.load_store(stored_cells(spark, folder))
     checkpoint = f"{run}/checkpoint"
-    terms, limited = campaign_terms(spark, folder), limited_items(spark, folder)
-    _run_twice(spark, folder, lambda: combined_handler(tables, terms, limited, checkpoint), checkpoint)
+    _run_twice(spark, folder, lambda: combined_handler(tables, lambda: campaign_rules(spark, folder), checkpoint), checkpoint)
     counts = [
         (PURCHASED_ITEM_TABLE, tables.purchased.read()),
         (USED_COUPON_TABLE, tables.coupons.read()),
         ("dead_letters", tables.dead_letters.read()),
         ("cells", tables.cells.read().filter(F.col("seq").isNotNull())),
         ("quarantine", tables.quarantine.read()),
-        ("archive_lines", read_archive(spark, tables.archive_root)),
+        ("archive_lines", archive_index(spark, tables.archive_root)),
     ]
     frames = [df.select(F.lit(name).alias("output")).groupBy("output").count() for name, df in counts]
     out = frames[0]
@@ -118,24 +147,25 @@ def arrival_on(day: dt.date):
     return (F.col("arrival_ts") >= F.lit(start)) & (F.col("arrival_ts") < F.lit(start + dt.timedelta(days=1)))
 
 
+def backfill_day(tables: dict[str, SlicedTable], messages: DataFrame, day: dt.date) -> None:
+    """Recompute one arrival day of both analytics tables; the day's earlier rows go, also if no new ones come."""
+    _, events = split_errors(decode_purchases(messages.filter(arrival_on(day))))
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables[PURCHASED_ITEM_TABLE].replace(day.isoformat(), purchased_items(events))
+        tables[USED_COUPON_TABLE].replace(day.isoformat(), used_coupons(events))
+    finally:
+        events.unpersist()
+
+
 def fan_out_backfill_day(spark: SparkSession, folder: str, day: dt.date = BACKFILL_DAY) -> DataFrame:
     """Recompute one arrival day of both analytics tables, twice; each run replaces the day."""
     warehouse = new_run_folder(spark, "backfill")
-    by_date = [("arrival_date", T.DateType())]
-    items = PathTable(spark, warehouse, PURCHASED_ITEM_TABLE, PURCHASED_ITEM_SCHEMA, by_date)
-    coupons = PathTable(spark, warehouse, USED_COUPON_TABLE, USED_COUPON_SCHEMA, by_date)
-    day_rows = read_messages(spark, folder).filter(arrival_on(day))
-    _, events = split_errors(decode_purchases(day_rows))
-    date = F.lit(day).cast("date")
+    schemas = {PURCHASED_ITEM_TABLE: PURCHASED_ITEM_SCHEMA, USED_COUPON_TABLE: USED_COUPON_SCHEMA}
+    tables = {name: SlicedTable(spark, warehouse, name, schema) for name, schema in schemas.items()}
     for _ in range(2):
-        items.replace_partitions(purchased_items(events).withColumn("arrival_date", date))
-        coupons.replace_partitions(used_coupons(events).withColumn("arrival_date", date))
-    day_filter = F.col("arrival_date") == date
-    a = items.read().filter(day_filter).select("arrival_date", F.lit(PURCHASED_ITEM_TABLE).alias("table"),
-                                               "eventDateTime", "userAccountId", "itemId", "sku",
-                                               F.lit(None).cast("string").alias("couponCode"))
-    b = coupons.read().filter(day_filter).select("arrival_date", F.lit(USED_COUPON_TABLE).alias("table"),
-                                                 "eventDateTime", "userAccountId",
-                                                 F.lit(None).cast("string").alias("itemId"),
-                                                 F.lit(None).cast("string").alias("sku"), "couponCode")
-    return a.unionByName(b)
+        backfill_day(tables, read_messages(spark, folder), day)
+    frames = [table.read().where(F.col("slice") == day.isoformat()).withColumn("table", F.lit(name))
+              for name, table in tables.items()]
+    return frames[0].unionByName(frames[1], allowMissingColumns=True).select(
+        F.to_date("slice").alias("arrival_date"), "table", "eventDateTime", "userAccountId", "itemId", "sku", "couponCode")

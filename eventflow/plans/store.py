@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.cells import (
     cells_in_time_range,
     current_cells,
+    events_from_cells,
     key_collisions,
     make_cells,
     quarantine_rows,
@@ -16,9 +17,9 @@ from eventflow.operators.cells import (
     wide_rows,
     with_event_key,
 )
-from eventflow.operators.purchases import eligible_events, in_campaign, is_limited_time
+from eventflow.operators.purchases import CampaignRules, eligible_events, in_campaign, is_limited_time
 from eventflow.plans.feed import valid_events
-from eventflow.schemas import CELL_SCHEMA, QUARANTINE_SCHEMA
+from eventflow.schemas import QUARANTINE_SCHEMA
 from eventflow.sinks.tables import PathTable
 from eventflow.sources.feed import read_table
 from eventflow.streaming.outputs import IngestTables, write_keyed
@@ -41,6 +42,10 @@ def stored_cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_cells")
 
 
+def campaign_rules(spark: SparkSession, folder: str) -> CampaignRules:
+    return CampaignRules(campaign_terms(spark, folder), limited_items(spark, folder))
+
+
 def events_in_campaign(spark: SparkSession, folder: str) -> DataFrame:
     flagged = in_campaign(valid_events(spark, folder), campaign_terms(spark, folder))
     return flagged.select("seq", "ts", "in_campaign")
@@ -94,14 +99,13 @@ def eligible_with_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Append the eligible events' cells to a cell log (replayed twice) and read the log."""
-    from eventflow.operators.purchases import CampaignRules
     from eventflow.plans.feed import decoded_messages
 
     tables = IngestTables(spark, new_run_folder(spark, "cell-log"))
     decoded = decoded_messages(spark, folder)
     events = decoded.filter(F.col("error_code").isNull()).select(
         "seq", "arrival_ts", "value", "ts", "itemId", "sku", "userAccountId", "couponCode")
-    rules = CampaignRules(campaign_terms(spark, folder), limited_items(spark, folder))
+    rules = campaign_rules(spark, folder)
     for _ in range(2):  # the same batch delivered twice adds nothing
         write_keyed(tables, events, rules, "batch-load", 0)
     return tables.cells.read().select("row_key", "family", "qualifier", "value", "version_ts", "seq")
@@ -125,26 +129,6 @@ def scan_cells_key_range(spark: SparkSession, folder: str, lo_ms: int = SCAN_LO_
         "version_ts")
 
 
-def keyed_store_fail_on_oversize(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed-store write with the fail-fast key policy.
-
-    An oversized key raises inside the write job, which aborts before its
-    files are committed, so nothing is written.  Returns one row: the outcome
-    ('completed' or 'stopped'), the reason, and the cells the log holds.
-    """
-    warehouse = new_run_folder(spark, "fail-on-oversize")
-    log = PathTable(spark, warehouse, "purchaseEvent", CELL_SCHEMA)
-    log.create_if_absent()
-    keyed = eligible_keyed(spark, folder)
-    cells = wide_rows(keyed, keep=("arrival_ts",), fail_on_oversize=True).select(
-        "row_key", "family", "qualifier", "value", F.col("arrival_ts").alias("version_ts"))
-    outcome, reason = "completed", None
-    try:
-        log.append(cells)
-    except Exception as exc:  # the job's failure is the reported outcome
-        outcome = "stopped"
-        text = str(exc)
-        start = text.find("row key larger than")
-        reason = text[start:start + 200].splitlines()[0] if start >= 0 else type(exc).__name__
-    written = log.read().count()
-    return spark.createDataFrame([(outcome, reason, written)], "outcome STRING, reason STRING, cells_written BIGINT")
+def store_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases read back from the store's cells, one flat row per row key."""
+    return events_from_cells(stored_cells(spark, folder))

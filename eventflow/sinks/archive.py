@@ -1,21 +1,21 @@
 """Named JSONL archive files written by Spark executors.
 
 Spark's file writers name their own part files, while the archive layout
-needs '<folder>/part-<window>-...-<shard>-of-<n>.jsonl'.  This module is a
-Python data source whose writer runs inside every write task:
+needs '<folder>/part-<window>-<version>-<shard>-of-<n>.jsonl'.  This module is
+a Python data source whose writer runs inside every write task:
 
 * the caller repartitions rows by ``file_name`` and sorts them, so each file
   is produced by exactly one task, in order;
 * a task streams each file's lines (value + '\\n', untouched) into a hidden
   temporary file beside it and renames it into place when the file is
   complete, so readers never see a partial file;
-* under '<root>/_index/' each task writes one small Parquet index of every
-  message's character offset and length in its files, because payloads may
-  contain newlines and the lines alone cannot tell messages apart.
+* under '<root>/_index/version=<version>/' each task writes the byte offset and
+  length of every message in its files, because payloads may contain newlines
+  and the lines alone cannot tell messages apart.
 
-File names are deterministic, so re-running a batch or a day rewrites the same
-files instead of adding copies.  Files go through ``pyarrow.fs``, which reaches
-local, HDFS and S3 storage alike.
+Every run writes one slice of the archive, such as a day or a stream's batch,
+under a new version that is committed last (:mod:`eventflow.sinks.versions`).
+Files go through ``pyarrow.fs``, which reaches local, HDFS and S3 storage alike.
 """
 
 from __future__ import annotations
@@ -23,30 +23,23 @@ from __future__ import annotations
 import posixpath
 import uuid
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from eventflow import storage
+from eventflow.sinks.versions import SliceCommits, new_version
+
 FORMAT_NAME = "eventflow_jsonl_archive"
 INDEX_SCHEMA = ("file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, "
-                "char_offset BIGINT, char_length BIGINT, file_chars BIGINT")
+                "byte_offset BIGINT, byte_length BIGINT, version STRING")
 INDEX_DIR = "_index"
-# A write task flushes its index rows as a Parquet part after this many, at a file boundary.
+COMMITS = "_commits"
+# A write task flushes its index rows as a Parquet part after this many.
 INDEX_PART_ROWS = 1_000_000
-
-
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-
-    parsed = urlparse(root)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else root
-    if parsed.scheme == "s3a":
-        root = "s3" + root[3:]
-    fs, path = pafs.FileSystem.from_uri(root)
-    return fs, path
+# Bytes of messages that a reading task holds at once, unless one message is longer.
+READ_BYTES = 32 << 20
 
 
 @dataclass
@@ -56,112 +49,83 @@ class ArchiveCommit(WriterCommitMessage):
 
 
 class ArchiveWriter(DataSourceArrowWriter):
-    def __init__(self, root: str):
+    def __init__(self, root: str, version: str):
         self.root = root
+        self.version = version
 
     def write(self, iterator):
-        import hashlib
-
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
+        from pyspark import TaskContext
 
-        fs, base = _filesystem(self.root)
+        fs, base = storage.filesystem(self.root)
+        index_dir = posixpath.join(base, INDEX_DIR, f"version={self.version}")
+        task = TaskContext.get().partitionId() if TaskContext.get() else 0
         made_dirs: set[str] = set()
-        current = {"name": None, "stream": None, "tmp": None, "chars": 0}
-        file_chars: dict[str, int] = {}
-        index_parts = []
-        pending = 0
-        files = messages = 0
-
-        def write_index():
-            """Write the index rows of the finished files as one Parquet part.
-
-            The part is named by the files it describes, so a rerun that writes
-            the same files writes the same index part.
-            """
-            nonlocal index_parts, pending
-            if not index_parts:
-                return
-            tables = []
-            digest = hashlib.sha1()
-            done = set()
-            for table, run_names, counts in index_parts:
-                totals = np.repeat(np.array([file_chars[name] for name in run_names], dtype=np.int64), counts)
-                tables.append(table.append_column("file_chars", pa.array(totals, pa.int64())))
-                done.update(run_names)
-            for name in sorted(done):
-                digest.update(name.encode("utf-8") + b"\0")
-            index_dir = posixpath.join(base, INDEX_DIR)
-            fs.create_dir(index_dir, recursive=True)
-            tmp = posixpath.join(index_dir, f".{uuid.uuid4().hex}.tmp")
-            with fs.open_output_stream(tmp) as out:
-                pq.write_table(pa.concat_tables(tables), out)
-            fs.move(tmp, posixpath.join(index_dir, digest.hexdigest() + ".parquet"))
-            index_parts, pending = [], 0
-
-        def finish():
-            nonlocal files
-            if current["name"] is None:
-                return
-            current["stream"].close()
-            fs.move(current["tmp"], posixpath.join(base, current["name"]))
-            file_chars[current["name"]] = current["chars"]
-            current.update(name=None, stream=None, tmp=None, chars=0)
-            files += 1
-            if pending >= INDEX_PART_ROWS:
-                write_index()
+        name = stream = tmp = None
+        written = files = messages = parts = 0
+        index: list = []
 
-        def start(name: str):
-            folder, leaf = posixpath.split(posixpath.join(base, name))
+        def make_dir(folder: str) -> None:
             if folder not in made_dirs:
                 fs.create_dir(folder, recursive=True)
                 made_dirs.add(folder)
-            # hidden until complete: readers skip names starting with '.'
-            current.update(name=name, tmp=posixpath.join(folder, f".{leaf}.{uuid.uuid4().hex}.tmp"))
-            current["stream"] = fs.open_output_stream(current["tmp"])
+
+        def write_index() -> None:
+            """Write the gathered index rows; a task that runs again gives its parts the same names."""
+            nonlocal index, parts
+            if index:
+                make_dir(index_dir)
+                hidden = posixpath.join(index_dir, f".{uuid.uuid4().hex}.tmp")
+                with fs.open_output_stream(hidden) as out:
+                    pq.write_table(pa.concat_tables(index), out)
+                fs.move(hidden, posixpath.join(index_dir, f"{task:06d}-{parts:06d}.parquet"))
+                index, parts = [], parts + 1
+
+        def finish() -> None:
+            nonlocal files
+            if stream is not None:
+                stream.close()
+                fs.move(tmp, posixpath.join(base, name))
+                files += 1
 
         for batch in iterator:
             n = batch.num_rows
             if n == 0:
                 continue
             names = batch.column("file_name")
-            texts = pc.fill_null(batch.column("text"), "")
+            texts = batch.column("text")
             # One encode per batch; each file gets a byte slice of it.
             payload = memoryview(("\n".join(texts.to_pylist()) + "\n").encode("utf-8"))
-            byte_end = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False) + 1)
-            chars = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-            char_end = np.cumsum(chars)
+            lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+            ends = np.cumsum(lengths + 1)
             # Runs of equal file names: rows arrive sorted by file name.
             change = pc.not_equal(names.slice(1), names.slice(0, n - 1)).to_numpy(zero_copy_only=False)
             bounds = np.concatenate(([0], np.flatnonzero(change) + 1, [n]))
-            run_base = np.empty(len(bounds) - 1, dtype=np.int64)
-            run_names = []
-            for r in range(len(bounds) - 1):
-                lo, hi = int(bounds[r]), int(bounds[r + 1])
-                name = names[lo].as_py()
-                if name != current["name"]:
+            offsets = ends - lengths - 1
+            for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                if names[lo].as_py() != name:
                     finish()
-                    start(name)
-                b0 = int(byte_end[lo - 1]) if lo else 0
-                current["stream"].write(payload[b0:int(byte_end[hi - 1])])
-                c0 = int(char_end[lo - 1]) if lo else 0
-                run_base[r] = current["chars"] - c0
-                current["chars"] += int(char_end[hi - 1]) - c0
-                run_names.append(name)
-            counts = np.diff(bounds)
-            offsets = char_end - chars + np.repeat(run_base, counts)
-            pending += n
-            index_parts.append((pa.table({
-                "file_name": names,
-                "destination": batch.column("destination"),
-                "window_start": batch.column("window_start"),
-                "seq": batch.column("seq"),
-                "char_offset": pa.array(offsets, pa.int64()),
-                "char_length": pa.array(chars - 1, pa.int64()),
-            }), run_names, counts))
+                    name, written = names[lo].as_py(), 0
+                    folder, leaf = posixpath.split(posixpath.join(base, name))
+                    make_dir(folder)
+                    # hidden until complete: readers skip names starting with '.'
+                    tmp = posixpath.join(folder, f".{leaf}.{uuid.uuid4().hex}.tmp")
+                    stream = fs.open_output_stream(tmp)
+                first, last = int(offsets[lo]), int(ends[hi - 1])
+                stream.write(payload[first:last])
+                offsets[lo:hi] += written - first
+                written += last - first
+            index.append(pa.table({
+                "file_name": names, "destination": batch.column("destination"),
+                "window_start": batch.column("window_start"), "seq": batch.column("seq"),
+                "byte_offset": pa.array(offsets), "byte_length": pa.array(lengths),
+            }))
             messages += n
+            if sum(table.num_rows for table in index) >= INDEX_PART_ROWS:
+                write_index()
         finish()
         write_index()
         return ArchiveCommit(files=files, messages=messages)
@@ -173,7 +137,7 @@ class ArchiveDataSource(DataSource):
         return FORMAT_NAME
 
     def writer(self, schema, overwrite):
-        return ArchiveWriter(self.options["path"])
+        return ArchiveWriter(self.options["path"], self.options["version"])
 
 
 def register_archive_format(spark: SparkSession) -> None:
@@ -186,28 +150,45 @@ def register_archive_format(spark: SparkSession) -> None:
 
     from pyspark import cloudpickle
 
-    # Ship this module by value so executors need not have the package installed.
+    # Ship the modules by value so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(storage)
     spark.dataSource.register(ArchiveDataSource)
 
 
-def write_archive(placed: DataFrame, root: str, partitions: int | None = None) -> None:
-    """Write rows with ``file_name``, ``destination``, ``window_start``, ``seq`` and ``value``.
+def _partitions(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def write_archive(placed: DataFrame, root: str, slice_id: str, partitions: int | None = None) -> None:
+    """Write rows with ``file_name``, ``destination``, ``window_start``, ``seq`` and ``value`` as one slice.
 
-    Rows are hash-partitioned by file name (one task per file, many files per
-    task) and sorted by file name and sequence, so each file holds its
-    messages in feed order.  The partition count is explicit because the cost
-    of this write grows with the number of files, not bytes: adaptive
-    coalescing would otherwise fold many small files into one task.
+    Writing a slice again replaces it; other slices stay, also those with
+    messages of the same window.  Rows are hash-partitioned by file name (one
+    task per file, many files per task) and sorted by file name and sequence,
+    so each file holds its messages in feed order.  ``partitions`` is explicit
+    because the cost grows with the number of files, not bytes: adaptive
+    coalescing would otherwise fold many small files into one task.  Give more
+    for a large slice than the session's shuffle partitions.
     """
     spark = placed.sparkSession
     register_archive_format(spark)
-    if partitions is None:
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    rows = placed.select("file_name", "destination", "window_start", "seq",
+    version = new_version()
+    name = F.regexp_replace("file_name", r"-([0-9]+-of-[0-9]+\.jsonl)$", f"-{version}-$1")
+    rows = placed.select(name.alias("file_name"), "destination", "window_start", "seq",
                          F.coalesce(F.col("value"), F.lit("")).alias("text"))
-    (rows.repartition(partitions, F.col("file_name")).sortWithinPartitions("file_name", "seq")
-     .write.format(FORMAT_NAME).mode("append").option("path", root).save())
+    (rows.repartition(partitions or _partitions(spark), F.col("file_name")).sortWithinPartitions("file_name", "seq")
+     .write.format(FORMAT_NAME).mode("append").option("path", root).option("version", version).save())
+    SliceCommits(spark, root, COMMITS).commit(slice_id, version)
+
+
+def archive_index(spark: SparkSession, root: str) -> DataFrame:
+    """Where every message of the archive lies: one row per message of the latest version of each slice."""
+    folder = f"{root.rstrip('/')}/{INDEX_DIR}"
+    if not storage.exists(folder):  # nothing but empty slices so far
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    latest = SliceCommits(spark, root, COMMITS).latest()
+    return spark.read.schema(INDEX_SCHEMA).parquet(folder).join(latest, "version", "left_semi")
 
 
 def _cut_messages(root: str):
@@ -216,31 +197,31 @@ def _cut_messages(root: str):
     def cut(batches):
         import pyarrow as pa
 
-        fs, base = _filesystem(root)
-        name, content = None, None
+        fs, base = storage.filesystem(root)
+        name = file = None
         for batch in batches:
-            texts = []
-            keep = []
-            for i, (file_name, offset, length, total) in enumerate(zip(
-                    batch.column("file_name").to_pylist(), batch.column("char_offset").to_pylist(),
-                    batch.column("char_length").to_pylist(), batch.column("file_chars").to_pylist())):
+            places = list(zip(batch.column("file_name").to_pylist(), batch.column("byte_offset").to_pylist(),
+                              batch.column("byte_length").to_pylist()))
+            start, held, texts = 0, 0, []
+            for i, (file_name, offset, length) in enumerate(places):
                 if file_name != name:
-                    name = file_name
-                    try:
-                        with fs.open_input_stream(posixpath.join(base, file_name)) as f:
-                            content = f.read().decode("utf-8")
-                    except FileNotFoundError:
-                        content = None
-                if content is None or len(content) != total:
-                    continue  # the index row describes another version of the file
-                texts.append(content[offset:offset + length])
-                keep.append(i)
-            picked = batch.take(pa.array(keep, pa.int64()))
-            yield pa.record_batch({
-                "file_name": picked.column("file_name"), "destination": picked.column("destination"),
-                "window_start": picked.column("window_start"), "seq": picked.column("seq"),
-                "text": pa.array(texts, pa.string()),
-            })
+                    if file is not None:
+                        file.close()
+                    name, file = file_name, fs.open_input_stream(posixpath.join(base, file_name), buffer_size=1 << 16)
+                    at = 0
+                if offset > at:
+                    file.read(offset - at)  # the newline between two messages
+                texts.append(file.read(length).decode("utf-8"))
+                at = offset + length
+                held += length
+                if held >= READ_BYTES or i + 1 == len(places):
+                    rows = batch.slice(start, len(texts))
+                    yield pa.record_batch({
+                        "file_name": rows.column("file_name"), "destination": rows.column("destination"),
+                        "window_start": rows.column("window_start"), "seq": rows.column("seq"),
+                        "text": pa.array(texts, pa.string()),
+                    })
+                    start, held, texts = i + 1, 0, []
 
     return cut
 
@@ -248,29 +229,11 @@ def _cut_messages(root: str):
 def read_archive(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Read an archive back: one row per archived message.
 
-    The index is split by file name over the tasks; each task opens each of
-    its files once and cuts it into messages at the indexed offsets, so a
-    payload spanning several lines comes back as one row.  Index rows whose
-    file length no longer matches (a file rewritten with other content) are
-    ignored.
+    The index is split by file name over the tasks; each task reads each of its
+    files once, in order, and cuts it at the indexed offsets, so a payload
+    spanning several lines comes back as one row.
     """
-    if partitions is None:
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    index = (spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true")
-             .parquet(f"{root.rstrip('/')}/{INDEX_DIR}")).dropDuplicates()
-    ordered = index.repartition(partitions, "file_name").sortWithinPartitions("file_name", "char_offset")
+    ordered = (archive_index(spark, root).repartition(partitions or _partitions(spark), "file_name")
+               .sortWithinPartitions("file_name", "byte_offset"))
     schema = "file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, text STRING"
     return ordered.mapInArrow(_cut_messages(root), schema)
-
-
-def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every '\\n'-terminated line of every archive file, bytes untouched.
-
-    Files are read whole and split on '\\n' only: Hadoop's line reader would
-    also split on '\\r' and drop a byte-order mark at the start of a file.
-    The piece after the last terminator is not a line.
-    """
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    pieces = F.split(F.col("value"), "\n", -1)
-    return (files.select(F.posexplode(pieces).alias("pos", "line"), F.size(pieces).alias("n"))
-            .filter(F.col("pos") < F.col("n") - 1).select("line"))

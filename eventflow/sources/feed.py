@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.schemas import MESSAGE_SCHEMA
+from eventflow.storage import is_folder
+
+# Files a streaming micro-batch reads at most, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,43 +18,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# A table stored as one file between these sizes is spread over all cores:
-# a single file may hold a single row group, which Spark reads in one task.
-SPREAD_MIN_BYTES = 4 << 20
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def _single_file_size(path: str) -> int | None:
-    """Size of ``path`` when it is one file, else None (folders, or unknown)."""
-    try:
-        import pyarrow.fs as pafs
-
-        from eventflow.sinks.archive import _filesystem
-
-        fs, local = _filesystem(path)
-        info = fs.get_file_info(local)
-        return info.size if info.type == pafs.FileType.File else None
-    except Exception:
-        return None
-
-
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
-    """Read '<folder>/<name>.parquet'.
-
-    Folders of files keep Spark's own splits.  A single mid-sized file is
-    round-robin repartitioned over the default parallelism, because one file
-    may be one row group and would otherwise be decoded by one task.
-    """
-    path = table_path(folder, name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    size = _single_file_size(path)
-    parallelism = spark.sparkContext.defaultParallelism
-    if size is not None and SPREAD_MIN_BYTES <= size <= SPREAD_MAX_BYTES and parallelism > 1:
-        df = df.repartition(parallelism)
-    return df
+    """Read '<folder>/<name>.parquet', a file or a folder of files, in Spark's own splits."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "messages") -> DataFrame:
@@ -59,11 +30,12 @@ def read_messages(spark: SparkSession, folder: str, name: str = "messages") -> D
 
 
 def read_message_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The landed feed as an unbounded stream of Parquet files with a fixed schema.
 
     ``landing`` is the folder the broker connector lands files in;
     ``file_glob`` optionally restricts which file names belong to the feed.
+    A backlog is read in batches of at most ``max_files_per_trigger`` files.
     Progress is tracked by the checkpoint of the query that consumes the
     stream, so a restart resumes after the last committed file and picks up
     files landed meanwhile.  A Kafka source fits the same jobs when its value,
@@ -72,18 +44,19 @@ def read_message_stream(spark: SparkSession, landing: str, file_glob: str | None
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(landing)
 
 
 def table_as_stream(spark: SparkSession, folder: str, name: str = "messages",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the table stored as '<folder>/<name>.parquet' (a file or a folder of files)."""
+                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the table stored as '<folder>/<name>.parquet' (a file or a folder of files).
+
+    The table's own file system says which of the two it is, so shared storage works like a local disk.
+    """
     path = table_path(folder, name)
-    if os.path.isdir(path):
+    if is_folder(path):
         return read_message_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
-    return read_message_stream(spark, folder, os.path.basename(path), max_files_per_trigger)
+    return read_message_stream(spark, folder, posixpath.basename(path), max_files_per_trigger)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.purchases import CampaignRules
@@ -57,44 +58,43 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _spread(batch: DataFrame) -> DataFrame:
-    """Spread a micro-batch read in fewer splits than there are cores.
+def fan_out_handler(tables: IngestTables, checkpoint: str, keep_errors: bool = False) -> BatchHandler:
+    """Valid events to the purchased-item and used-coupon tables.
 
-    Large batches arrive in many file splits and pass unchanged; a batch from
-    one small file (possibly one row group) would otherwise decode in one task.
+    Errors are discarded, or go to the dead letters with ``keep_errors``.
     """
-    parallelism = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < parallelism:
-        return batch.repartition(parallelism)
-    return batch
-
-
-def fan_out_handler(tables: IngestTables, checkpoint: str) -> BatchHandler:
-    """Valid events to the purchased-item and used-coupon tables; errors discarded."""
     writer_id = writer_id_for(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, events = split_batch(decoded_batch(_spread(batch)))
-        events = _persisted(events.drop("value"))  # the raw payload is not needed here
+        decoded = decoded_batch(batch)
+        if not keep_errors:  # then the raw payload is not needed either
+            decoded = decoded.filter("error_code is null").withColumn("value", F.lit(None).cast("string"))
+        decoded = _persisted(decoded)
         try:
+            errors, events = split_batch(decoded)
             write_fan_out(tables, events, writer_id, batch_id)
+            if keep_errors:
+                write_errors(tables, errors, writer_id, batch_id)
         finally:
-            events.unpersist()
+            decoded.unpersist()
 
     return handle
 
 
-def keyed_store_handler(tables: IngestTables, terms: DataFrame, limited: DataFrame, checkpoint: str) -> BatchHandler:
-    """Errors to the dead letters with counts; eligible events to the cell log or the quarantine."""
+def keyed_store_handler(tables: IngestTables, rules: Callable[[], CampaignRules], checkpoint: str,
+                        fail_on_oversize: bool = False) -> BatchHandler:
+    """Errors to the dead letters with counts; eligible events to the cell log or the quarantine.
+
+    ``rules`` is called for every batch, so a running job sees new campaigns.
+    """
     writer_id = writer_id_for(checkpoint)
-    rules = CampaignRules(terms, limited)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = _persisted(decoded_batch(_spread(batch)))
+        decoded = _persisted(decoded_batch(batch))
         try:
             errors, events = split_batch(decoded)
             write_errors(tables, errors, writer_id, batch_id)
-            write_keyed(tables, events, rules, writer_id, batch_id)
+            write_keyed(tables, events, rules(), writer_id, batch_id, fail_on_oversize)
         finally:
             decoded.unpersist()
 
@@ -108,24 +108,23 @@ def archive_handler(tables: IngestTables, checkpoint: str, shards: int = 3) -> B
     def handle(batch: DataFrame, batch_id: int) -> None:
         from eventflow.operators.decode import extract_archive_fields
 
-        write_archive_batch(tables, extract_archive_fields(_spread(batch)), writer_id, batch_id, shards)
+        write_archive_batch(tables, extract_archive_fields(batch), writer_id, batch_id, shards)
 
     return handle
 
 
-def combined_handler(tables: IngestTables, terms: DataFrame, limited: DataFrame, checkpoint: str,
+def combined_handler(tables: IngestTables, rules: Callable[[], CampaignRules], checkpoint: str,
                      shards: int = 3) -> BatchHandler:
     """One decode per batch feeding the analytics tables, the store, the dead letters and the archive."""
     writer_id = writer_id_for(checkpoint)
-    rules = CampaignRules(terms, limited)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = _persisted(decoded_batch(_spread(batch), with_archive_fields=True))
+        decoded = _persisted(decoded_batch(batch, with_archive_fields=True))
         try:
             errors, events = split_batch(decoded)
             write_fan_out(tables, events, writer_id, batch_id)
             write_errors(tables, errors, writer_id, batch_id)
-            write_keyed(tables, events, rules, writer_id, batch_id)
+            write_keyed(tables, events, rules(), writer_id, batch_id)
             write_archive_batch(tables, decoded, writer_id, batch_id, shards)
         finally:
             decoded.unpersist()

@@ -45,6 +45,7 @@ from eventflow.schemas import (
 )
 from eventflow.sinks.archive import register_archive_format, write_archive
 from eventflow.sinks.tables import PathTable
+from eventflow.storage import exists
 
 BATCH_PARTITIONS = [("writer_id", T.StringType()), ("batch_id", T.LongType())]
 SNAPSHOT_MARK_SCHEMA = T.StructType([T.StructField("writer_id", T.StringType()),
@@ -59,15 +60,6 @@ def store_order() -> list:
     return [F.col("seq").isNotNull(), F.coalesce(F.col("seq"), F.lit(-1))]
 
 
-def _exists(path: str) -> bool:
-    import pyarrow.fs as pafs
-
-    from eventflow.sinks.archive import _filesystem
-
-    fs, local = _filesystem(path)
-    return fs.get_file_info(local).type != pafs.FileType.NotFound
-
-
 def writer_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
@@ -101,14 +93,15 @@ class IngestTables:
                                     F.lit(None).cast("long").alias("seq"))
         self.cells.replace_partitions(_tag(cells, STORE_LOAD_WRITER, 0))
 
-    def store_inputs(self) -> DataFrame:
+    def store_inputs(self, log: DataFrame | None = None) -> DataFrame:
         """The cells that decide the store's current state.
 
         The latest committed snapshot plus only the log partitions written
         after it (per writer, later batches), which Spark prunes by folder.
+        ``log`` is the cell log if the caller has read it already.
         """
-        log = self.cells.read()
-        if not _exists(self.snapshot_marks.path):
+        log = self.cells.read() if log is None else log
+        if not exists(self.snapshot_marks.path):
             return log
         marks = self.snapshot_marks.read()
         latest = marks.agg(F.max("snapshot_id")).collect()[0][0]
@@ -135,8 +128,8 @@ class IngestTables:
         writer it covers) is written last and commits it; a compaction that
         fails before that is ignored.  Snapshot ids must sort by time.
         """
-        inputs = self.store_inputs()
-        log = self.cells.read()
+        log = self.cells.read()  # listed once: a batch written from now on is neither covered nor in the snapshot
+        inputs = self.store_inputs(log)
         covered = log.groupBy("writer_id").agg(F.max("batch_id").alias("batch_id"))
         current = current_cells(inputs.drop("writer_id", "batch_id") if "writer_id" in inputs.columns else inputs,
                                 order=store_order(), carry=("seq",))
@@ -169,14 +162,15 @@ def write_errors(tables: IngestTables, errors: DataFrame, writer_id: str, batch_
     tables.error_counts.replace_partitions(_tag(error_counts(errors), writer_id, batch_id))
 
 
-def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, writer_id: str, batch_id: int) -> None:
-    """Eligible events become five cells each; oversized keys go to quarantine."""
+def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, writer_id: str, batch_id: int,
+                fail_on_oversize: bool = False) -> None:
+    """Eligible events become five cells each; oversized keys go to quarantine, or stop the write."""
     from pyspark import StorageLevel
 
     keyed = with_event_key(rules.eligible(events)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitting, oversized = split_oversized_keys(keyed)
-        cells = wide_rows(fitting, keep=("seq", "arrival_ts")).select(
+        cells = wide_rows(keyed if fail_on_oversize else fitting, ("seq", "arrival_ts"), fail_on_oversize).select(
             "row_key", "family", "qualifier", "value", F.col("arrival_ts").alias("version_ts"), "seq")
         tables.cells.replace_partitions(_tag(cells, writer_id, batch_id))
         tables.quarantine.replace_partitions(_tag(quarantine_rows(oversized), writer_id, batch_id))
@@ -184,18 +178,17 @@ def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, w
         keyed.unpersist()
 
 
-def place_for_archive(decoded: DataFrame, shards: int = DEFAULT_SHARDS, tag=None) -> DataFrame:
+def place_for_archive(decoded: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Window, folder, shard and file name of every message (needs companyId and event_ts)."""
     placed = with_destination(with_daily_window(decoded))
     placed = placed.withColumn("shard", shard_of(F.col("seq"), shards))
     return placed.withColumn("file_name", archive_file_name(F.col("destination"), F.col("window_start"),
-                                                            F.col("window_end"), F.col("shard"), shards, tag))
+                                                            F.col("window_end"), F.col("shard"), shards))
 
 
 def write_archive_batch(tables: IngestTables, decoded: DataFrame, writer_id: str, batch_id: int,
                         shards: int = DEFAULT_SHARDS) -> None:
-    tag = F.lit(f"{writer_id[:8]}-b{batch_id:06d}")
-    write_archive(place_for_archive(decoded, shards, tag), tables.archive_root)
+    write_archive(place_for_archive(decoded, shards), tables.archive_root, f"{writer_id}/{batch_id}")
 
 
 def decoded_batch(batch: DataFrame, with_archive_fields: bool = False) -> DataFrame:

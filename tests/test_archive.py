@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import messages_frame
 from eventflow.operators.archive import archive_manifest, hot_companies, late_arrivals
 from eventflow.operators.decode import extract_archive_fields
-from eventflow.sinks.archive import read_archive, read_archive_lines, write_archive
+from eventflow.sinks.archive import read_archive, write_archive
 from eventflow.streaming.outputs import place_for_archive
 
 
@@ -34,7 +34,7 @@ def placed(spark):
 def test_round_trip_keeps_every_message(spark, scratch_dir):
     rows = placed(spark)
     root = os.path.join(scratch_dir, "archive")
-    write_archive(rows, root)
+    write_archive(rows, root, "all")
     back = read_archive(spark, root)
     expected = Counter((r.destination, r.window_start, r.value or "") for r in rows.collect())
     assert Counter((r.destination, r.window_start, r.text) for r in back.collect()) == expected
@@ -43,8 +43,6 @@ def test_round_trip_keeps_every_message(spark, scratch_dir):
         content = open(os.path.join(root, r.file_name), encoding="utf-8").read()
         texts = [x.text for x in back.filter(F.col("file_name") == r.file_name).orderBy("seq").collect()]
         assert content == "".join(t + "\n" for t in texts)
-    assert read_archive_lines(spark, root).count() == sum(t.count("\n") + 1 for t in
-                                                          [r.value or "" for r in rows.collect()])
 
 
 def test_layout_names_and_shards(spark):
@@ -63,14 +61,23 @@ def test_layout_names_and_shards(spark):
     assert pretty.window_start == dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc).astimezone().replace(tzinfo=None)
 
 
-def test_rerun_rewrites_same_files(spark, scratch_dir):
+def test_reruns_replace_their_slice_and_slices_add_up(spark, scratch_dir):
     rows = placed(spark)
     root = os.path.join(scratch_dir, "archive")
-    write_archive(rows, root)
-    first = sorted(os.path.relpath(os.path.join(d, f), root) for d, _, fs in os.walk(root) for f in fs)
-    write_archive(rows, root)
-    second = sorted(os.path.relpath(os.path.join(d, f), root) for d, _, fs in os.walk(root) for f in fs)
-    assert first == second and read_archive(spark, root).count() == rows.count()
+
+    def stored():
+        return Counter((r.destination, r.seq) for r in read_archive(spark, root).collect())
+
+    def expected(*conditions):
+        return sum((Counter((r.destination, r.seq) for r in rows.where(c).collect()) for c in conditions), Counter())
+
+    write_archive(rows.where("seq <= 20"), root, "first")
+    write_archive(rows.where("seq > 20"), root, "second")  # the same window and folders
+    assert stored() == expected("true")
+    write_archive(rows.where("seq = 5"), root, "first")  # a rerun with fewer messages
+    assert stored() == expected("seq = 5", "seq > 20")
+    write_archive(rows.where("false"), root, "first")
+    assert stored() == expected("seq > 20")
 
 
 def test_manifest_and_reports(spark):
@@ -84,7 +91,7 @@ def test_manifest_and_reports(spark):
     assert shares["hot"] > 0.5
 
 
-def test_index_parts_flush_at_file_boundaries(monkeypatch, scratch_dir):
+def test_index_is_written_in_parts(monkeypatch, scratch_dir):
     """The writer flushes its offset index in parts; every entry still locates its message."""
     import pyarrow as pa
     import pyarrow.parquet as pq
@@ -105,12 +112,13 @@ def test_index_parts_flush_at_file_boundaries(monkeypatch, scratch_dir):
                 "text": pa.array([f"m{i}\nsecond line" for i in range(lo, hi)])})
 
     root = os.path.join(scratch_dir, "archive")
-    archive_sink.ArchiveWriter(root).write(batches())
-    index_dir = os.path.join(root, "_index")
+    archive_sink.ArchiveWriter(root, "v1").write(batches())
+    index_dir = os.path.join(root, "_index", "version=v1")
     parts = [f for f in os.listdir(index_dir) if f.endswith(".parquet")]
     index = pa.concat_tables([pq.read_table(os.path.join(index_dir, f)) for f in parts]).to_pylist()
     assert len(parts) > 1 and sorted(r["seq"] for r in index) == list(range(n))
     for r in index:
-        content = open(os.path.join(root, r["file_name"]), encoding="utf-8").read()
-        assert len(content) == r["file_chars"]
-        assert content[r["char_offset"]:r["char_offset"] + r["char_length"]] == f"m{r['seq']}\nsecond line"
+        with open(os.path.join(root, r["file_name"]), "rb") as file:
+            content = file.read()
+        text = content[r["byte_offset"]:r["byte_offset"] + r["byte_length"]].decode("utf-8")
+        assert text == f"m{r['seq']}\nsecond line"

@@ -18,7 +18,7 @@ def codes(spark, values):
 @pytest.mark.parametrize("value", [
     None, "", "   ", "null", "5", "[]", f"[{OK}]", OK[:-1], OK.replace('"', "'"), '{"item":"x"}' + "",
     f"{OK} junk", f"{OK}\n{OK}", f"{OK}{OK}", "﻿" + OK, OK + ",", '{"a":NaN}', OK + "}", OK + "}{}",
-    OK + " }", OK + "]",
+    OK + " }", OK + "]", OK + ',"x":{}', OK + ',"v":' + OK, OK + "," + OK, OK + '],"x":[{}',
 ])
 def test_malformed(spark, value):
     assert codes(spark, [value]) == ["malformed_json"]
@@ -127,3 +127,25 @@ def test_settings_decode(spark):
     assert got == [(None, "x"), (None, "y"), ("malformed_json", None), ("malformed_json", None),
                    ("missing_field", None), ("missing_field", None), (None, "17"), ("malformed_json", None),
                    ("malformed_json", None)]
+
+
+def test_numbers_keep_their_text(spark):
+    numbers = ["1.10", "1e2", "12345678901234567.89", "-0", "true"]
+    values = [OK.replace('"u1"', n).replace('"it-1"', n) for n in numbers]
+    rows = decode_purchases(messages_frame(spark, values)).orderBy("seq").collect()
+    assert [(r.userAccountId, r.itemId) for r in rows] == [(n, n) for n in numbers]
+    settings = decode_settings(spark.createDataFrame([('{"hoo":1.10}',), ('{"hoo":"x"},"y":{}',)], "value string"))
+    assert [(r.error_code, r.hoo) for r in settings.collect()] == [(None, "1.10"), ("malformed_json", None)]
+
+
+def test_company_must_be_a_string(spark):
+    companies = {'"co"': "co", "42": None, "true": None, "[1]": None, '{"a":1}': None, "null": None, '"42"': "42"}
+    values = [OK[:-1] + f',"companyId":{c}}}' for c in companies]
+    narrow = extract_archive_fields(messages_frame(spark, values)).orderBy("seq").collect()
+    full = decode_purchases(messages_frame(spark, values), with_archive_fields=True).orderBy("seq").collect()
+    assert [r.companyId for r in narrow] == [r.companyId for r in full] == list(companies.values())
+
+
+def test_unknown_fields_of_any_size_are_ignored(spark):
+    deep, long = "[" * 1100 + "]" * 1100, "9" * 1200
+    assert codes(spark, [OK[:-1] + f',"x":{x}}}' for x in (deep, long)]) == [None, None]

@@ -46,22 +46,20 @@ def test_no_terms_means_false(spark):
     assert [r.in_campaign for r in in_campaign(ev, terms(spark, [])).collect()] == [False]
 
 
-def test_day_join_path_agrees_with_inline_path(spark, monkeypatch):
+def test_many_overlapping_terms_agree_with_plain_comparison(spark):
     import random
 
     rnd = random.Random(7)
     spans = []
-    for _ in range(40):
-        s = t(1) + dt.timedelta(minutes=rnd.randrange(0, 28 * 24 * 60))
-        e = None if rnd.random() < 0.05 else s + dt.timedelta(minutes=rnd.randrange(-60, 3 * 24 * 60))
-        spans.append((s, e))
-    ev = events(spark, [(i, t(1) + dt.timedelta(minutes=rnd.randrange(0, 29 * 24 * 60)), "a", "s", "u", "")
-                        for i in range(500)])
-    tm = terms(spark, spans)
-    inline = {r.seq: r.in_campaign for r in in_campaign(ev, tm).collect()}
-    monkeypatch.setattr(P, "MAX_INLINE_INTERVALS", 0)
-    joined = {r.seq: r.in_campaign for r in in_campaign(ev, tm).collect()}
-    assert inline == joined and len(joined) == 500
+    for _ in range(400):
+        s = t(1) + dt.timedelta(minutes=rnd.randrange(0, 26 * 24 * 60))
+        spans.append((s, s + dt.timedelta(minutes=rnd.randrange(-60, 90))))
+    times = [t(1) + dt.timedelta(minutes=rnd.randrange(0, 29 * 24 * 60)) for _ in range(500)]
+    ev = events(spark, [(i, at, "a", "s", "u", "") for i, at in enumerate(times)])
+    for more in ([], [(t(27), None), (t(28), None)]):
+        all_spans = spans + more
+        got = {r.seq: r.in_campaign for r in in_campaign(ev, terms(spark, all_spans)).collect()}
+        assert got == {i: any(s <= at and (e is None or at < e) for s, e in all_spans) for i, at in enumerate(times)}
 
 
 def test_limited_is_exact(spark):

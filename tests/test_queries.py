@@ -351,9 +351,9 @@ def test_combined_counts(spark, small_dir):
     assert got == {"purchasedItem.stream": len(valid), "usedCoupon.stream": len(valid),
                    "dead_letters": len(dec) - len(valid), "cells": 5 * len(fits), "quarantine": len(el) - len(fits),
                    "archive_lines": len(dec)}
-    outcome = rows_of(store.keyed_store_fail_on_oversize(spark, folder))[0]
-    assert outcome[0] == ("stopped" if len(fits) < len(el) else "completed") and outcome[2] == 0 or \
-        outcome[0] == "completed"
+    stopped = len(fits) < len(el)
+    assert rows_of(jobs.keyed_store_fail_on_oversize(spark, folder)) == [
+        ("stopped", "row key larger than 4096 bytes", 0) if stopped else ("completed", None, 5 * len(fits))]
 
 
 def test_coupon_usage_and_redelivery(spark, folder):

@@ -400,3 +400,27 @@ def test_archive_integrity(spark, folder):
             kept.update((place, line) for line in file["value"].split("\n")[:-1])
     expected = [(*key, fed[key], kept[key]) for key in fed | kept if fed[key] != kept[key]]
     same(archive.archive_integrity(spark, folder), expected)
+
+
+def test_store_events(spark, folder):
+    latest = defaultdict(dict)
+    for cell in brute.table(folder, "stored_cells"):
+        if cell["family"] == "raw":
+            at = brute.micros(cell["version_ts"])
+            columns = latest[bytes(cell["row_key"])]
+            name = bytes(cell["qualifier"]).decode()
+            columns[name] = max(columns.get(name, (at, b"")), (at, bytes(cell["value"])))
+    names = ["userAccount", "itemId", "sku", "couponCode"]
+    expected = []
+    for key, columns in latest.items():
+        time = columns.get("eventTimestamp", (None, b""))[1].decode()
+        known = [columns[n][0] for n in ["eventTimestamp", *names] if n in columns]
+        texts = [columns[n][1].decode() if n in columns else None for n in names]
+        expected.append((key, int(time) * 1000 if time.removeprefix("-").isdigit() else None, *texts, max(known, default=None)))
+    same(store.store_events(spark, folder), expected)
+
+
+def test_fan_out_dead_letters(spark, folder):
+    expected = [(m["seq"], brute.micros(m["arrival_ts"]), brute.decode(m["value"])[0], m["value"])
+                for m in brute.messages(folder) if brute.decode(m["value"])[0] is not None]
+    same(jobs.fan_out_dead_letters(spark, folder), expected)

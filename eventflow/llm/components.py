@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.llm.interim import written
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of edges (a, b) with the smallest node it is connected to: (node, component).
@@ -12,10 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round links every node's neighbours to the smallest of them, first the greater ones,
     then the smaller ones and the node, until all edges lead straight to a component's smallest node. That
     takes about the logarithm of the longest path, and no round has more edges than the input. Rounds
-    are written to the checkpoint folder. Loops and repeated edges change nothing.
+    are written to the work folder. Loops and repeated edges change nothing.
     """
     both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    now = both.checkpoint()
+    now = written(both, "edges")
     state = _fingerprint(now)
     while True:
         mirrored = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -23,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = mirrored.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         below = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(below, "a").select(F.explode(F.array("a", "b")).alias("a"), "low").where("a > low").distinct()
-        now = small.select("a", F.col("low").alias("b")).checkpoint()
+        now = written(small.select("a", F.col("low").alias("b")), "edges")
         before, state = state, _fingerprint(now)
         if state == before:
             break

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.components import connected_components
+from eventflow.llm.interim import written
 from eventflow.llm.words import blocks, hash_words, mix, span_hashes, window_starts
 
 SKETCH = 64
@@ -244,23 +245,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     of rows with equal ids all are kept or none, and rows without an id are kept, in no group.
     """
     similarity = percent / 100
-    every = sketches(docs, words).checkpoint()
+    every = written(sketches(docs, words), "sketches")
     some = every.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("set_hash").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
-    sets = classes.select("node", "n_shingles", "sketch").checkpoint()
-    lists = _lists(sets, similarity).checkpoint()
+    sets = written(classes.select("node", "n_shingles", "sketch"), "distinct-sets")
+    lists = written(_lists(sets, similarity), "inverted-lists")
     listed = lists.select("node").distinct()
-    alive = sets.join(listed, "node", "left_semi").checkpoint()
-    full = full_sets(docs, listed, words).checkpoint()
+    alive = written(sets.join(listed, "node", "left_semi"), "listed-sets")
+    full = written(full_sets(docs, listed, words), "full-sets")
 
     # Every member of a list meets the smallest one of its part of the list.
     part = F.pmod(F.xxhash64("value", "node"), F.greatest(F.lit(1), F.ceil(F.col("of") / SUBLIST)))
     parted = lists.withColumn("part", part)
     heads = parted.groupBy("value", "part").agg(F.min("node").alias("b"))
     first = parted.join(heads, ["value", "part"]).where("node > b").select(F.col("node").alias("a"), "b").distinct()
-    links = _linked(_best(_likely(first, alive, similarity)), full, percent).checkpoint()
+    links = written(_linked(_best(_likely(first, alive, similarity)), full, percent), "links")
     found = connected_components(links)
 
     # Members of one list that are still apart.

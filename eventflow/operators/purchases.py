@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import MICROS_PER_DAY, millis_timestamp
@@ -90,6 +90,30 @@ def eligible_events(events: DataFrame, terms: DataFrame, limited: DataFrame, ts_
     return CampaignRules(terms, limited).eligible(events, ts_col, item_col)
 
 
+def _utc_day(ts_col: str) -> Column:
+    """Days since 1970 in UTC, whatever the session time zone."""
+    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(MICROS_PER_DAY))
+
+
+def campaign_results(purchases: DataFrame, terms: DataFrame) -> DataFrame:
+    """Purchases, distinct buyers and coupon uses of each campaign; campaigns without any stay with zeros.
+
+    A purchase counts in every campaign whose term holds it. Terms meet purchases by UTC day, open-ended
+    ones up to the last purchase. ``purchases`` is read twice, so pass a stored table.
+    """
+    listed = terms.select("campaign_id", "name", "start_ts", "end_ts").distinct()
+    until = F.least(F.col("end_ts"), purchases.agg(F.max("ts")).scalar())
+    days = listed.withColumn("until", until).where("start_ts <= until").select(
+        "campaign_id", "start_ts", "end_ts", F.explode(F.sequence(_utc_day("start_ts"), _utc_day("until"))).alias("day"))
+    within = purchases.withColumn("day", _utc_day("ts")).join(days, "day").where(
+        "ts >= start_ts and (end_ts is null or ts < end_ts)")
+    counts = within.groupBy("campaign_id").agg(
+        F.count("*").alias("purchases"), F.count_distinct("userAccountId").alias("buyers"),
+        F.count_if(F.col("couponCode") != "").alias("coupon_purchases"))
+    names = listed.select("campaign_id", "name").distinct()
+    return names.join(counts, "campaign_id", "left").fillna(0, ["purchases", "buyers", "coupon_purchases"])
+
+
 def purchased_items(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Purchased-item table rows: time floored to the millisecond, user, item id, SKU."""
     return events.select(

@@ -17,11 +17,19 @@ from eventflow.operators.cells import (
     wide_rows,
     with_event_key,
 )
-from eventflow.operators.purchases import CampaignRules, eligible_events, in_campaign, is_limited_time
+from eventflow.operators.decode import decode_purchases, split_errors
+from eventflow.operators.feed import dedupe_redelivered
+from eventflow.operators.purchases import (
+    CampaignRules,
+    campaign_results as results_of,
+    eligible_events,
+    in_campaign,
+    is_limited_time,
+)
 from eventflow.plans.feed import valid_events
 from eventflow.schemas import QUARANTINE_SCHEMA
 from eventflow.sinks.tables import PathTable
-from eventflow.sources.feed import read_table
+from eventflow.sources.feed import read_messages, read_table
 from eventflow.streaming.outputs import IngestTables, write_keyed
 from eventflow.workspace import new_run_folder
 
@@ -56,6 +64,15 @@ def events_limited_time(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("seq", "itemId", "is_limited")
 
 
+def campaign_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign brought: redelivered messages count once, limited-time items not at all."""
+    _, events = split_errors(decode_purchases(dedupe_redelivered(read_messages(spark, folder))))
+    flagged = is_limited_time(events, limited_items(spark, folder))
+    stored = new_run_folder(spark, "campaign-purchases")
+    flagged.where("not is_limited").select("ts", "userAccountId", "couponCode").write.parquet(stored)
+    return results_of(spark.read.parquet(stored), campaign_terms(spark, folder))
+
+
 def eligible(spark: SparkSession, folder: str) -> DataFrame:
     return eligible_events(valid_events(spark, folder), campaign_terms(spark, folder), limited_items(spark, folder))
 

@@ -1,8 +1,15 @@
 # File contents and settings documents here are made up for the test.
 import pytest
 
-from eventflow.operators.decode import decode_event_files
-from eventflow.sources.files import SettingsNotUnique, attach_settings, glob_to_regex, load_settings, match_files
+from eventflow.operators.decode import decode_event_files, decode_purchases
+from eventflow.sources.files import (
+    SettingsNotUnique,
+    attach_settings,
+    glob_to_regex,
+    landed_files,
+    load_settings,
+    match_files,
+)
 
 SETTINGS = "path string, modified_ts timestamp, length long, value string"
 
@@ -38,3 +45,12 @@ def test_bad_settings_fail_every_file(spark):
         settings = load_settings(landed(spark, [("/c/s.json", settings_text)]), "/c/*.json")
         decoded = decode_event_files(attach_settings(files, settings)).orderBy("path")
         assert [r.error_code for r in decoded.collect()] == expected
+
+
+def test_a_file_of_broken_utf8_is_malformed_and_stops_nothing(spark, scratch_dir):
+    ok = '{"ts":"2025-03-10T00:00:00Z","item":{"itemId":"é","sku":"s"},"userAccountId":"u","couponCode":""}'
+    for name, content in [("a", ok.encode()), ("b", ok.encode("latin-1"))]:
+        with open(f"{scratch_dir}/{name}.json", "wb") as file:
+            file.write(content)
+    decoded = decode_purchases(landed_files(spark, f"{scratch_dir}/*.json")).orderBy("path")
+    assert [(r.error_code, r.itemId) for r in decoded.collect()] == [(None, "é"), ("malformed_json", None)]

@@ -105,3 +105,15 @@ def test_split_and_merge_examples(spark):
     empty = spark.createDataFrame([], "destination string, v int")
     assert Counter(tuple(r)[1:] for r in merge_routed(("A", a), ("B", empty)).collect()) == \
         Counter(tuple(r) for r in a.collect())
+
+
+def test_campaign_results(spark):
+    bought = events(spark, [(1, t(4), "a", "s", "u", ""), (2, t(4, 5), "a", "s", "u", "c"), (3, t(11), "a", "s", "U", "c"),
+                            (4, t(28), "a", "s", "v", " ")])
+    spans = [(t(4), t(11)), (t(4, 1), None), (t(5), t(5)), (t(9), t(6)), (t(29), None), (t(1), t(30))]
+    listed = terms(spark, spans).union(terms(spark, spans[:1]))
+    expected = {0: (2, 1, 1), 1: (3, 3, 3), 2: (0, 0, 0), 3: (0, 0, 0), 4: (0, 0, 0), 5: (4, 3, 3)}
+    got = P.campaign_results(bought, listed).collect()
+    assert len(got) == 6 and {r.campaign_id: tuple(r)[2:] for r in got} == expected
+    nothing = P.campaign_results(bought.limit(0), listed).collect()
+    assert len(nothing) == 6 and all(tuple(r)[2:] == (0, 0, 0) for r in nothing)

@@ -424,3 +424,20 @@ def test_fan_out_dead_letters(spark, folder):
     expected = [(m["seq"], brute.micros(m["arrival_ts"]), brute.decode(m["value"])[0], m["value"])
                 for m in brute.messages(folder) if brute.decode(m["value"])[0] is not None]
     same(jobs.fan_out_dead_letters(spark, folder), expected)
+
+
+def test_campaign_results(spark, folder):
+    limited = {i["item_id"] for i in brute.table(folder, "limited_items")}
+    first = {}
+    for m in brute.messages(folder):
+        if m["message_id"] not in first or m["seq"] < first[m["message_id"]]["seq"]:
+            first[m["message_id"]] = m
+    decoded = [brute.decode(m["value"]) for m in first.values()]
+    bought = [event for code, *event in decoded if code is None and event[1] not in limited]
+    expected = {}
+    for c in brute.table(folder, "campaign_terms"):
+        start, end = brute.micros(c["start_ts"]), c["end_ts"] and brute.micros(c["end_ts"])
+        within = [e for e in bought if start <= e[0] and (end is None or e[0] < end)]
+        expected[c["campaign_id"]] = (c["name"], len(within), len({e[3] for e in within}), sum(e[4] != "" for e in within))
+    assert any(n for _, n, _, _ in expected.values())
+    same(store.campaign_results(spark, folder), [(i, *rest) for i, rest in expected.items()])

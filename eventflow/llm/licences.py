@@ -3,10 +3,16 @@
 The plain form ignores case, punctuation, white space, lines that state a copyright, and spellings that
 licence guidelines hold to be equivalent. Everything is Spark SQL; the digests of the known texts
 are a small table that Spark joins by hash.
+
+Short licences stand below, longer ones in the folder licence_texts, in files named by SPDX identifier.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +60,16 @@ _BSD_TERMS = """Redistribution and use in source and binary forms, with or witho
 
 _BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
 
-#: Licence texts without title and copyright lines, by SPDX identifier.
+_BSD_3 = f"{_BSD_TERMS}\n\n{_BSD_NAMES}\n\n{_BSD_DISCLAIMER}"
+
+#: The wording of the University of California, where the licence comes from.
+_BSD_REGENTS = (
+    _BSD_3.replace("the copyright holder nor", "the University nor")
+    .replace("COPYRIGHT HOLDERS AND", "REGENTS AND")
+    .replace("COPYRIGHT HOLDER OR", "REGENTS OR")
+)
+
+#: Short licence texts without title and copyright lines, by SPDX identifier.
 LICENCE_TEXTS = (
     ("MIT", MIT),
     ("MIT", f"MIT License\n\n{MIT}"),
@@ -64,8 +79,21 @@ LICENCE_TEXTS = (
     ("0BSD", ZERO_BSD),
     ("BSD-2-Clause", f"{_BSD_TERMS}\n\n{_BSD_DISCLAIMER}"),
     ("BSD-2-Clause", f"BSD 2-Clause License\n\n{_BSD_TERMS}\n\n{_BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", f"{_BSD_TERMS}\n\n{_BSD_NAMES}\n\n{_BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", f"BSD 3-Clause License\n\n{_BSD_TERMS}\n\n{_BSD_NAMES}\n\n{_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", _BSD_3),
+    ("BSD-3-Clause", f"BSD 3-Clause License\n\n{_BSD_3}"),
+    ("BSD-3-Clause", _BSD_REGENTS),
+)
+
+#: What follows the terms of a licence tells how to apply it, and is often left out.
+_AFTER_TERMS = re.compile(r"^\s*(?:END OF TERMS AND CONDITIONS|ADDENDUM: )", re.MULTILINE)
+_FSF_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston, MA\s+02110-1301\s+USA")
+_FSF_LETTER = re.compile(rf"write to the Free\s+Software\s+Foundation, Inc\.,\s+{_FSF_ADDRESS.pattern}")
+#: The addresses that the Free Software Foundation has had in its licences.
+FSF_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
 )
 
 #: Notices by which a text names its licence, by SPDX identifier.
@@ -110,28 +138,50 @@ def whole_digest(lines: Column) -> Column:
     return F.sha2(F.array_join(lines, " "), 256)
 
 
-def known_digests(spark: SparkSession) -> DataFrame:
-    """Digests of the known texts and notices: (digest, licence)."""
-    rows = F.array(*(F.struct(F.lit(x).alias("licence"), F.lit(t).alias("text")) for x, t in LICENCE_TEXTS + LICENCE_NOTICES))
-    known = spark.range(1).select(F.explode(rows).alias("known")).select("known.*")
-    return known.select(whole_digest(plain_lines(F.col("text"))).alias("digest"), "licence").distinct()
+def _editions(text: str) -> set[str]:
+    """A licence text as it was published over the years, each with and without what follows its terms."""
+    editions = {text}
+    if _FSF_ADDRESS.search(text):
+        editions |= {_FSF_ADDRESS.sub(address, text) for address in FSF_ADDRESSES}
+        editions |= {x.replace("GNU Lesser General", "GNU Library General") for x in editions}
+        online = _FSF_LETTER.sub("see <https://www.gnu.org/licenses/>", text)
+        editions.add(_FSF_ADDRESS.sub("<https://fsf.org/>", online).replace("Ty Coon", "Moe Ghoul"))
+    for edition in tuple(editions):
+        if end := _AFTER_TERMS.search(edition):
+            terms = edition[: end.start()]
+            editions |= {terms, f"{terms}\nEND OF TERMS AND CONDITIONS"}
+    return editions
+
 
+def known_texts(spark: SparkSession) -> DataFrame:
+    """The licence texts and notices that come with this package: (licence, text)."""
+    files = [x for x in resources.files("eventflow.llm").joinpath("licence_texts").iterdir() if x.name.endswith(".txt")]
+    long = [(x.name.removesuffix(".txt"), text) for x in files for text in _editions(x.read_text(encoding="utf-8"))]
+    names, texts = zip(*LICENCE_TEXTS, *LICENCE_NOTICES, *long, strict=True)
+    return spark.createDataFrame(pa.table({"licence": pa.array(names), "text": pa.array(texts)}))
 
-def find_licences(docs: DataFrame) -> DataFrame:
+
+def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Which known licences each text is or names: (doc_id, licences, is_licence).
 
-    licences lists the SPDX identifiers of known texts that equal the whole text, and of known texts or notices that
+    known holds the texts and notices to look for, (licence, text); without it they are those of known_texts(), to
+    which a caller can add others by union. The GNU licences are listed as "-only", as their texts don't
+    tell whether later versions may be chosen.
+
+    licences lists the names of known texts that equal the whole text, and of known texts or notices that
     equal one of its lines, all in plain form and sorted. is_licence says that the whole text is one.
     A null or empty text has none. There is a row for each doc_id; rows with equal ids are taken
     together, and so are those without one. Other columns are ignored.
     """
     lines = docs.select("doc_id", plain_lines(F.col("text")).alias("lines"))
-    digests = F.array_distinct(F.transform("lines", lambda line: F.sha2(line, 256)))
+    own = F.array_distinct(F.transform("lines", lambda line: F.sha2(line, 256)))
     whole = whole_digest(F.col("lines"))
-    every = lines.select("doc_id", whole.alias("whole"), F.explode(F.array_union(F.array(whole), digests)).alias("digest"))
-    # The known texts are the constants above, so their digests may go to every task.
+    every = lines.select("doc_id", whole.alias("whole"), F.explode(F.array_union(F.array(whole), own)).alias("digest"))
+    texts = known_texts(docs.sparkSession) if known is None else known
+    digests = texts.select(whole_digest(plain_lines(F.col("text"))).alias("digest"), "licence").distinct()
+    # The package's own texts are few, so their digests may go to every task; of others Spark sees the size.
     found = (
-        every.join(F.broadcast(known_digests(docs.sparkSession)), "digest")
+        every.join(F.broadcast(digests) if known is None else digests, "digest")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.max(F.col("digest") == F.col("whole")).alias("is_licence"))
     )

@@ -10,6 +10,7 @@ Short licences stand below, longer ones in the folder licence_texts, in files na
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from importlib import resources
 
 import pyarrow as pa
@@ -69,19 +70,21 @@ _BSD_REGENTS = (
     .replace("COPYRIGHT HOLDER OR", "REGENTS OR")
 )
 
-#: Short licence texts without title and copyright lines, by SPDX identifier.
-LICENCE_TEXTS = (
-    ("MIT", MIT),
-    ("MIT", f"MIT License\n\n{MIT}"),
-    ("MIT", f"The MIT License (MIT)\n\n{MIT}"),
-    ("ISC", ISC),
-    ("ISC", f"ISC License\n\n{ISC}"),
-    ("0BSD", ZERO_BSD),
-    ("BSD-2-Clause", f"{_BSD_TERMS}\n\n{_BSD_DISCLAIMER}"),
-    ("BSD-2-Clause", f"BSD 2-Clause License\n\n{_BSD_TERMS}\n\n{_BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", _BSD_3),
-    ("BSD-3-Clause", f"BSD 3-Clause License\n\n{_BSD_3}"),
-    ("BSD-3-Clause", _BSD_REGENTS),
+_SHORT = (
+    ("MIT", MIT, ("MIT License", "The MIT License", "The MIT License (MIT)")),
+    ("ISC", ISC, ("ISC License", "The ISC License", "ISC License (ISC)")),
+    ("0BSD", ZERO_BSD, ("BSD Zero Clause License", "Zero-Clause BSD")),
+    ("BSD-2-Clause", f"{_BSD_TERMS}\n\n{_BSD_DISCLAIMER}", ("BSD 2-Clause License", "The BSD 2-Clause License")),
+    ("BSD-3-Clause", _BSD_3, ("BSD 3-Clause License", "The BSD 3-Clause License")),
+    ("BSD-3-Clause", _BSD_REGENTS, ()),
+)
+
+#: Short licence texts without copyright lines, by SPDX identifier: with each usual title or none, and with items numbered or not.
+LICENCE_TEXTS = tuple(
+    (licence, f"{title}\n\n{form}")
+    for licence, text, titles in _SHORT
+    for form in dict.fromkeys((text, re.sub(r"^\d\. ", "", text, flags=re.MULTILINE)))
+    for title in ("", *titles)
 )
 
 #: What follows the terms of a licence tells how to apply it, and is often left out.
@@ -120,22 +123,40 @@ LICENCE_NOTICES = (
 )
 
 
+#: Words that follow "Copyright" in the terms of licences, where others name a holder.
+_TERMS_AFTER = "Acts?|Holders?|Interests?|Laws?|Licen[cs]es?|Notices?|Owners?|Rights?|Statements?|Treaty"
+_YEAR = r"[\[<{(]?(?:\d{4}|(?i:year|yyyy))\b"
+#: A line that only states a copyright or reserves rights. Wrapped terms can begin with "copyright" too, and items with "(c)".
+STATEMENT = (
+    r"^[^\p{L}]*(?:"
+    rf"©.*|(?i:\(c\))\s*{_YEAR}.*"
+    rf"|(?:(?i:\(c\))\s*)?(?i:copyright)(?:\s*(?:©|(?i:\(c\)))|[\s:,]*{_YEAR}).*"
+    rf"|Copyright[\s:]+(?:by\s+)?(?!(?:{_TERMS_AFTER})\b)\p{{Lu}}.*"
+    r"|(?i:all rights reserved)[^\p{L}\p{N}]*"
+    r")$"
+)
+
+
+def _respelled(words: Column, spellings: Iterable[tuple[str, str]]) -> Column:
+    for other, kept in spellings:
+        words = F.regexp_replace(words, rf"\b{other}\b", kept)
+    return words
+
+
 def plain_lines(text: Column) -> Column:
-    """Each line as lower-case words parted by single spaces, in the kept spellings; empty if it states a copyright."""
+    """Each line as lower-case words parted by single spaces, in the kept spellings; without lines that state a copyright."""
 
     def plain(line: Column) -> Column:
-        words = F.regexp_replace(F.lower(line), r"^[^\p{L}]*(?:copyright\b|\(c\)|©).*$", "")
-        words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
-        for other, kept in EQUIVALENT_SPELLINGS:
-            words = F.regexp_replace(words, rf"\b{other}\b", kept)
-        return words
+        words = F.lower(F.regexp_replace(line, STATEMENT, ""))
+        return _respelled(F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " ")), EQUIVALENT_SPELLINGS)
 
     return F.filter(F.transform(F.split(text, "\\R"), plain), lambda line: line != "")
 
 
 def whole_digest(lines: Column) -> Column:
     """Digest of a text from its plain lines, wherever they break."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    # A line may have ended within a spelling of two words.
+    return F.sha2(_respelled(F.array_join(lines, " "), [x for x in EQUIVALENT_SPELLINGS if " " in x[0]]), 256)
 
 
 def _editions(text: str) -> set[str]:

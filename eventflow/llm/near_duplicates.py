@@ -13,6 +13,7 @@ one component; then only members of different components still meet.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +27,16 @@ from eventflow.llm.interim import written
 from eventflow.llm.words import blocks, hash_words, mix, span_hashes, window_starts
 
 SKETCH = 64
-#: Of 64 sketched values, linked documents (similarity 0.8) share 51 on average; fewer than 35 has odds below 1 in a million.
-LEAST_SHARED = 35
-#: Five standard deviations below 0.8 for an estimate from 64 values.
-LEAST_ESTIMATE = 0.55
+#: Odds at which two linked documents may share fewer sketched values than expected of them.
+MISS_ODDS = 2e-6
+#: Below this percentage, linked documents may share no sketched value at all with greater odds.
+LEAST_PERCENT = 20
+#: How many standard deviations an estimate from two sketches may lie below the similarity.
+DEVIATIONS = 5
 SUBLIST = 64
 #: Members of different components are compared by this many values; an estimate is then off by 0.025 or less for most.
 WIDE_SKETCH = 256
-WIDE_ESTIMATE = 0.68
+WIDE_DEVIATIONS = 4.8
 LIST_ROWS = 4096
 WHOLE = np.iinfo(np.int64).max
 BLOCK_MEMBERS = 8192
@@ -101,11 +104,27 @@ def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
+def least_shared(similarity: float) -> int:
+    """How many of SKETCH values linked documents share at least, but for MISS_ODDS: 35 at a similarity of 0.8."""
+    odds = 0.0
+    for shared in range(SKETCH + 1):
+        odds += math.comb(SKETCH, shared) * similarity**shared * (1 - similarity) ** (SKETCH - shared)
+        if odds >= MISS_ODDS:
+            return shared
+    return SKETCH
+
+
+def least_estimate(similarity: float, values: int, deviations: float) -> float:
+    """The lowest estimate from so many values that may still belong to linked documents."""
+    return max(0.0, round(similarity - deviations * math.sqrt(similarity * (1 - similarity) / values), 6))
+
+
 def _must_share(size: Column, similarity: float) -> Column:
     """How many sketched values a set of this size shares with each linked set's sketch, at least."""
     whole = F.ceil(size * similarity)
     cut_off = F.greatest(F.floor(size / similarity) - SKETCH, F.lit(0))
-    return F.when(size >= SKETCH, LEAST_SHARED).otherwise(F.least(F.lit(LEAST_SHARED), whole - cut_off))
+    least = F.lit(least_shared(similarity))
+    return F.when(size >= SKETCH, least).otherwise(F.least(least, whole - cut_off))
 
 
 def _lists(sets: DataFrame, similarity: float) -> DataFrame:
@@ -151,7 +170,7 @@ def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         .join(right, "b")
         .where(near)
         .select("a", "b", _estimate("sketch_a", "sketch_b").alias("estimate"))
-        .where(F.col("estimate") >= LEAST_ESTIMATE)
+        .where(F.col("estimate") >= least_estimate(similarity, SKETCH, DEVIATIONS))
     )
 
 
@@ -220,6 +239,7 @@ def _likely_members(members: pa.Table, similarity: float) -> np.ndarray:
     complete = np.where(sizes > lengths, flat[firsts + lengths - 1], WHOLE)
     groups, sizes_of = np.unique(component, return_counts=True)
     pairs = [np.zeros((0, 2), dtype=np.int64)]
+    least_wide = least_estimate(similarity, WIDE_SKETCH, WIDE_DEVIATIONS)
     for i in np.flatnonzero(component != groups[sizes_of.argmax()]).tolist():
         mine = np.zeros(len(distinct), dtype=bool)
         mine[codes[firsts[i] : firsts[i] + lengths[i]]] = True
@@ -227,7 +247,7 @@ def _likely_members(members: pa.Table, similarity: float) -> np.ndarray:
         theirs = np.where(complete > complete[i], np.add.reduceat(flat <= complete[i], firsts, dtype=np.int64), lengths)
         own = np.searchsorted(wide[i], np.minimum(complete, complete[i]), side="right")
         # Of two whole sets the estimate is the similarity itself.
-        least = np.where(np.minimum(complete, complete[i]) == WHOLE, similarity - 1e-9, WIDE_ESTIMATE)
+        least = np.where(np.minimum(complete, complete[i]) == WHOLE, similarity - 1e-9, least_wide)
         near = both >= least * (own + theirs - both)
         near &= np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])
         own_list = [k for k in np.flatnonzero(near & (component != component[i])) if min(entered[i] & entered[k]) == value]
@@ -242,8 +262,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Shingles are runs of words after folding A-Z; a shorter text is one shingle. Returns a row for each
     row of docs: (doc_id, n_shingles, component_id, kept). component_id is the smallest doc_id of the group, and
     kept marks that document. A text without words is linked with nothing. doc_id must be an integer;
-    of rows with equal ids all are kept or none, and rows without an id are kept, in no group.
+    of rows with equal ids all are kept or none, and rows without an id are kept, in no group. percent must be
+    at least 20, as sketches don't find documents that share less.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100")
     similarity = percent / 100
     every = written(sketches(docs, words), "sketches")
     some = every.where("n_shingles > 0 and doc_id is not null")

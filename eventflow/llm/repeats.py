@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.llm.columns import with_columns
@@ -178,6 +178,12 @@ def _covered(at: np.ndarray, words: int, size: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _share(buckets: int) -> Column:
+    """The share of a document; rows without an id are compared with nothing, so they are dealt evenly, even if equal."""
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("doc_id"))
+    return F.pmod(place, F.lit(buckets)).cast("int")
+
+
 def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None) -> DataFrame:
     """Remove each word that lies in a window of size words which also starts earlier in the corpus.
 
@@ -192,9 +198,8 @@ def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None)
     if size < 2 * MARGIN + 2:
         raise ValueError(f"windows need at least {2 * MARGIN + 2} words")
     buckets = buckets or max(8, 2 * docs.rdd.getNumPartitions())
-    share = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"), F.lit(0))
     own = docs.drop("n_words", "n_removed", "kept_text", "share")
-    dealt = own.withColumn("share", share)
+    dealt = own.withColumn("share", _share(buckets))
     named = _shared_names(dealt.where("doc_id is not null").select("text", "share"), size, buckets)
     repeated = _repeated_windows(dealt, named, size, buckets)
 

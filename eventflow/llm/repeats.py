@@ -2,35 +2,38 @@
 
 Recompression shortens texts in rounds: each round joins neighbouring symbols, and a joined symbol's
 name depends on what it spells alone. Names are hashes of the content, so all executors give the
-same name to the same words without a shared dictionary. A run of one word stays as it
-is; all windows in it are equal and are named once.
-
-After three rounds a symbol spells at most eight words. Two equal windows of 20 words can
-differ in the first 7 and the last 7 words' symbols only (at most 1 + 2 + 4 words a side), so the
-symbol over the middle word is the same, and so are the words around it that all windows with that
-middle share. These names are shuffled, one for each symbol, to find the shared ones. Only
-windows in the middle of a shared symbol can stand elsewhere too; their full hashes tell which
-of them came first.
+same name to the same words without a shared dictionary. A run of one word stays as it is.
+
+Whether a seam between two symbols survives the rounds depends on the few words beside it. So all
+copies of a window have the same seams inside, and the seam whose surrounding words have the
+smallest name stands for the window. Every share of the documents sends the names of its seams
+once; Spark counts them. Only windows around a seam that stands more than once can stand elsewhere
+too. Of each of those a share sends its earliest place, and the least place of all wins.
+
+A share holds a bounded number of bytes, so every shuffle grows with the text, and a passage that
+very many documents share arrives once from each share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.columns import with_columns
 from eventflow.llm.words import blocks, hash_words, mix, span_hashes
 
-ROUNDS = 3
-MARGIN = 2**ROUNDS - 1
+ROUNDS = 2
+#: Words on each side of a seam that its name spells; they decide whether the seam exists.
+REACH = 6
+#: Bytes of text in a share of the documents, unless one text is longer.
+SHARE_BYTES = 8 << 20
 SECOND_BASE = 0xD1342543DE82EF95
+NO_SEAM = np.uint64(2**64 - 1)
 PLACE = np.dtype([("doc", "<i8"), ("at", "<u4")])
-WINDOW = np.dtype([("name", "<u8"), ("check", "<u4"), ("at", "<u4"), ("doc", "<i8")])
+WINDOW = np.dtype([("name", "<i8"), ("check", "<i4"), ("doc", "<i8"), ("at", "<i4")])
 
 
 def recompress(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -53,121 +56,105 @@ def recompress(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _cores(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each symbol that is the middle of a window: the name of the words around it, and its first and last window.
+def _seams(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the seams that stand for windows, and the first and last window of each.
 
-    Windows are numbered by their first word.
+    Windows are numbered by their first word. A window without a seam stands for itself.
     """
-    starts = recompress(hashes, offsets)
-    begins, ends = starts[:-1], starts[1:]
-    text = np.searchsorted(offsets, begins, side="right") - 1
-    half = size // 2
-    first = np.maximum(begins - half, offsets[text])
-    last = np.minimum(ends - 1 - half, offsets[text + 1] - size)
-    some = first <= last
-    begins, ends, first, last = begins[some], ends[some], first[some], last[some]
-    return span_hashes(hashes, ends - 1 - half, begins - half + size), first, last
-
-
-def _deal(values: np.ndarray, names: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Split values by their names' share of the buckets."""
-    bucket = ((names >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for k in np.flatnonzero(np.diff(edges)).tolist():
-        yield k, values[order[edges[k] : edges[k + 1]]]
-
-
-def _packed(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True) if rows else [[] for _ in kinds]
-    return pa.RecordBatch.from_pydict({n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})
-
-
-def _shared_names(dealt: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Names that stand more than once in the corpus, packed for each share of the documents: (share, names)."""
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            share = batch["share"].to_numpy()
-            for first, texts in blocks(batch["text"]):
-                hashes, offsets = hash_words(texts)
-                names, begin, _ = _cores(hashes, offsets, size)
-                of = share[first + np.searchsorted(offsets, begin, side="right") - 1]
-                rows = []
-                for k in np.unique(of).tolist():
-                    distinct, counts = np.unique(names[of == k], return_counts=True)
-                    # The lowest bit says that this task has seen the name twice already.
-                    flagged = (distinct & ~np.uint64(1)) | (counts > 1).astype(np.uint64)
-                    rows += [(b, k, v.tobytes()) for b, v in _deal(flagged, distinct, buckets)]
-                yield _packed(rows, bucket=pa.int32(), share=pa.int32(), names=pa.binary())
-
-    def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in parts for row in batch.select(["share", "names"]).to_pylist()]
-        names = np.frombuffer(b"".join(row["names"] for row in rows), dtype=np.uint64)
-        share = np.repeat([row["share"] for row in rows], [len(row["names"]) // 8 for row in rows])
-        which, _ = pd.factorize(names >> np.uint64(1))
-        weight = np.bincount(which, weights=1 + (names & np.uint64(1)))
-        shared = weight[which] > 1
-        names, share = names[shared] >> np.uint64(1), share[shared]
-        found = [(k, np.unique(names[share == k]).tobytes()) for k in np.unique(share).tolist()]
-        yield _packed(found, share=pa.int32(), names=pa.binary())
-
-    return (
-        dealt.mapInArrow(name, "bucket int, share int, names binary")
-        .groupBy("bucket")
-        .applyInArrow(find, "share int, names binary")
-    )
-
-
-def _repeated_windows(dealt: DataFrame, shared: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Documents and first words of windows that stand earlier in the corpus, packed for each share: (share, places)."""
-
-    def windows(docs: pa.Table, names: pa.Table) -> pa.Table:
-        known = np.frombuffer(b"".join(names["names"].to_pylist()), dtype=np.uint64)
-        known = pd.Index(np.unique(known))
-        out = [_packed([], bucket=pa.int32(), share=pa.int32(), windows=pa.binary())]
-        share = docs["share"][0].as_py() if docs.num_rows else 0
+    counts = np.maximum(np.diff(offsets) - size + 1, 0)
+    ends = np.cumsum(counts)
+    if not len(ends) or not ends[-1]:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    windows = np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends + counts, counts)
+    seams = recompress(hashes, offsets)
+    seams = seams[(seams >= REACH) & (seams <= len(hashes) - REACH)]
+    named = np.full(len(hashes) + 1, NO_SEAM)
+    named[seams] = np.minimum(span_hashes(hashes, seams - REACH, seams + REACH), NO_SEAM - np.uint64(1))
+    least, at = named[windows + REACH], windows + REACH
+    for step in range(REACH + 1, size - REACH + 1):
+        other = named[windows + step]
+        smaller = other < least
+        least = np.where(smaller, other, least)
+        at = np.where(smaller, windows + step, at)
+    alone = least == NO_SEAM
+    least[alone] = span_hashes(hashes, windows[alone], windows[alone] + size)
+    new = alone.copy()
+    new[0] = True
+    new[1:] |= alone[:-1] | (at[1:] != at[:-1])
+    begins = np.flatnonzero(new)
+    return least[begins], windows[begins], windows[np.append(begins[1:], len(windows)) - 1]
+
+
+def _seam_names(share: str, size: int):
+    """The names of a share's seams, each once; a negative share says that the name stands there more than once."""
+
+    def find(key: tuple, docs: pa.Table) -> pa.Table:
+        names = [np.zeros(0, dtype=np.uint64)]
+        for batch in docs.filter(docs["doc_id"].is_valid()).select(["text"]).to_batches():
+            for _, texts in blocks(batch["text"]):
+                names.append(_seams(*hash_words(texts), size)[0])
+        distinct, counts = np.unique(np.concatenate(names), return_counts=True)
+        number = key[0].as_py()
+        return pa.table({"name": distinct.view(np.int64), share: np.where(counts > 1, -1 - number, number).astype(np.int32)})
+
+    return find
+
+
+def _first_places(size: int):
+    """The earliest place in a share of each window around a shared seam, and the window's other places there."""
+
+    def find(docs: pa.Table, names: pa.Table) -> pa.Table:
+        known = pd.Index(np.unique(names["name"].to_numpy()))
+        parts = [np.zeros(0, dtype=WINDOW)]
         docs = docs.filter(docs["doc_id"].is_valid()).select(["doc_id", "text"])
         for batch in docs.to_batches() if len(known) else []:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
             for row, texts in blocks(batch["text"]):
                 hashes, offsets = hash_words(texts)
-                cores, first, last = _cores(hashes, offsets, size)
-                hot = known.get_indexer(cores >> np.uint64(1)) >= 0
+                seams, first, last = _seams(hashes, offsets, size)
+                hot = known.get_indexer(seams.view(np.int64)) >= 0
                 counts = (last - first + 1)[hot]
                 ends = np.cumsum(counts)
                 at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[hot] - ends + counts, counts)
                 text = np.searchsorted(offsets, at, side="right") - 1
                 found = np.empty(len(at), dtype=WINDOW)
-                found["name"] = span_hashes(hashes, at, at + size)
-                found["check"] = span_hashes(hashes, at, at + size, SECOND_BASE) >> np.uint64(32)
+                found["name"] = span_hashes(hashes, at, at + size).view(np.int64)
+                found["check"] = (span_hashes(hashes, at, at + size, SECOND_BASE) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 found["doc"], found["at"] = ids[row + text], at - offsets[text]
-                rows = [(k, share, part.tobytes()) for k, part in _deal(found, found["name"], buckets)]
-                out.append(_packed(rows, bucket=pa.int32(), share=pa.int32(), windows=pa.binary()))
-        return pa.Table.from_batches(out)
-
-    def later(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in parts for row in batch.select(["share", "windows"]).to_pylist()]
-        found = np.frombuffer(b"".join(row["windows"] for row in rows), dtype=WINDOW)
-        share = np.repeat([row["share"] for row in rows], [len(row["windows"]) // WINDOW.itemsize for row in rows])
-        order = np.lexsort((found["at"], found["doc"], found["check"], found["name"]))
-        found, share = found[order], share[order]
+                parts.append(found)
+        found = np.concatenate(parts)
+        found = found[np.lexsort((found["at"], found["doc"], found["check"], found["name"]))]
         new = np.ones(len(found), dtype=bool)
         new[1:] = (found["name"][1:] != found["name"][:-1]) | (found["check"][1:] != found["check"][:-1])
-        earliest = found[np.maximum.accumulate(np.where(new, np.arange(len(found)), 0))]
-        again = (found["doc"] != earliest["doc"]) | (found["at"] != earliest["at"])
-        places = np.empty(int(again.sum()), dtype=PLACE)
-        places["doc"], places["at"], share = found["doc"][again], found["at"][again], share[again]
-        packed = [(k, places[share == k].tobytes()) for k in np.unique(share).tolist()]
-        yield _packed(packed, share=pa.int32(), places=pa.binary())
-
-    return (
-        dealt.groupBy("share")
-        .cogroup(shared.groupBy("share"))
-        .applyInArrow(windows, "bucket int, share int, windows binary")
-        .groupBy("bucket")
-        .applyInArrow(later, "share int, places binary")
+        begins = np.flatnonzero(new)
+        places = np.empty(len(found), dtype=PLACE)
+        places["doc"], places["at"] = found["doc"], found["at"]
+        # Copies of one row have the same places; those are not repeats.
+        others = [None] * len(begins)
+        ends = np.append(begins[1:], len(found))
+        for k in np.flatnonzero(ends - begins > 1).tolist():
+            rest = places[begins[k] : ends[k]]
+            others[k] = rest[rest != rest[0]].tobytes() or None
+        columns = {name: pa.array(np.ascontiguousarray(found[name][begins])) for name in WINDOW.names}
+        return pa.table(columns | {"others": pa.array(others, pa.binary())})
+
+    return find
+
+
+def _repeated_places(dealt: DataFrame, share: str, size: int, number: Column) -> DataFrame:
+    """Places of windows that stand earlier in the corpus: (share, doc, at, others); doc is null if only others count."""
+    names = dealt.groupBy(share).applyInArrow(_seam_names(share, size), f"name long, `{share}` int")
+    times = F.sum(F.when(F.col(share) < 0, 2).otherwise(1)).over(Window.partitionBy("name"))
+    own = F.when(F.col(share) < 0, -1 - F.col(share)).otherwise(F.col(share))
+    shared = names.withColumn("times", times).where("times > 1").select(own.alias(share), "name")
+    found = (
+        dealt.groupBy(share)
+        .cogroup(shared.groupBy(share))
+        .applyInArrow(_first_places(size), "name long, check int, doc long, at int, others binary")
     )
+    order = F.row_number().over(Window.partitionBy("name", "check").orderBy("doc", "at"))
+    placed = found.withColumn("nth", order).where("nth > 1 or others is not null")
+    return placed.select(number.alias(share), F.expr("if(nth > 1, doc, null)").alias("doc"), "at", "others")
 
 
 def _covered(at: np.ndarray, words: int, size: int) -> np.ndarray:
@@ -178,33 +165,25 @@ def _covered(at: np.ndarray, words: int, size: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def _share(buckets: int) -> Column:
+def _share(shares: int) -> Column:
     """The share of a document; rows without an id are compared with nothing, so they are dealt evenly, even if equal."""
-    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("doc_id"))
-    return F.pmod(place, F.lit(buckets)).cast("int")
+    place = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(_hashed("doc_id"))
+    return F.pmod(place, F.lit(shares)).cast("int")
 
 
-def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None) -> DataFrame:
-    """Remove each word that lies in a window of size words which also starts earlier in the corpus.
+def _hashed(doc_id: str) -> Column:
+    return F.xxhash64(F.col(doc_id).cast("long"))
 
-    Earlier means a smaller doc_id, or the same document and an earlier start; windows are judged on the
-    input. Words are parted by ASCII white space and compared unchanged. Returns docs' columns and
-    n_words, n_removed and kept_text, the kept words joined by one space; columns of docs with these
-    names are replaced. A null or empty text has no words and an empty kept_text. doc_id must be an
-    integer: rows with equal ids must be copies and count as one document, and rows without an id are
-    returned whole and not compared. buckets, the number of shuffled groups, follows the number of
-    input splits unless it is given; size must be at least 16.
-    """
-    if size < 2 * MARGIN + 2:
-        raise ValueError(f"windows need at least {2 * MARGIN + 2} words")
-    buckets = buckets or max(8, 2 * docs.rdd.getNumPartitions())
-    own = docs.drop("n_words", "n_removed", "kept_text", "share")
-    dealt = own.withColumn("share", _share(buckets))
-    named = _shared_names(dealt.where("doc_id is not null").select("text", "share"), size, buckets)
-    repeated = _repeated_windows(dealt, named, size, buckets)
+
+def _removal(share: str, size: int):
+    """Take the words of repeated windows out of a share's texts."""
 
     def keep(docs: pa.Table, repeated: pa.Table) -> pa.Table:
-        places = np.frombuffer(b"".join(repeated["places"].to_pylist()), dtype=PLACE)
+        own = repeated.filter(repeated["doc"].is_valid())
+        places = np.empty(own.num_rows, dtype=PLACE)
+        places["doc"], places["at"] = own["doc"].to_numpy(), own["at"].to_numpy()
+        others = np.frombuffer(b"".join(repeated["others"].drop_null().to_pylist()), dtype=PLACE)
+        places = np.concatenate([places, others])
         places = places[np.argsort(places["doc"], kind="stable")]
         ids, firsts = np.unique(places["doc"], return_index=True)
         at = dict(zip(ids.tolist(), np.split(places["at"].astype(np.int64), firsts[1:]), strict=False))
@@ -218,15 +197,40 @@ def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None)
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode())
         return (
-            docs.drop_columns(["share"])
+            docs.drop_columns([share])
             .append_column("n_words", pa.array(n_words, pa.int64()))
             .append_column("n_removed", pa.array(n_removed, pa.int64()))
             .append_column("kept_text", pa.array(kept, pa.string()))
         )
 
+    return keep
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def remove_repeats(docs: DataFrame, size: int = 20, shares: int | None = None) -> DataFrame:
+    """Remove each word that lies in a window of size words which also starts earlier in the corpus.
+
+    Earlier means a smaller doc_id, or the same document and an earlier start; windows are judged on the
+    input. Words are parted by ASCII white space and compared unchanged. Returns docs' columns and
+    n_words, n_removed and kept_text, the kept words joined by one space; columns of docs with these
+    names are replaced. A null or empty text has no words and an empty kept_text. doc_id must be an
+    integer: rows with equal ids must be copies and count as one document, and rows without an id are
+    returned whole and not compared. The documents are dealt into shares of SHARE_BYTES, after one pass that
+    adds up their lengths, unless the number of shares is given; size must be at least 12.
+    """
+    if size < 2 * REACH:
+        raise ValueError(f"windows need at least {2 * REACH} words")
+    own = docs.drop("n_words", "n_removed", "kept_text")
+    if shares is None:
+        shares = 8 + (own.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // SHARE_BYTES
+    share = _free_name(own, "share")
+    dealt = own.withColumn(share, _share(shares))
+    repeated = _repeated_places(dealt, share, size, F.pmod(_hashed("doc"), F.lit(shares)).cast("int"))
     result = with_columns(own, "n_words long, n_removed long, kept_text string")
-    return (
-        dealt.groupBy("share")
-        .cogroup(repeated.groupBy("share"))
-        .applyInArrow(keep, result)
-    )
+    return dealt.groupBy(share).cogroup(repeated.groupBy(share)).applyInArrow(_removal(share, size), result)

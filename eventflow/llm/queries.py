@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm import (
     chat,
     contamination,
+    lexical_search,
     licences,
     near_duplicates,
     neighbours,
     packing,
     repeats,
+    secrets,
     token_counts,
     token_files,
     toxicity,
@@ -107,3 +109,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Which known licences each document is or names."""
     return licences.find_licences(table(spark, folder, "documents"))
+
+
+def lexical_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of each test item."""
+    return lexical_search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where credentials stand in each document. A source owns its texts; those in one language count as a repository."""
+    docs = table(spark, folder, "documents").withColumn("repository", F.concat_ws("/", "source", "lang"))
+    found = secrets.find_secrets(docs, "repository", "source")
+
+    def places(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("secrets", lambda x: x["kind"] != "mixed")
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in ("assign", "access", "hex")],
+        F.sha2(places(plain), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda x: x["live"])).cast("long").alias("n_live"),
+    )

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.functions.time import utc_hour_path, utc_ntz
 from eventflow.operators.archive import (
@@ -19,6 +20,7 @@ from eventflow.operators.archive import (
 from eventflow.operators.decode import decode_purchases, extract_archive_fields
 from eventflow.operators.purchases import purchased_items
 from eventflow.sinks.archive import read_archive, write_archive
+from eventflow.sinks.folders import read_folders, write_folders
 from eventflow.sources.feed import read_messages
 from eventflow.streaming.outputs import place_for_archive
 from eventflow.workspace import new_run_folder
@@ -117,31 +119,28 @@ def archive_daily_batch(spark: SparkSession, folder: str, day: dt.date = DAILY_R
     return read_archive(spark, root).select("destination", "window_start", "text")
 
 
-def archive_partitioned(spark: SparkSession, folder: str, tasks: int = 200, files_per_folder: int = 4) -> DataFrame:
-    """Archive raw text in a prunable Hive-style layout and read it back.
+def archive_partitioned(spark: SparkSession, folder: str, files_per_folder: int = 4) -> DataFrame:
+    """Archive raw text in folders that readers can skip, and read it back.
 
-    Partition values are company, year, month, day, hour (UTC payload hour)
-    and window_day; unidentified messages go under company 'notIdentified'
-    with empty time fields.  Readers filtering on these columns skip folders.
-    The rows of a folder are spread over ``files_per_folder`` of the writing
-    ``tasks``, so that a hot company is not written by one of them alone.
+    Folders are company, year, month, day, hour (UTC payload hour) and window_day;
+    unidentified messages go under company 'notIdentified' with empty time fields.
+    The rows of a folder are spread over ``files_per_folder`` files.
     """
     placed = placed_messages(spark, folder)
     identified = F.col("destination") != F.lit("notIdentified")
-    year, month, day, hour = [F.when(identified, c).otherwise(F.lit("")) for c in utc_hour_fields(F.col("event_ts"))]
+    hours = dict(zip(("year", "month", "day", "hour"), utc_hour_fields(F.col("event_ts"))))
     rows = placed.select(
         F.when(identified, F.col("companyId")).otherwise(F.lit("notIdentified")).alias("company"),
-        year.alias("year"), month.alias("month"), day.alias("day"), hour.alias("hour"),
+        *[F.when(identified, field).otherwise(F.lit("")).alias(name) for name, field in hours.items()],
         F.to_date(utc_ntz(F.col("window_start"))).alias("window_day"),
-        F.coalesce(F.col("value"), F.lit("")).alias("text"),
-        shard_of(F.col("seq"), files_per_folder).alias("part"),
+        F.coalesce(F.col("value"), F.lit("")).alias("text"), "seq",
     )
     root = new_run_folder(spark, "archive-partitioned")
-    keys = ["company", "year", "month", "day", "hour", "window_day"]
-    rows.repartition(tasks, *keys, "part").drop("part").write.partitionBy(*keys).parquet(root)
-    schema = "text STRING, company STRING, year STRING, month STRING, day STRING, hour STRING, window_day DATE"
-    back = spark.read.schema(schema).option("basePath", root).parquet(root)
-    # Spark stores an empty partition value as its default (null) partition.
+    keys = ["company", *hours, "window_day"]
+    write_folders(rows, root, keys, "whole feed", shard_of(F.col("seq"), files_per_folder))
+    back = read_folders(spark, root, T.StructType.fromDDL(
+        "text STRING, company STRING, year STRING, month STRING, day STRING, hour STRING, window_day DATE"))
+    # An empty key is read as null.
     return back.select(*[F.coalesce(F.col(k), F.lit("")).alias(k) for k in keys[:5]], "window_day", "text")
 
 

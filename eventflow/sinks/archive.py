@@ -21,7 +21,6 @@ Files go through ``pyarrow.fs``, which reaches local, HDFS and S3 storage alike.
 from __future__ import annotations
 
 import posixpath
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,32 +62,23 @@ class ArchiveWriter(DataSourceArrowWriter):
         fs, base = storage.filesystem(self.root)
         index_dir = posixpath.join(base, INDEX_DIR, f"version={self.version}")
         task = TaskContext.get().partitionId() if TaskContext.get() else 0
-        made_dirs: set[str] = set()
-        name = stream = tmp = None
+        name = file = None
         written = files = messages = parts = 0
         index: list = []
 
-        def make_dir(folder: str) -> None:
-            if folder not in made_dirs:
-                fs.create_dir(folder, recursive=True)
-                made_dirs.add(folder)
-
         def write_index() -> None:
             """Write the gathered index rows; a task that runs again gives its parts the same names."""
             nonlocal index, parts
             if index:
-                make_dir(index_dir)
-                hidden = posixpath.join(index_dir, f".{uuid.uuid4().hex}.tmp")
-                with fs.open_output_stream(hidden) as out:
-                    pq.write_table(pa.concat_tables(index), out)
-                fs.move(hidden, posixpath.join(index_dir, f"{task:06d}-{parts:06d}.parquet"))
+                part = storage.HiddenFile(fs, posixpath.join(index_dir, f"{task:06d}-{parts:06d}.parquet"))
+                pq.write_table(pa.concat_tables(index), part.stream)
+                part.publish()
                 index, parts = [], parts + 1
 
         def finish() -> None:
             nonlocal files
-            if stream is not None:
-                stream.close()
-                fs.move(tmp, posixpath.join(base, name))
+            if file is not None:
+                file.publish()
                 files += 1
 
         for batch in iterator:
@@ -109,13 +99,9 @@ class ArchiveWriter(DataSourceArrowWriter):
                 if names[lo].as_py() != name:
                     finish()
                     name, written = names[lo].as_py(), 0
-                    folder, leaf = posixpath.split(posixpath.join(base, name))
-                    make_dir(folder)
-                    # hidden until complete: readers skip names starting with '.'
-                    tmp = posixpath.join(folder, f".{leaf}.{uuid.uuid4().hex}.tmp")
-                    stream = fs.open_output_stream(tmp)
+                    file = storage.HiddenFile(fs, posixpath.join(base, name))
                 first, last = int(offsets[lo]), int(ends[hi - 1])
-                stream.write(payload[first:last])
+                file.stream.write(payload[first:last])
                 offsets[lo:hi] += written - first
                 written += last - first
             index.append(pa.table({
@@ -156,7 +142,8 @@ def register_archive_format(spark: SparkSession) -> None:
     spark.dataSource.register(ArchiveDataSource)
 
 
-def _partitions(spark: SparkSession) -> int:
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks for a write whose cost grows with the number of files, not bytes."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
@@ -177,7 +164,7 @@ def write_archive(placed: DataFrame, root: str, slice_id: str, partitions: int |
     name = F.regexp_replace("file_name", r"-([0-9]+-of-[0-9]+\.jsonl)$", f"-{version}-$1")
     rows = placed.select(name.alias("file_name"), "destination", "window_start", "seq",
                          F.coalesce(F.col("value"), F.lit("")).alias("text"))
-    (rows.repartition(partitions or _partitions(spark), F.col("file_name")).sortWithinPartitions("file_name", "seq")
+    (rows.repartition(partitions or write_tasks(spark), F.col("file_name")).sortWithinPartitions("file_name", "seq")
      .write.format(FORMAT_NAME).mode("append").option("path", root).option("version", version).save())
     SliceCommits(spark, root, COMMITS).commit(slice_id, version)
 
@@ -233,7 +220,7 @@ def read_archive(spark: SparkSession, root: str, partitions: int | None = None)
     files once, in order, and cuts it at the indexed offsets, so a payload
     spanning several lines comes back as one row.
     """
-    ordered = (archive_index(spark, root).repartition(partitions or _partitions(spark), "file_name")
+    ordered = (archive_index(spark, root).repartition(partitions or write_tasks(spark), "file_name")
                .sortWithinPartitions("file_name", "byte_offset"))
     schema = "file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, text STRING"
     return ordered.mapInArrow(_cut_messages(root), schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from urllib.parse import unquote, urlparse
 
 
@@ -31,3 +33,18 @@ def exists(path: str) -> bool:
 
     fs, local = filesystem(path)
     return fs.get_file_info(local).type != pafs.FileType.NotFound
+
+
+class HiddenFile:
+    """A file that gets its name once it is complete; until then readers skip it, as its name starts with a dot."""
+
+    def __init__(self, fs, path: str):
+        self.fs, self.path = fs, path
+        folder, leaf = posixpath.split(path)
+        fs.create_dir(folder, recursive=True)
+        self.hidden = posixpath.join(folder, f".{leaf}.{uuid.uuid4().hex}.tmp")
+        self.stream = fs.open_output_stream(self.hidden)
+
+    def publish(self) -> None:
+        self.stream.close()
+        self.fs.move(self.hidden, self.path)

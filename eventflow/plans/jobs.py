@@ -101,7 +101,7 @@ def compacted_store_cells(spark: SparkSession, folder: str) -> DataFrame:
     tables.load_store(stored_cells(spark, folder))
     checkpoint = f"{run}/checkpoint"
     _run_twice(spark, folder, lambda: keyed_store_handler(tables, lambda: campaign_rules(spark, folder), checkpoint), checkpoint)
-    tables.compact_store("00000001")
+    tables.compact_store()
     return tables.current_store()
 
 

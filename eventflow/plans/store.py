@@ -124,7 +124,8 @@ def write_cells(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "arrival_ts", "value", "ts", "itemId", "sku", "userAccountId", "couponCode")
     rules = campaign_rules(spark, folder)
     for _ in range(2):  # the same batch delivered twice adds nothing
-        write_keyed(tables, events, rules, "batch-load", 0)
+        with tables.batch("batch-load", 0) as version:
+            write_keyed(tables, events, rules, version)
     return tables.cells.read().select("row_key", "family", "qualifier", "value", "version_ts", "seq")
 
 

@@ -2,9 +2,9 @@
 
 Each job is ``readStream`` -> ``foreachBatch`` handler -> tables, with a
 checkpoint.  A handler decodes its micro-batch once, persists the decoded
-rows while it writes several outputs from them, and tags every output
-partition with ``(writer_id, batch_id)`` so a replayed batch replaces its own
-rows instead of adding copies (see :mod:`eventflow.streaming.outputs`).
+rows while it writes several outputs from them, and commits all of them under the
+batch's name, so a replayed batch replaces its own rows instead of adding
+copies (see :mod:`eventflow.streaming.outputs`).
 
 ``run_until_caught_up`` drives a job over everything landed so far
 (``availableNow``) and returns when it is done; ``start`` with a
@@ -72,9 +72,10 @@ def fan_out_handler(tables: IngestTables, checkpoint: str, keep_errors: bool = F
         decoded = _persisted(decoded)
         try:
             errors, events = split_batch(decoded)
-            write_fan_out(tables, events, writer_id, batch_id)
-            if keep_errors:
-                write_errors(tables, errors, writer_id, batch_id)
+            with tables.batch(writer_id, batch_id) as version:
+                write_fan_out(tables, events, version)
+                if keep_errors:
+                    write_errors(tables, errors, version)
         finally:
             decoded.unpersist()
 
@@ -93,8 +94,9 @@ def keyed_store_handler(tables: IngestTables, rules: Callable[[], CampaignRules]
         decoded = _persisted(decoded_batch(batch))
         try:
             errors, events = split_batch(decoded)
-            write_errors(tables, errors, writer_id, batch_id)
-            write_keyed(tables, events, rules(), writer_id, batch_id, fail_on_oversize)
+            with tables.batch(writer_id, batch_id) as version:
+                write_errors(tables, errors, version)
+                write_keyed(tables, events, rules(), version, fail_on_oversize)
         finally:
             decoded.unpersist()
 
@@ -122,9 +124,10 @@ def combined_handler(tables: IngestTables, rules: Callable[[], CampaignRules], c
         decoded = _persisted(decoded_batch(batch, with_archive_fields=True))
         try:
             errors, events = split_batch(decoded)
-            write_fan_out(tables, events, writer_id, batch_id)
-            write_errors(tables, errors, writer_id, batch_id)
-            write_keyed(tables, events, rules(), writer_id, batch_id)
+            with tables.batch(writer_id, batch_id) as version:
+                write_fan_out(tables, events, version)
+                write_errors(tables, errors, version)
+                write_keyed(tables, events, rules(), version)
             write_archive_batch(tables, decoded, writer_id, batch_id, shards)
         finally:
             decoded.unpersist()

@@ -1,16 +1,18 @@
 """The tables the ingestion jobs write, and how one micro-batch is written to them.
 
-Every table is partitioned by ``(writer_id, batch_id)`` and every micro-batch
-replaces exactly its own partitions.  ``foreachBatch`` delivers a batch at
-least once; replaying it rewrites the same partitions, so each table ends
-with every row exactly once.  ``writer_id`` is derived from the checkpoint
-location: a new checkpoint restarts batch numbering at 0, and a different
-writer id keeps it from replacing older data.
+A micro-batch writes its rows to all tables under one version and commits that
+version last, under the batch's name.  ``foreachBatch`` delivers a batch at least
+once; a replay commits a new version in place of the old one, also where it has
+no rows any more, so each table ends with every row exactly once.  The name
+holds a writer id derived from the checkpoint location: a new checkpoint restarts
+batch numbering at 0, and a different writer id keeps it from replacing older data.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +46,12 @@ from eventflow.schemas import (
     USED_COUPON_TABLE,
 )
 from eventflow.sinks.archive import register_archive_format, write_archive
-from eventflow.sinks.tables import PathTable
-from eventflow.storage import exists
+from eventflow.sinks.versions import SliceCommits, SlicedTable, new_version
 
-BATCH_PARTITIONS = [("writer_id", T.StringType()), ("batch_id", T.LongType())]
-SNAPSHOT_MARK_SCHEMA = T.StructType([T.StructField("writer_id", T.StringType()),
-                                     T.StructField("batch_id", T.LongType())])
+COVERED_SCHEMA = T.StructType([T.StructField("covered", T.StringType())])
 ERROR_COUNT_SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructField("errors", T.LongType())])
-STORE_LOAD_WRITER = "store-load"
+STORE_LOAD = "store-load"
+SNAPSHOT = "snapshot"
 
 
 def store_order() -> list:
@@ -64,82 +64,78 @@ def writer_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
-def _tag(df: DataFrame, writer_id: str, batch_id: int) -> DataFrame:
-    return df.withColumn("writer_id", F.lit(writer_id)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-
 class IngestTables:
     """All outputs of the ingestion jobs under one warehouse folder."""
 
     def __init__(self, spark: SparkSession, warehouse: str, store_table: str = KEYED_STORE_TABLE):
         self.warehouse = warehouse.rstrip("/")
-        self.purchased = PathTable(spark, warehouse, PURCHASED_ITEM_TABLE, PURCHASED_ITEM_SCHEMA, BATCH_PARTITIONS)
-        self.coupons = PathTable(spark, warehouse, USED_COUPON_TABLE, USED_COUPON_SCHEMA, BATCH_PARTITIONS)
-        self.dead_letters = PathTable(spark, warehouse, "dead_letters", DEAD_LETTER_SCHEMA, BATCH_PARTITIONS)
-        self.error_counts = PathTable(spark, warehouse, "error_counts", ERROR_COUNT_SCHEMA, BATCH_PARTITIONS)
-        self.quarantine = PathTable(spark, warehouse, "quarantine", QUARANTINE_SCHEMA, BATCH_PARTITIONS)
-        self.cells = PathTable(spark, warehouse, store_table, CELL_LOG_SCHEMA, BATCH_PARTITIONS)
-        by_snapshot = [("snapshot_id", T.StringType())]
-        self.snapshots = PathTable(spark, warehouse, f"{store_table}.snapshots", CELL_LOG_SCHEMA, by_snapshot)
-        self.snapshot_marks = PathTable(spark, warehouse, f"{store_table}.snapshot_marks", SNAPSHOT_MARK_SCHEMA,
-                                        by_snapshot)
+        self.commits = SliceCommits(spark, warehouse, "commits")
+
+        def table(name: str, schema: T.StructType) -> SlicedTable:
+            return SlicedTable(spark, warehouse, name, schema, self.commits)
+
+        self.purchased = table(PURCHASED_ITEM_TABLE, PURCHASED_ITEM_SCHEMA)
+        self.coupons = table(USED_COUPON_TABLE, USED_COUPON_SCHEMA)
+        self.dead_letters = table("dead_letters", DEAD_LETTER_SCHEMA)
+        self.error_counts = table("error_counts", ERROR_COUNT_SCHEMA)
+        self.quarantine = table("quarantine", QUARANTINE_SCHEMA)
+        self.cells = table(store_table, CELL_LOG_SCHEMA)
+        self.snapshots = table(f"{store_table}.snapshots", CELL_LOG_SCHEMA)
+        self.covered = table(f"{store_table}.covered", COVERED_SCHEMA)
         self.spark = spark
         self.archive_root = f"{self.warehouse}/archive"
         register_archive_format(spark)
 
+    @contextmanager
+    def batch(self, writer_id: str, batch_id: int) -> Iterator[str]:
+        """The version under which a batch writes to any of the tables; it is committed if nothing fails."""
+        version = new_version()
+        yield version
+        self.commits.commit(f"{writer_id}-{batch_id}", version)
+
     def load_store(self, stored_cells: DataFrame) -> None:
         """Seed the cell log with an existing store's cells (no feed sequence)."""
         cells = stored_cells.select("row_key", "family", "qualifier", "value", "version_ts",
                                     F.lit(None).cast("long").alias("seq"))
-        self.cells.replace_partitions(_tag(cells, STORE_LOAD_WRITER, 0))
+        with self.batch(STORE_LOAD, 0) as version:
+            self.cells.write(cells, version)
 
-    def store_inputs(self, log: DataFrame | None = None) -> DataFrame:
+    def store_inputs(self, commits: DataFrame | None = None) -> DataFrame:
         """The cells that decide the store's current state.
 
-        The latest committed snapshot plus only the log partitions written
-        after it (per writer, later batches), which Spark prunes by folder.
-        ``log`` is the cell log if the caller has read it already.
+        The latest snapshot plus only the batches committed since, whose folders
+        are the only ones of the log that are listed.  ``commits`` is
+        the list of committed batches if the caller has read it already.
         """
-        log = self.cells.read() if log is None else log
-        if not exists(self.snapshot_marks.path):
-            return log
-        marks = self.snapshot_marks.read()
-        latest = marks.agg(F.max("snapshot_id")).collect()[0][0]
-        if latest is None:
-            return log
-        # One mark per writer: a handful of rows.
-        covered = {r.writer_id: r.batch_id for r in marks.filter(F.col("snapshot_id") == latest).collect()}
-        newer = ~F.col("writer_id").isin(list(covered)) if covered else F.lit(True)
-        for writer, batch in covered.items():
-            newer = newer | ((F.col("writer_id") == writer) & (F.col("batch_id") > batch))
-        snapshot = self.snapshots.read().filter(F.col("snapshot_id") == latest).drop("snapshot_id")
-        return snapshot.unionByName(log.filter(newer).drop("writer_id", "batch_id"))
+        commits = self.commits.latest() if commits is None else commits
+        covered = self.covered.read().select(F.col("covered").alias("version"))
+        newer = commits.where(F.col("slice") != SNAPSHOT).join(covered, "version", "left_anti")
+        log = self.cells.read_versions([row.version for row in newer.collect()])
+        return self.snapshots.read().drop("slice").unionByName(log)
 
     def current_store(self) -> DataFrame:
         """Current cells: greatest version; at equal version a feed write beats a
         stored cell, and among feed writes the larger sequence wins."""
         return current_cells(self.store_inputs(), order=store_order())
 
-    def compact_store(self, snapshot_id: str, partitions: int | None = None) -> None:
-        """Write the current cells as a snapshot sorted by row key, then commit it.
+    def compact_store(self, partitions: int | None = None) -> None:
+        """Write the current cells as a snapshot sorted by row key, in place of the last one.
 
         The snapshot is range-partitioned and sorted by row key, so key-range
-        reads skip files and row groups.  Its mark (the last batch of every
-        writer it covers) is written last and commits it; a compaction that
-        fails before that is ignored.  Snapshot ids must sort by time.
+        reads skip files and row groups.  The list of the batches it covers is committed
+        with it; a compaction that fails before that changes nothing.
         """
-        log = self.cells.read()  # listed once: a batch written from now on is neither covered nor in the snapshot
-        inputs = self.store_inputs(log)
-        covered = log.groupBy("writer_id").agg(F.max("batch_id").alias("batch_id"))
-        current = current_cells(inputs.drop("writer_id", "batch_id") if "writer_id" in inputs.columns else inputs,
-                                order=store_order(), carry=("seq",))
+        commits = self.spark.createDataFrame(self.commits.latest().collect(), "slice STRING, version STRING")
+        current = current_cells(self.store_inputs(commits), order=store_order(), carry=("seq",))
         if partitions is None:
             partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
                              self.spark.sparkContext.defaultParallelism)
         ordered = current.repartitionByRange(partitions, "row_key").sortWithinPartitions("row_key", "family",
                                                                                         "qualifier")
-        self.snapshots.replace_partitions(ordered.withColumn("snapshot_id", F.lit(snapshot_id)))
-        self.snapshot_marks.replace_partitions(covered.withColumn("snapshot_id", F.lit(snapshot_id)))
+        version = new_version()
+        self.snapshots.write(ordered, version)
+        self.covered.write(commits.select(F.col("version").alias("covered")), version)
+        self.commits.commit(SNAPSHOT, version)
 
     def analytics_union(self) -> DataFrame:
         """Both analytics tables as one frame, ``table`` naming the source table."""
@@ -152,17 +148,17 @@ class IngestTables:
         return items.unionByName(coupons)
 
 
-def write_fan_out(tables: IngestTables, events: DataFrame, writer_id: str, batch_id: int) -> None:
-    tables.purchased.replace_partitions(_tag(purchased_items(events), writer_id, batch_id))
-    tables.coupons.replace_partitions(_tag(used_coupons(events), writer_id, batch_id))
+def write_fan_out(tables: IngestTables, events: DataFrame, version: str) -> None:
+    tables.purchased.write(purchased_items(events), version)
+    tables.coupons.write(used_coupons(events), version)
 
 
-def write_errors(tables: IngestTables, errors: DataFrame, writer_id: str, batch_id: int) -> None:
-    tables.dead_letters.replace_partitions(_tag(errors, writer_id, batch_id))
-    tables.error_counts.replace_partitions(_tag(error_counts(errors), writer_id, batch_id))
+def write_errors(tables: IngestTables, errors: DataFrame, version: str) -> None:
+    tables.dead_letters.write(errors, version)
+    tables.error_counts.write(error_counts(errors), version)
 
 
-def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, writer_id: str, batch_id: int,
+def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, version: str,
                 fail_on_oversize: bool = False) -> None:
     """Eligible events become five cells each; oversized keys go to quarantine, or stop the write."""
     from pyspark import StorageLevel
@@ -172,8 +168,8 @@ def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, w
         fitting, oversized = split_oversized_keys(keyed)
         cells = wide_rows(keyed if fail_on_oversize else fitting, ("seq", "arrival_ts"), fail_on_oversize).select(
             "row_key", "family", "qualifier", "value", F.col("arrival_ts").alias("version_ts"), "seq")
-        tables.cells.replace_partitions(_tag(cells, writer_id, batch_id))
-        tables.quarantine.replace_partitions(_tag(quarantine_rows(oversized), writer_id, batch_id))
+        tables.cells.write(cells, version)
+        tables.quarantine.write(quarantine_rows(oversized), version)
     finally:
         keyed.unpersist()
 

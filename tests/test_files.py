@@ -54,3 +54,31 @@ def test_a_file_of_broken_utf8_is_malformed_and_stops_nothing(spark, scratch_dir
             file.write(content)
     decoded = decode_purchases(landed_files(spark, f"{scratch_dir}/*.json")).orderBy("path")
     assert [(r.error_code, r.itemId) for r in decoded.collect()] == [(None, "é"), ("malformed_json", None)]
+
+
+def test_a_retried_load_without_rows_leaves_none(spark, scratch_dir):
+    from eventflow.plans.files import IncrementalFileLoad
+
+    ok = '{"ts":"2025-03-10T00:00:00Z","item":{"itemId":"i","sku":"s"},"userAccountId":"u","couponCode":""}'
+    settings = load_settings(landed(spark, [("/c/s.json", '{"hoo":"x"}')]), "/c/*.json")
+    load = IncrementalFileLoad(spark, scratch_dir)
+    assert load.read().count() == 0
+    good, bad = landed(spark, [("/f/1.json", ok), ("/f/2.json", ok)]), landed(spark, [("/f/1.json", "{"), ("/f/2.json", "{")])
+    load.run(good, settings, "first")
+    load.run(good, settings, "second")  # nothing new
+    assert sorted(r.path for r in load.read().collect()) == ["/f/1.json", "/f/2.json"]
+    load.run(bad, settings, "first")
+    assert load.read().count() == 0
+
+
+def test_commits_go_on_in_new_periods(spark, scratch_dir, monkeypatch):
+    from eventflow.sinks import versions
+
+    monkeypatch.setattr(versions, "COMMITS_PER_PERIOD", 3)
+    commits = versions.SliceCommits(spark, scratch_dir, "commits")
+    assert commits.latest().count() == 0
+    for number in range(11):
+        commits.commit(f"s{number % 7}", f"{number:04d}")
+    assert {r.slice: r.version for r in commits.latest().collect()} == {
+        f"s{k}": f"{k + 7 if k < 4 else k:04d}" for k in range(7)}
+    assert len(commits._periods()) > 3

@@ -43,7 +43,7 @@ def test_stream_equals_batch_across_restart_and_replay(spark, small_dir, scratch
     run_until_caught_up(stream(), fan_out_handler(tables, checkpoint), checkpoint)
     expected = expected_rows(messages)
     assert Counter(tuple(r) for r in tables.analytics_union().collect()) == expected
-    assert tables.purchased.read().select("batch_id").distinct().count() == 3
+    assert tables.purchased.read().select("slice").distinct().count() == 3
 
     # restart from the checkpoint: nothing new, nothing repeated
     run_until_caught_up(stream(), fan_out_handler(tables, checkpoint), checkpoint)
@@ -55,6 +55,11 @@ def test_stream_equals_batch_across_restart_and_replay(spark, small_dir, scratch
         spark.read.parquet(os.path.join(landing, "part-0"))), 0)
     assert Counter(tuple(r) for r in tables.analytics_union().collect()) == expected
 
+    # a batch that has no rows when it is delivered again leaves none of its old ones
+    for batch_id in range(3):
+        handler(messages.limit(0), batch_id)
+    assert tables.analytics_union().count() == 0
+
 
 def test_message_stream_reads_every_row_once(spark, small_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
@@ -93,15 +98,20 @@ def test_compaction_keeps_the_current_cells(spark, small_dir, scratch_dir):
     middle = messages.agg(F.expr("percentile_approx(seq, 0.5)")).collect()[0][0]
     _, first = split_batch(decoded_batch(messages.filter(F.col("seq") <= middle)))
     _, second = split_batch(decoded_batch(messages.filter(F.col("seq") > middle)))
-    write_keyed(tables, first, rules, "w1", 0)
-    tables.compact_store("0001")
-    write_keyed(tables, second, rules, "w1", 1)
-    write_keyed(tables, second.filter(F.col("seq") % 2 == 0), rules, "w2", 0)
+
+    def write(events, writer, batch):
+        with tables.batch(writer, batch) as version:
+            write_keyed(tables, events, rules, version)
+
+    write(first, "w1", 0)
+    tables.compact_store()
+    write(second, "w1", 1)
+    write(second.filter(F.col("seq") % 2 == 0), "w2", 0)
     from eventflow.operators.cells import current_cells
     from eventflow.streaming.outputs import store_order
 
     whole = current_cells(tables.cells.read(), order=store_order())
     assert Counter(tuple(r) for r in tables.current_store().collect()) == Counter(tuple(r) for r in whole.collect())
-    tables.compact_store("0002")
+    tables.compact_store()
     assert Counter(tuple(r) for r in tables.current_store().collect()) == Counter(tuple(r) for r in whole.collect())
     assert tables.store_inputs().count() == tables.current_store().count()

@@ -78,14 +78,16 @@ def _with_generated(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_fields: bool = False) -> DataFrame:
+def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_fields: bool = False,
+                     default_sku: Column | None = None) -> DataFrame:
     """Decode the JSON purchase payload in ``value_col``.
 
     Adds ``ts``, ``itemId``, ``sku``, ``userAccountId``, ``couponCode`` (null on
     error), ``error_code`` and ``error_message``.  With ``with_archive_fields``
     the same single parse also yields ``companyId`` (a path-safe company id or
     null) and ``event_ts`` (the payload time whenever the value is one object
-    with a valid ``ts``, even if other fields are broken).
+    with a valid ``ts``, even if other fields are broken).  ``default_sku`` is the sku of
+    an item that has none, or a null one.
     """
     staged = _parse_once(df, F.col(value_col), _purchase_schema(with_archive_fields), TEXT_LEAVES,
                          ["companyId"] if with_archive_fields else [])
@@ -101,10 +103,11 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
         supported_micros(F.col("__ts_raw")).alias("__ts_us"),
     )
     item = obj["item"]
+    sku = item["sku"] if default_sku is None else F.coalesce(item["sku"], F.when(item.isNotNull(), default_sku))
     required = {
         "ts": obj["ts"],
         "item.itemId": item["itemId"],
-        "item.sku": item["sku"],
+        "item.sku": sku,
         "userAccountId": obj["userAccountId"],
         "couponCode": obj["couponCode"],
     }
@@ -131,7 +134,7 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
     out = [
         F.when(ok, F.timestamp_micros(ts_us)).alias("ts"),
         F.when(ok, item["itemId"]).alias("itemId"),
-        F.when(ok, item["sku"]).alias("sku"),
+        F.when(ok, sku).alias("sku"),
         F.when(ok, obj["userAccountId"]).alias("userAccountId"),
         F.when(ok, obj["couponCode"]).alias("couponCode"),
         code.alias("error_code"),
@@ -207,14 +210,14 @@ def decode_settings(df: DataFrame, value_col: str = "value", fields: Sequence[st
 
 
 def decode_event_files(files_with_settings: DataFrame, value_col: str = "value",
-                       settings_error_col: str = "settings_error") -> DataFrame:
+                       settings_error_col: str = "settings_error", default_sku: Column | None = None) -> DataFrame:
     """Decode whole event files that carry the attached settings result.
 
     A settings error turns every file into ``bad_settings``; otherwise each
-    file's text is decoded exactly like one message.  The settings values do
-    not change events.
+    file's text is decoded exactly like one message.  The settings change no event unless
+    ``default_sku`` names one of them as the sku of items without one.
     """
-    decoded = decode_purchases(files_with_settings, value_col)
+    decoded = decode_purchases(files_with_settings, value_col, default_sku=default_sku)
     bad = F.col(settings_error_col).isNotNull()
     cols = [c for c in decoded.columns if c not in EVENT_COLUMNS + ["error_code", "error_message"]]
     return decoded.select(

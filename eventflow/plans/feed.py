@@ -19,6 +19,7 @@ from eventflow.operators.decode import (
     split_errors,
 )
 from eventflow.operators.feed import dedupe_redelivered, error_counts_by_hour, redelivery_by_day
+from eventflow.operators.profile import profile_fields
 from eventflow.operators.purchases import (
     coupon_usage_by_day,
     declared_routes,
@@ -81,6 +82,11 @@ def append_counted(dead_letters: PathTable, errors: DataFrame) -> list[tuple[str
     return [(code, count) for code, count in seen.get.items() if count]
 
 
+def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the unchecked payloads carry, with their types and since when."""
+    return profile_fields(read_messages(spark, folder))
+
+
 def extract_company_id(spark: SparkSession, folder: str) -> DataFrame:
     return extract_archive_fields(read_messages(spark, folder)).select("seq", "companyId")
 

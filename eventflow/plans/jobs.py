@@ -30,6 +30,7 @@ from eventflow.streaming.jobs import (
     run_until_caught_up,
 )
 from eventflow.streaming.outputs import IngestTables
+from eventflow.streaming.sales import HourlySales
 from eventflow.workspace import new_run_folder
 
 # Arrival day recomputed by the backfill example.
@@ -117,6 +118,15 @@ def archive_stream_job(spark: SparkSession, folder: str) -> DataFrame:
                        shard.alias("shard"), "file_name", "text")
 
 
+def hourly_item_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases by hour and item, counted from the feed as it arrives, with a restart from the checkpoint."""
+    run = new_run_folder(spark, "hourly-sales")
+    sales = HourlySales(spark, f"{run}/warehouse")
+    for _ in range(2):
+        sales.start(table_as_stream(spark, folder), f"{run}/checkpoint", availableNow=True).awaitTermination()
+    return sales.read()
+
+
 def combined_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """All outputs from one stream read; returns the row count of every output."""
     run = new_run_folder(spark, "combined")

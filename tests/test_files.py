@@ -52,7 +52,7 @@ def test_a_file_of_broken_utf8_is_malformed_and_stops_nothing(spark, scratch_dir
     for name, content in [("a", ok.encode()), ("b", ok.encode("latin-1"))]:
         with open(f"{scratch_dir}/{name}.json", "wb") as file:
             file.write(content)
-    decoded = decode_purchases(landed_files(spark, f"{scratch_dir}/*.json")).orderBy("path")
+    decoded = decode_purchases(landed_files(spark, scratch_dir, "/*.json")).orderBy("path")
     assert [(r.error_code, r.itemId) for r in decoded.collect()] == [(None, "é"), ("malformed_json", None)]
 
 
@@ -82,3 +82,38 @@ def test_commits_go_on_in_new_periods(spark, scratch_dir, monkeypatch):
     assert {r.slice: r.version for r in commits.latest().collect()} == {
         f"s{k}": f"{k + 7 if k < 4 else k:04d}" for k in range(7)}
     assert len(commits._periods()) > 3
+
+
+def test_a_landing_folder_is_loaded_whole(spark, scratch_dir):
+    import os
+
+    from eventflow.plans.files import LandingFolderLoad
+    from eventflow.sources.files import list_files
+
+    def event(item):
+        return f'{{"ts":"2025-03-10T00:00:00Z","item":{item},"userAccountId":"u","couponCode":""}}'.encode()
+
+    both, none = event('{"itemId":"i","sku":"s"}'), event('{"itemId":"i"}')
+    contents = {"/in/d=1/_a.json": both, "/in/d=1/.b.json": event('{"itemId":"i","sku":null}'), "/in/d=1/c.json": none,
+                "/in/d=2/empty.json": b"", "/in/d=2/e.json": both.replace(b'"u"', "é".encode("latin-1")),
+                "/in/d=2/f.JSON": both, "/in/d=2/g/h.json": both, "/in/i.json": both, "/set/s.json": b'{"hoo":"x"}'}
+    for path, content in contents.items():
+        os.makedirs(os.path.dirname(scratch_dir + path), exist_ok=True)
+        with open(scratch_dir + path, "wb") as file:
+            file.write(content)
+    matched = ["/in/d=1/.b.json", "/in/d=1/_a.json", "/in/d=1/c.json", "/in/d=2/e.json", "/in/d=2/empty.json"]
+    found = list_files(spark, scratch_dir, "/in/*/*.json").collect()
+    assert sorted((r.path, r.length) for r in found) == [(path, len(contents[path])) for path in matched]
+    assert list_files(spark, scratch_dir, "/nowhere/*/*.json").count() == 0
+
+    load = LandingFolderLoad(spark, scratch_dir + "/tables")
+    with pytest.raises(SettingsNotUnique):
+        load.run(scratch_dir, "first", "/in/*/*.json", "/set/none*.json")
+    assert load.read().count() == 0
+    for default_sku, skus in (("hoo", ["x", "s", "x"]), (None, [None, "s", None])):
+        load.run(scratch_dir, "first", "/in/*/*.json", "/set/*.json", default_sku)
+        rows = sorted(load.read().collect(), key=lambda r: r.path)
+        assert [r.path for r in rows] == matched
+        assert [r.sku for r in rows[:3]] == skus
+        assert [r.code for r in rows[3:]] == ["malformed_json"] * 2 and rows[4].raw == ""
+        assert rows[3].raw.startswith('{"ts"') and "\ufffd" in rows[3].raw

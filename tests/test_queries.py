@@ -441,3 +441,39 @@ def test_campaign_results(spark, folder):
         expected[c["campaign_id"]] = (c["name"], len(within), len({e[3] for e in within}), sum(e[4] != "" for e in within))
     assert any(n for _, n, _, _ in expected.values())
     same(store.campaign_results(spark, folder), [(i, *rest) for i, rest in expected.items()])
+
+
+def test_hourly_item_sales(spark, folder):
+    sold = defaultdict(set)
+    for m in brute.messages(folder):
+        code, ts, item, *_ = brute.decode(m["value"])
+        if code is None:
+            sold[ts // brute.HOUR_US * brute.HOUR_US, item].add(m["message_id"])
+    same(jobs.hourly_item_sales(spark, folder), [(*key, len(ids)) for key, ids in sold.items()])
+
+
+def test_payload_fields(spark, folder):
+    import json
+
+    def refuse(text):
+        raise ValueError(text)
+
+    def walk(prefix, pairs):
+        for name, value in pairs:
+            kind = {str: "string", int: "number", bool: "boolean", type(None): "null", list: "array", tuple: "object"}[type(value)]
+            yield prefix + name, kind
+            if kind == "object":
+                yield from walk(f"{prefix}{name}.", value)
+
+    seen = defaultdict(list)
+    for m in brute.messages(folder):
+        try:  # objects become tuples of pairs, so names that occur twice stay
+            pairs = json.loads((m["value"] or "").strip(" \t\r\n"), object_pairs_hook=tuple, parse_constant=refuse,
+                               parse_int=lambda _: 0, parse_float=lambda _: 0)
+        except ValueError:
+            continue
+        if type(pairs) is tuple:
+            for field in set(walk("", pairs)):
+                seen[field].append(brute.micros(m["arrival_ts"]))
+    assert len(seen) > 6
+    same(feed.payload_fields(spark, folder), [(*field, len(at), min(at), max(at)) for field, at in seen.items()])

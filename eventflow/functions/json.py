@@ -18,8 +18,7 @@ input, accepts a byte-order mark and rewrites numbers (``1.10`` becomes
 
 Every requested field is read as text: strings are unescaped, booleans and
 named numbers keep their JSON text and nested objects come back as compact
-JSON text.  A field name written with ``\\u`` escapes is still found, but its
-number is not quoted and its value counts as no string in :func:`string_only`.
+JSON text.  Field names may be written with ``\\u`` escapes.
 """
 
 from __future__ import annotations
@@ -66,8 +65,12 @@ def text_fields_schema(fields: Sequence[str]) -> T.StructType:
 
 
 def _before_value(names: Sequence[str]) -> str:
-    """Pattern of a field name with its colon; escaped quotes inside strings never match it."""
-    return rf'"(?:{"|".join(names)})"[ \t\r\n]*:[ \t\r\n]*'
+    """Pattern of a field name with its colon; escaped quotes inside strings never match it.
+
+    Each letter may also stand as its escape.
+    """
+    spelled = ["".join(rf"(?:{letter}|\\u00(?i:{ord(letter):02x}))" for letter in name) for name in names]
+    return rf'"(?:{"|".join(spelled)})"[ \t\r\n]*:[ \t\r\n]*'
 
 
 def parse_object(value: Column, schema: T.StructType, numbers_in: Sequence[str] = (),

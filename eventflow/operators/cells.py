@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.keys import (
@@ -157,3 +157,30 @@ def cells_in_time_range(cells: DataFrame, lo_ms: int, hi_ms: int) -> DataFrame:
         zero_led = (key >= F.lit(b"0")) & (key < F.lit(b"1"))
         return cells.filter(within | zero_led).filter(exact)
     return cells.filter(exact)
+
+
+def key_ranges(keys: DataFrame, ranges: int = 16) -> DataFrame:
+    """Cut keys into at most so many ranges of about equal size: (range_no, from_key, to_key, cells).
+
+    ``keys`` holds counted keys as :func:`counted_keys` gives them, stored.  A range begins at from_key and ends before
+    to_key, which are null at the outer ends.  It has at most its even share of the rows and those of its last key.
+    """
+    parts = keys.groupBy("part").agg(F.sum("cells").alias("size"))  # one row for each task that sorted keys
+    in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("part", F.coalesce(F.sum("size").over(in_order), F.lit(0)).alias("before"))
+    within = Window.partitionBy("part").orderBy("row_key").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("before") + F.coalesce(F.sum("cells").over(within), F.lit(0))
+    placed = keys.join(F.broadcast(before), "part").withColumn("at", at)
+    total = keys.agg(F.sum("cells")).scalar()
+    cut = placed.groupBy(F.call_function("div", F.col("at") * ranges, total).alias("cut")).agg(
+        F.min("row_key").alias("first"), F.sum("cells").alias("cells"))
+    by_cut = Window.orderBy("cut")  # a row for each range
+    number = F.row_number().over(by_cut) - 1
+    return cut.select(number.alias("range_no"), F.when(number > 0, F.col("first")).alias("from_key"),
+                      F.lead("first").over(by_cut).alias("to_key"), "cells")
+
+
+def counted_keys(cells: DataFrame) -> DataFrame:
+    """Row keys with their numbers of cells, sorted over all tasks; ``part`` numbers the tasks in the order of the keys."""
+    counts = cells.groupBy("row_key").agg(F.count("*").alias("cells"))
+    return counts.repartitionByRange("row_key").withColumn("part", F.spark_partition_id())

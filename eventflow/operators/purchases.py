@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from eventflow.functions.time import MICROS_PER_DAY, millis_timestamp
 from eventflow.schemas import PURCHASED_ITEM_TABLE, USED_COUPON_TABLE
 
+YEAR = 365 * MICROS_PER_DAY
+
 
 class CampaignRules:
     """Campaign terms and limited items, applied to event frames in one lazy plan.
 
     Both lists become join sides with at most one match for each event: the
-    terms as disjoint intervals within UTC days, the items as distinct ids.
-    Spark decides from their bytes whether to broadcast them.
+    terms as disjoint intervals within UTC days, long ones within years of 365 days, the
+    items as distinct ids.  Spark decides from their bytes whether to broadcast them.
     """
 
     def __init__(self, terms: DataFrame, limited: DataFrame, start_col: str = "start_ts", end_col: str = "end_ts",
@@ -25,14 +27,19 @@ class CampaignRules:
         spans = terms.select(F.unix_micros(F.col(start_col)).alias("start_us"), F.unix_micros(F.col(end_col)).alias("end_us"))
         # Open-ended terms reduce to one bound: the earliest start among them.
         self.open_start = spans.filter(F.col("end_us").isNull()).agg(F.min("start_us"))
-        self.day_terms = _terms_by_day(spans.filter(F.col("end_us") > F.col("start_us")))
+        spans = spans.filter(F.col("end_us") > F.col("start_us"))
+        long = F.col("end_us") - F.col("start_us") > YEAR
+        self.terms = [(MICROS_PER_DAY, _disjoint(spans.filter(~long), MICROS_PER_DAY)), (YEAR, _disjoint(spans.filter(long), YEAR))]
         self.ids = limited.select(F.col(id_col).alias("__limited_id")).where(F.col("__limited_id").isNotNull()).distinct()
 
     def in_campaign(self, events: DataFrame, ts_col: str = "ts", out_col: str = "in_campaign") -> DataFrame:
         us = F.unix_micros(F.col(ts_col))
-        within = (F.floor(us / F.lit(MICROS_PER_DAY)) == F.col("__day")) & (us >= F.col("__start")) & (us < F.col("__end"))
-        joined = events.join(self.day_terms, within, "left")
-        flag = F.col("__day").isNotNull() | F.coalesce(us >= self.open_start.scalar(), F.lit(False))
+        joined, flag = events, F.coalesce(us >= self.open_start.scalar(), F.lit(False))
+        for width, terms in self.terms:
+            part, start, end = [f"__{name}_{width}" for name in ("part", "start", "end")]
+            terms = terms.toDF(part, start, end)
+            joined = joined.join(terms, (_part(us, width) == F.col(part)) & (us >= F.col(start)) & (us < F.col(end)), "left")
+            flag = flag | F.col(part).isNotNull()
         return joined.select(*[events[c] for c in events.columns], flag.alias(out_col))
 
     def is_limited(self, events: DataFrame, item_col: str = "itemId", out_col: str = "is_limited") -> DataFrame:
@@ -45,21 +52,25 @@ class CampaignRules:
         return in_term.join(self.ids, in_term[item_col] == self.ids["__limited_id"], "left_anti")
 
 
-def _terms_by_day(spans: DataFrame) -> DataFrame:
-    """Finite terms cut at UTC midnights and merged within each day, so that an instant lies in at most one row."""
-    first = F.floor(F.col("start_us") / F.lit(MICROS_PER_DAY))
-    last = F.floor((F.col("end_us") - 1) / F.lit(MICROS_PER_DAY))
-    day_start = F.col("__day") * F.lit(MICROS_PER_DAY)
-    cut = spans.select(F.explode(F.sequence(first, last)).alias("__day"), "start_us", "end_us").select(
-        "__day",
-        F.greatest("start_us", day_start).alias("start"),
-        F.least("end_us", day_start + F.lit(MICROS_PER_DAY)).alias("end"),
+def _part(us: Column, width: int) -> Column:
+    """Number of the stretch of ``width`` microseconds, counted from 1970, that holds an instant."""
+    return F.call_function("div", us - F.pmod(us, F.lit(width)), F.lit(width))
+
+
+def _disjoint(spans: DataFrame, width: int) -> DataFrame:
+    """Terms cut where stretches of ``width`` begin and merged within each, so that an instant lies in at most one row."""
+    begin = F.col("part") * F.lit(width)
+    parts = F.explode(F.sequence(_part(F.col("start_us"), width), _part(F.col("end_us") - 1, width)))
+    cut = spans.select(parts.alias("part"), "start_us", "end_us").select(
+        "part",
+        F.greatest("start_us", begin).alias("start"),
+        F.least("end_us", begin + F.lit(width)).alias("end"),
     ).distinct()
-    in_order = Window.partitionBy("__day").orderBy("start", "end")
+    in_order = Window.partitionBy("part").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = cut.withColumn("apart", F.when(F.col("start") <= reached, 0).otherwise(1))
     return (apart.withColumn("island", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("__day", "island").agg(F.min("start").alias("__start"), F.max("end").alias("__end")).drop("island"))
+            .groupBy("part", "island").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("island"))
 
 
 def in_campaign(events: DataFrame, terms: DataFrame, ts_col: str = "ts", out_col: str = "in_campaign",
@@ -90,30 +101,48 @@ def eligible_events(events: DataFrame, terms: DataFrame, limited: DataFrame, ts_
     return CampaignRules(terms, limited).eligible(events, ts_col, item_col)
 
 
-def _utc_day(ts_col: str) -> Column:
-    """Days since 1970 in UTC, whatever the session time zone."""
-    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(MICROS_PER_DAY))
+def purchases_of_campaigns(purchases: DataFrame, terms: DataFrame) -> DataFrame:
+    """A row for each purchase and campaign whose term holds it: purchases' columns and ``campaign_id``.
+
+    Terms meet purchases by UTC day, those of over a year by year, open-ended ones up to the last purchase.
+    ``purchases`` is read three times, so pass a stored table.
+    """
+    start, end, ts = (F.unix_micros(c) for c in ("start_ts", "end_ts", "ts"))
+    last = purchases.agg(F.max(ts)).scalar()
+    listed = terms.select("campaign_id", start.alias("start_us"), F.coalesce(end, last + 1).alias("end_us")).distinct()
+    listed = listed.where("start_us < end_us")
+    long = F.col("end_us") - F.col("start_us") > YEAR
+    found = []
+    for width, some in ((MICROS_PER_DAY, listed.where(~long)), (YEAR, listed.where(long))):
+        parts = F.explode(F.sequence(_part(F.col("start_us"), width), _part(F.col("end_us") - 1, width)))
+        within = purchases.withColumn("__part", _part(ts, width)).join(some.withColumn("__part", parts), "__part")
+        found.append(within.where((ts >= F.col("start_us")) & (ts < F.col("end_us"))).select(*purchases.columns, "campaign_id"))
+    return found[0].unionByName(found[1])
 
 
 def campaign_results(purchases: DataFrame, terms: DataFrame) -> DataFrame:
     """Purchases, distinct buyers and coupon uses of each campaign; campaigns without any stay with zeros.
 
-    A purchase counts in every campaign whose term holds it. Terms meet purchases by UTC day, open-ended
-    ones up to the last purchase. ``purchases`` is read twice, so pass a stored table.
+    A purchase counts in every campaign whose term holds it. Pass stored purchases, as they are read several times.
     """
-    listed = terms.select("campaign_id", "name", "start_ts", "end_ts").distinct()
-    until = F.least(F.col("end_ts"), purchases.agg(F.max("ts")).scalar())
-    days = listed.withColumn("until", until).where("start_ts <= until").select(
-        "campaign_id", "start_ts", "end_ts", F.explode(F.sequence(_utc_day("start_ts"), _utc_day("until"))).alias("day"))
-    within = purchases.withColumn("day", _utc_day("ts")).join(days, "day").where(
-        "ts >= start_ts and (end_ts is null or ts < end_ts)")
-    counts = within.groupBy("campaign_id").agg(
+    counts = purchases_of_campaigns(purchases, terms).groupBy("campaign_id").agg(
         F.count("*").alias("purchases"), F.count_distinct("userAccountId").alias("buyers"),
         F.count_if(F.col("couponCode") != "").alias("coupon_purchases"))
-    names = listed.select("campaign_id", "name").distinct()
+    names = terms.select("campaign_id", "name").distinct()
     return names.join(counts, "campaign_id", "left").fillna(0, ["purchases", "buyers", "coupon_purchases"])
 
 
+def double_purchases(events: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Chains of purchases of one item by one buyer, each at most ``gap_seconds`` after the one before.
+
+    Returns chains of two purchases or more: (userAccountId, itemId, first_ts, last_ts, purchases).
+    """
+    chain = F.session_window("ts", f"{gap_seconds} seconds")  # a purchase exactly at a session's end still belongs to it
+    chains = events.groupBy("userAccountId", "itemId", chain).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("purchases"))
+    return chains.where("purchases > 1").drop("session_window")
+
+
 def purchased_items(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Purchased-item table rows: time floored to the millisecond, user, item id, SKU."""
     return events.select(

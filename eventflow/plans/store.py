@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.cells import (
     cells_in_time_range,
+    counted_keys,
     current_cells,
     events_from_cells,
     key_collisions,
+    key_ranges,
     make_cells,
     quarantine_rows,
     route_wide_rows,
@@ -19,9 +21,11 @@ from eventflow.operators.cells import (
 )
 from eventflow.operators.decode import decode_purchases, split_errors
 from eventflow.operators.feed import dedupe_redelivered
+from eventflow.operators.buyers import BuyerSummaries
 from eventflow.operators.purchases import (
     CampaignRules,
     campaign_results as results_of,
+    double_purchases as chains_of,
     eligible_events,
     in_campaign,
     is_limited_time,
@@ -64,13 +68,42 @@ def events_limited_time(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("seq", "itemId", "is_limited")
 
 
-def campaign_results(spark: SparkSession, folder: str) -> DataFrame:
-    """What each campaign brought: redelivered messages count once, limited-time items not at all."""
+def campaign_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored purchases that campaigns can claim: redelivered messages count once, limited-time items not at all."""
     _, events = split_errors(decode_purchases(dedupe_redelivered(read_messages(spark, folder))))
     flagged = is_limited_time(events, limited_items(spark, folder))
     stored = new_run_folder(spark, "campaign-purchases")
     flagged.where("not is_limited").select("ts", "userAccountId", "couponCode").write.parquet(stored)
-    return results_of(spark.read.parquet(stored), campaign_terms(spark, folder))
+    return spark.read.parquet(stored)
+
+
+def campaign_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign brought."""
+    return results_of(campaign_purchases(spark, folder), campaign_terms(spark, folder))
+
+
+def campaign_shared_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers any two campaigns share, from daily summaries; the purchases come in two loads."""
+    purchases = campaign_purchases(spark, folder)
+    terms = campaign_terms(spark, folder)
+    summaries = BuyerSummaries(spark, new_run_folder(spark, "buyer-summaries"))
+    later = F.col("ts") >= purchases.agg(F.percentile_approx("ts", 0.5)).scalar()
+    for load, part in (("earlier", purchases.where(~later)), ("later", purchases.where(later))):
+        summaries.add(load, part, terms)
+    return summaries.shared(terms.select("campaign_id").distinct())
+
+
+def double_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of the same item by the same buyer within a minute, though they came as messages of their own."""
+    _, events = split_errors(decode_purchases(dedupe_redelivered(read_messages(spark, folder))))
+    return chains_of(events)
+
+
+def store_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen ranges of store keys with about as many cells each, for loading or exporting the store in parallel."""
+    keys = new_run_folder(spark, "counted-keys")
+    counted_keys(stored_cells(spark, folder)).write.parquet(keys)
+    return key_ranges(spark.read.parquet(keys))
 
 
 def eligible(spark: SparkSession, folder: str) -> DataFrame:

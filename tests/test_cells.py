@@ -63,3 +63,25 @@ def test_key_range_scan(spark):
                                    (b"abc:d",), (b"1740009600001",), (b"0001740009600001:e",)], "row_key binary")
     got = sorted(bytes(r.row_key) for r in cells_in_time_range(cells, 1740009600000, 1740096000000).collect())
     assert got == [b"0001740009600001:e", b"1740009600000:a", b"1740095999999:b"]
+
+
+def test_key_ranges_are_even_and_adjoin(spark, scratch_dir):
+    import random
+
+    from eventflow.operators.cells import counted_keys, key_ranges
+
+    rng = random.Random(3)
+    keys = [str(rng.randrange(10**12, 10**12 + 5000)).encode() for _ in range(4000)]
+    keys += [b"hot"] * 900 + [b"", b"\xff\x00", b"\x7f", b":", b"1" * 40]
+    cells = spark.createDataFrame([(k,) for k in keys], "row_key binary").repartition(5)
+    counted_keys(cells).write.parquet(scratch_dir + "/keys")
+    ranges = key_ranges(spark.read.parquet(scratch_dir + "/keys")).orderBy("range_no").collect()
+    assert [r.range_no for r in ranges] == list(range(len(ranges))) and 10 < len(ranges) <= 16
+    ends = [r.to_key for r in ranges]
+    assert ranges[0].from_key is None and ends[-1] is None and ends[:-1] == [r.from_key for r in ranges[1:]]
+    for r in ranges:
+        inside = [k for k in keys if (r.from_key is None or k >= r.from_key) and (r.to_key is None or k < r.to_key)]
+        assert len(inside) == r.cells > 0
+        assert r.cells <= 1.2 * len(keys) / 16 + max(inside.count(k) for k in set(inside))
+    counted_keys(cells.limit(0)).write.parquet(scratch_dir + "/none")
+    assert key_ranges(spark.read.parquet(scratch_dir + "/none")).count() == 0

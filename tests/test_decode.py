@@ -149,3 +149,10 @@ def test_company_must_be_a_string(spark):
 def test_unknown_fields_of_any_size_are_ignored(spark):
     deep, long = "[" * 1100 + "]" * 1100, "9" * 1200
     assert codes(spark, [OK[:-1] + f',"x":{x}}}' for x in (deep, long)]) == [None, None]
+
+
+def test_escaped_field_names_are_names_like_others(spark):
+    value = (r'{"\u0074s":"2025-03-10T00:00:00Z","item":{"item\u0049d":1.10,"s\u006Bu":2.0},"userAccountId":1e2,'
+             r'"couponCode":"","\u0063ompanyId":"c"}')
+    row = decode_purchases(messages_frame(spark, [value]), with_archive_fields=True).collect()[0]
+    assert (row.error_code, row.itemId, row.sku, row.userAccountId, row.companyId) == (None, "1.10", "2.0", "1e2", "c")

@@ -117,3 +117,40 @@ def test_campaign_results(spark):
     assert len(got) == 6 and {r.campaign_id: tuple(r)[2:] for r in got} == expected
     nothing = P.campaign_results(bought.limit(0), listed).collect()
     assert len(nothing) == 6 and all(tuple(r)[2:] == (0, 0, 0) for r in nothing)
+
+
+def test_terms_and_events_in_far_years_cost_little(spark):
+    ev = events(spark, [(1, t(5), "a", "s", "u", ""), (2, dt.datetime(9998, 5, 1, tzinfo=UTC), "a", "s", "u", "c"),
+                        (3, t(2), "a", "s", "v", ""), (4, dt.datetime(1600, 1, 1, tzinfo=UTC), "a", "s", "v", "")])
+    end = dt.datetime(9999, 12, 1, tzinfo=UTC)
+    tm = terms(spark, [(t(4), end), (t(5), end), (t(5), None), (t(6), t(7)), (dt.datetime(1599, 12, 31, tzinfo=UTC), t(1))])
+    assert {r.seq: r.in_campaign for r in in_campaign(ev, tm).collect()} == {1: True, 2: True, 3: False, 4: True}
+    assert sum(rows.count() for _, rows in P.CampaignRules(tm, spark.createDataFrame([], "item_id string")).terms) < 20_000
+    got = {r.campaign_id: r.purchases for r in P.campaign_results(ev, tm).collect()}
+    assert got == {0: 2, 1: 2, 2: 2, 3: 0, 4: 1}
+
+
+def test_double_purchases_form_chains(spark):
+    def at(seconds, micros=0):
+        return t(4, 23) + dt.timedelta(minutes=58, seconds=seconds, microseconds=micros)
+
+    rows = [(at(0), "a", "u"), (at(60), "a", "u"), (at(120), "a", "u"), (at(180, 1), "a", "u"), (at(180, 1), "a", "u"),
+            (at(0), "A", "u"), (at(61), "A", "u"), (at(5), "a", "v"), (at(6), "b", "v")]
+    ev = events(spark, [(i, when, item, "s", user, "") for i, (when, item, user) in enumerate(rows)])
+    got = {tuple(r) for r in P.double_purchases(ev).collect()}
+    assert {(u, i, n) for u, i, _, _, n in got} == {("u", "a", 3), ("u", "a", 2)}
+    assert len({r[2] for r in got}) == 2
+
+
+def test_shared_buyers_with_empty_ids_and_empty_campaigns(spark, scratch_dir):
+    from eventflow.operators.buyers import BuyerSummaries
+
+    ev = events(spark, [(k, t(5 + k % 3), "a", "s", f"u{k % 700}", "") for k in range(900)] + [(0, t(5), "a", "s", "", "")])
+    tm = terms(spark, [(t(4), t(6)), (t(5), None), (t(1), t(2)), (t(4), t(6))])
+    summaries = BuyerSummaries(spark, scratch_dir)
+    for load in ("one", "two", "one"):
+        summaries.add(load, ev, tm)
+    got = {(r.campaign_a, r.campaign_b): r.shared_buyers for r in summaries.shared(tm.select("campaign_id")).collect()}
+    early = {r.userAccountId for r in ev.collect() if r.ts.day == 5}
+    n = len(early)
+    assert got == {(0, 1): n, (0, 2): 0, (0, 3): n, (1, 2): 0, (1, 3): n, (2, 3): 0}

@@ -477,3 +477,49 @@ def test_payload_fields(spark, folder):
                 seen[field].append(brute.micros(m["arrival_ts"]))
     assert len(seen) > 6
     same(feed.payload_fields(spark, folder), [(*field, len(at), min(at), max(at)) for field, at in seen.items()])
+
+
+def first_deliveries(folder):
+    first = {}
+    for m in brute.messages(folder):
+        if m["message_id"] not in first or m["seq"] < first[m["message_id"]]["seq"]:
+            first[m["message_id"]] = m
+    decoded = [brute.decode(m["value"]) for m in first.values()]
+    return [event for code, *event in decoded if code is None]  # ts, item, sku, user, coupon
+
+
+def test_double_purchases(spark, folder):
+    times, expected = defaultdict(list), []
+    for ts, item, _, user, _ in first_deliveries(folder):
+        times[user, item].append(ts)
+    for key, at in times.items():
+        chain = []
+        for ts in [*sorted(at), None]:
+            if chain and (ts is None or ts - chain[-1] > 60_000_000):
+                if len(chain) > 1:
+                    expected.append((*key, chain[0], chain[-1], len(chain)))
+                chain = []
+            chain.append(ts)
+    same(store.double_purchases(spark, folder), expected)
+
+
+def test_campaign_shared_buyers(spark, folder):
+    limited = {i["item_id"] for i in brute.table(folder, "limited_items")}
+    bought = [(e[0], e[3]) for e in first_deliveries(folder) if e[1] not in limited]
+    buyers = {}
+    for c in brute.table(folder, "campaign_terms"):
+        start, end = brute.micros(c["start_ts"]), c["end_ts"] and brute.micros(c["end_ts"])
+        buyers[c["campaign_id"]] = {user for ts, user in bought if start <= ts and (end is None or ts < end)}
+    got = {tuple(r)[:2]: r[2] for r in rows_of(store.campaign_shared_buyers(spark, folder))}
+    assert set(got) == {(a, b) for a in buyers for b in buyers if a < b}
+    for (a, b), shared in got.items():
+        assert abs(shared - len(buyers[a] & buyers[b])) <= 0.02 * len(buyers[a] | buyers[b])
+
+
+def test_store_key_ranges(spark, folder):
+    keys = sorted(bytes(c["row_key"]) for c in brute.table(folder, "stored_cells"))
+    ranges = sorted(rows_of(store.store_key_ranges(spark, folder)))
+    assert len(ranges) == 16 and sum(r[3] for r in ranges) == len(keys)
+    for _, start, end, cells in ranges:
+        inside = Counter(k for k in keys if (start is None or k >= start) and (end is None or k < end))
+        assert inside.total() == cells <= 1.2 * len(keys) / 16 + max(inside.values())

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,12 +92,15 @@ def repair(given: list[int], start: int, end: int | None) -> list[tuple[int, Ste
 
 
 def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[dict], bool, bool]]:
-    """Rows of a sorted partition by conversation, and whether it is the partition's first or last."""
+    """Rows of a sorted partition by conversation, and whether it is the partition's first or last.
+
+    A task may read several partitions in a row; a conversation that runs on from one to the next comes in two pieces.
+    """
     rows: list[dict] = []
     first = True
     for batch in batches:
         for row in batch.to_pylist():
-            if rows and row["conv_id"] != rows[0]["conv_id"]:
+            if rows and (row["conv_id"], row["part"]) != (rows[0]["conv_id"], rows[0]["part"]):
                 yield rows[0]["conv_id"], rows, first, False
                 first, rows = False, []
             rows.append(row)
@@ -114,16 +116,16 @@ def _cut_conversations(ordered: DataFrame) -> dict[tuple[int, int | None], tuple
     """
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
         for conv_id, rows, first, last in _conversations(batches):
             if first or last:
+                part = rows[0]["part"]
                 costs = compose([role_number(row["role"]) for row in rows]).ravel()
                 yield pa.RecordBatch.from_pydict(
                     {"part": pa.array([part]), "conv_id": pa.array([conv_id], pa.int64()), "costs": pa.array([costs])}
                 )
 
     pieces: dict[int | None, list[tuple[int, np.ndarray]]] = {}
-    found = ordered.select("conv_id", "role").mapInArrow(edges, "part long, conv_id long, costs array<double>")
+    found = ordered.select("conv_id", "role", "part").mapInArrow(edges, "part long, conv_id long, costs array<double>")
     for part, conv_id, costs in sorted(found.collect(), key=lambda row: row[0]):
         pieces.setdefault(conv_id, []).append((part, np.array(costs).reshape(4, 4)))
     states: dict[tuple[int, int | None], tuple[int, int | None]] = {}
@@ -158,14 +160,15 @@ def format_chats(turns: DataFrame) -> DataFrame:
         turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
         .repartitionByRange(*columns)
         .sortWithinPartitions(*columns)
+        .withColumn("part", F.spark_partition_id())
         .checkpoint()
     )
     states = _cut_conversations(ordered)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, out = TaskContext.get().partitionId(), []
+        out = []
         for conv_id, rows, _, _ in _conversations(batches):
-            start, end, last = states.get((part, conv_id), (START, None, True))
+            start, end, last = states.get((rows[0]["part"], conv_id), (START, None, True))
             path = repair([role_number(row["role"]) for row in rows], start, end)
             before = start
             for row, (role, (cost, action, inserted)) in zip(rows, path, strict=True):

@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found by a suffix automaton of all test items.
 
 The automaton reads a document's words one after the other and always knows the longest run of
-words, ending here, that also stands in some test item. Benchmarks are small next to a corpus: their
-automaton goes to every task, up to a stated size. Words that no item has lead to its start, so
-only runs of known words, found by numpy, are read word by word.
+words, ending here, that also stands in some test item. The automaton goes to every task. Its size is bounded:
+the items of a large benchmark are dealt to several automata, which read the corpus one after the
+other and add to the same marks. Words that no item has lead to an automaton's start, so only runs of
+known words, found by numpy, are read word by word.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.columns import with_columns
+from eventflow.llm.columns import free_name, with_columns
+from eventflow.llm.interim import written
 from eventflow.llm.words import LETTERS_AND_DIGITS, blocks, hash_words, text_bytes
 
-MAX_BENCHMARK_BYTES = 64_000_000
+#: Bytes of items in one automaton, which takes about a hundred times as much memory, unless one item is longer.
+ITEM_BYTES = 1_000_000
 
 
 class SuffixAutomaton:
@@ -114,12 +117,9 @@ class SuffixAutomaton:
         return spans, found
 
 
-def _item_words(benchmark: DataFrame) -> tuple[list, list[list[int]]]:
-    """Item ids and hashed words, refused beyond the size that every task can hold."""
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).head()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark's {size} bytes are more than {MAX_BENCHMARK_BYTES}; check it in parts")
-    rows = benchmark.select("item_id", "text").where("text is not null").collect()
+def _item_words(items: DataFrame) -> tuple[list, list[list[int]]]:
+    """Item ids and hashed words."""
+    rows = items.collect()
     hashes, offsets = hash_words(pa.array([row[1] for row in rows], pa.large_string()), LETTERS_AND_DIGITS, lower=True)
     return [row[0] for row in rows], [hashes[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
@@ -142,52 +142,84 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     passages), items (ids of the items, as sorted strings) and clean_text (the text without the hit
     words and what lies between them; null if the text is null); columns of docs with these names
     are replaced. Null and empty texts and items have no words. An empty benchmark hits nothing.
-    Items that share an id are named once. The benchmark may have 64 MB of text.
+    Items that share an id are named once. For each further megabyte of items, the documents are stored
+    with their marks and read once more.
     """
-    ids, items = _item_words(benchmark)
-    automaton = SuffixAutomaton(items, window)
-    vocabulary = np.unique(np.array([word for words in items for word in words], dtype=np.uint64))
+    items = benchmark.select("item_id", "text").where("text is not null")
+    groups = 1 + (items.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // ITEM_BYTES
+    group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))
+    own = docs.drop("n_words", "n_hit", "items", "clean_text")
+    marks = free_name(own, "marks")
+    marked, more = own, f"`{marks}` struct<items:array<string>,spans:array<array<int>>>"
+    for number in range(groups - 1):
+        find = _marker(marked, items.where(group == number), window, marks, last=False)
+        marked = written(marked.mapInArrow(find, with_columns(own, more)), "marked")
+    result = with_columns(own, "n_words long, n_hit long, items array<string>, clean_text string")
+    return marked.mapInArrow(_marker(marked, items.where(group == groups - 1), window, marks, last=True), result)
+
+
+def _marker(docs: DataFrame, items: DataFrame, window: int, marks: str, last: bool):
+    """mapInArrow function: mark the passages of some items, besides those marked before; the last one sums up."""
+    ids, words = _item_words(items)
+    automaton = SuffixAutomaton(words, window)
+    vocabulary = np.unique(np.array([word for item in words for word in item], dtype=np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast((automaton, vocabulary))
     names = [None if x is None else str(x) for x in ids]
-    own = docs.drop("n_words", "n_hit", "items", "clean_text")
+    again = marks in docs.columns
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, vocabulary = shared.value
         vocabulary = pd.Index(vocabulary)
         for batch in batches:
             for first, texts in blocks(batch["text"]):
+                out = batch.slice(first, len(texts))
                 hashes, offsets = hash_words(texts, LETTERS_AND_DIGITS, lower=True)
                 hit = np.zeros(len(hashes) + 1, dtype=np.int64)
-                found: dict[int, set[int]] = {}
+                found: dict[int, set[str]] = {}
+                if again:
+                    for text, before in enumerate(out[marks].to_pylist()):
+                        if before["spans"]:
+                            _add(hit, np.array(before["spans"]) + offsets[text])
+                            found[text] = set(before["items"])
+                    out = out.drop_columns([marks])
                 for start, end in zip(*_long_runs(vocabulary.get_indexer(hashes) >= 0, offsets, automaton.least), strict=True):
-                    spans, items = automaton.read(hashes[start:end].tolist())
+                    spans, of = automaton.read(hashes[start:end].tolist())
                     if spans:
-                        a, b = np.array(spans).T + start
-                        np.add.at(hit, a, 1)
-                        np.subtract.at(hit, b, 1)
-                        found.setdefault(int(np.searchsorted(offsets, start, side="right")) - 1, set()).update(items)
+                        _add(hit, np.array(spans) + start)
+                        text = int(np.searchsorted(offsets, start, side="right")) - 1
+                        found.setdefault(text, set()).update(names[i] for i in of if names[i] is not None)
                 hit = np.cumsum(hit[:-1]) > 0
-                total = np.concatenate([[0], np.cumsum(hit)])[offsets]
-                clean = batch["text"].slice(first, len(texts))
-                if found:
-                    clean = clean.to_pylist()
-                    for text in found:
-                        clean[text] = _without(texts.slice(text, 1), hit[offsets[text] : offsets[text + 1]])
-                out = batch.slice(first, len(texts))
-                of = [sorted({names[i] for i in found.get(k, ()) if names[i] is not None}) for k in range(len(texts))]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *out.columns,
-                        pa.array(np.diff(offsets), pa.int64()),
-                        pa.array(np.diff(total), pa.int64()),
-                        pa.array(of, pa.list_(pa.string())),
-                        pa.array(clean, pa.string()),
-                    ],
-                    names=[*out.schema.names, "n_words", "n_hit", "items", "clean_text"],
-                )
-
-    result = with_columns(own, "n_words long, n_hit long, items array<string>, clean_text string")
-    return own.mapInArrow(mark, result)
+                named = pa.array([sorted(found.get(k, ())) for k in range(len(texts))], pa.list_(pa.string()))
+                if not last:
+                    spans = [_runs(hit[offsets[k] : offsets[k + 1]]) if k in found else [] for k in range(len(texts))]
+                    spans = pa.array(spans, pa.list_(pa.list_(pa.int32())))
+                    more = {marks: pa.StructArray.from_arrays([named, spans], names=["items", "spans"])}
+                else:
+                    clean = out["text"]
+                    if found:
+                        clean = clean.to_pylist()
+                        for text in found:
+                            clean[text] = _without(texts.slice(text, 1), hit[offsets[text] : offsets[text + 1]])
+                    more = {
+                        "n_words": pa.array(np.diff(offsets), pa.int64()),
+                        "n_hit": pa.array(np.diff(np.concatenate([[0], np.cumsum(hit)])[offsets]), pa.int64()),
+                        "items": named,
+                        "clean_text": pa.array(clean, pa.string()),
+                    }
+                yield pa.RecordBatch.from_arrays([*out.columns, *more.values()], names=[*out.schema.names, *more])
+
+    return mark
+
+
+def _add(hit: np.ndarray, spans: np.ndarray) -> None:
+    """Count spans (first, one past the last) up where they begin and down where they end."""
+    np.add.at(hit, spans[:, 0], 1)
+    np.subtract.at(hit, spans[:, 1], 1)
+
+
+def _runs(hit: np.ndarray) -> list[list[int]]:
+    edges = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
+    return np.stack([np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)], axis=1).tolist()
 
 
 def _without(text: pa.Array, hit: np.ndarray) -> str:

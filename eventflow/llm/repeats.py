@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.columns import with_columns
+from eventflow.llm.columns import free_name, with_columns
 from eventflow.llm.words import blocks, hash_words, mix, span_hashes
 
 ROUNDS = 2
@@ -206,13 +206,6 @@ def _removal(share: str, size: int):
     return keep
 
 
-def _free_name(docs: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def remove_repeats(docs: DataFrame, size: int = 20, shares: int | None = None) -> DataFrame:
     """Remove each word that lies in a window of size words which also starts earlier in the corpus.
 
@@ -229,7 +222,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, shares: int | None = None) -
     own = docs.drop("n_words", "n_removed", "kept_text")
     if shares is None:
         shares = 8 + (own.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // SHARE_BYTES
-    share = _free_name(own, "share")
+    share = free_name(own, "share")
     dealt = own.withColumn(share, _share(shares))
     repeated = _repeated_places(dealt, share, size, F.pmod(_hashed("doc"), F.lit(shares)).cast("int"))
     result = with_columns(own, "n_words long, n_removed long, kept_text string")

@@ -29,7 +29,9 @@ ROUNDS = 2
 #: Words on each side of a seam that its name spells; they decide whether the seam exists.
 REACH = 6
 #: Bytes of text in a share of the documents, unless one text is longer.
-SHARE_BYTES = 8 << 20
+SHARE_BYTES = 2 << 20
+#: Bytes of text that a task works through at once; it takes about forty times as much memory.
+BLOCK_BYTES = 500_000
 SECOND_BASE = 0xD1342543DE82EF95
 NO_SEAM = np.uint64(2**64 - 1)
 PLACE = np.dtype([("doc", "<i8"), ("at", "<u4")])
@@ -91,7 +93,7 @@ def _seam_names(share: str, size: int):
     def find(key: tuple, docs: pa.Table) -> pa.Table:
         names = [np.zeros(0, dtype=np.uint64)]
         for batch in docs.filter(docs["doc_id"].is_valid()).select(["text"]).to_batches():
-            for _, texts in blocks(batch["text"]):
+            for _, texts in blocks(batch["text"], BLOCK_BYTES):
                 names.append(_seams(*hash_words(texts), size)[0])
         distinct, counts = np.unique(np.concatenate(names), return_counts=True)
         number = key[0].as_py()
@@ -109,7 +111,7 @@ def _first_places(size: int):
         docs = docs.filter(docs["doc_id"].is_valid()).select(["doc_id", "text"])
         for batch in docs.to_batches() if len(known) else []:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-            for row, texts in blocks(batch["text"]):
+            for row, texts in blocks(batch["text"], BLOCK_BYTES):
                 hashes, offsets = hash_words(texts)
                 seams, first, last = _seams(hashes, offsets, size)
                 hot = known.get_indexer(seams.view(np.int64)) >= 0

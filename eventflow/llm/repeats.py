@@ -137,8 +137,11 @@ def _first_places(size: int):
         for k in np.flatnonzero(ends - begins > 1).tolist():
             rest = places[begins[k] : ends[k]]
             others[k] = rest[rest != rest[0]].tobytes() or None
-        columns = {name: pa.array(np.ascontiguousarray(found[name][begins])) for name in WINDOW.names}
-        return pa.table(columns | {"others": pa.array(others, pa.binary())})
+        found = found[begins]
+        # The second hash and the place share a number, which makes the shuffled rows smaller.
+        tail = (found["check"].astype(np.int64) << 32) | found["at"]
+        columns = {"name": found["name"].copy(), "tail": tail, "doc": found["doc"].copy()}
+        return pa.table({name: pa.array(column) for name, column in columns.items()} | {"others": pa.array(others, pa.binary())})
 
     return find
 
@@ -152,7 +155,9 @@ def _repeated_places(dealt: DataFrame, share: str, size: int, number: Column) ->
     found = (
         dealt.groupBy(share)
         .cogroup(shared.groupBy(share))
-        .applyInArrow(_first_places(size), "name long, check int, doc long, at int, others binary")
+        .applyInArrow(_first_places(size), "name long, tail long, doc long, others binary")
+        .repartition("name")
+        .select("name", F.shiftright("tail", 32).alias("check"), F.col("tail").bitwiseAND(2**32 - 1).alias("at"), "doc", "others")
     )
     order = F.row_number().over(Window.partitionBy("name", "check").orderBy("doc", "at"))
     placed = found.withColumn("nth", order).where("nth > 1 or others is not null")

@@ -3,7 +3,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventflow.operators.cells import wide_rows, with_event_key
 from eventflow.schemas import MESSAGE_SCHEMA
@@ -18,13 +17,10 @@ def test_landed_files_from_a_file_system(spark, scratch_dir):
     for name, text in texts.items():
         with open(os.path.join(day, name), "w", encoding="utf-8") as f:
             f.write(text)
-    rows = landed_files(spark, os.path.join(scratch_dir, "*", "*"))
-    got = {os.path.basename(r.path): (r.value, r.length) for r in rows.collect()}
-    # Spark's listing skips names starting with '_' or '.'
-    assert got == {"a.json": ('{"x":1}\n', 8), "b.json": ("line1\nline2\n", 12), "c.JSON": ("{}", 2)}
-    matched = match_files(rows.withColumn("path", F.regexp_replace("path", "^file:", "")),
-                          os.path.join(scratch_dir, "*", "*.json"))
-    assert sorted(os.path.basename(r.path) for r in matched.collect()) == ["a.json", "b.json"]
+    rows = landed_files(spark, scratch_dir, "/*/*")
+    got = {r.path: (r.value, r.length) for r in rows.collect()}
+    assert got == {f"/dt=2025-03-10/{name}": (text, len(text)) for name, text in texts.items()}
+    assert sorted(r.path[-6:] for r in match_files(rows, "/*/*.json").collect()) == ["a.json", "b.json"]
 
 
 def test_kafka_records_become_feed_rows(spark):

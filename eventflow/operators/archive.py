@@ -50,6 +50,35 @@ def archive_file_name(destination: Column, window_start: Column, window_end: Col
     return F.concat(*parts)
 
 
+def latest_attempts(files: DataFrame) -> DataFrame:
+    """Archive files without those that an earlier attempt at the same file left behind.
+
+    The attempt is the number in '-a<number>-' of the file's name; the greatest counts.  Only paths are
+    compared; the texts of the files stay where they are until the last join.
+    """
+    attempt = r"-a([0-9]+)(-[^/]*)$"
+    number = F.regexp_extract("path", attempt, 1).try_cast("decimal(38,0)")
+    attempts = files.groupBy(F.regexp_replace("path", attempt, "-a$2").alias("same")).agg(
+        F.max(F.struct(number.alias("attempt"), "path")).alias("last"))
+    return files.join(attempts.select(F.col("last.path").alias("path")), "path", "left_semi")
+
+
+def archived_lines(files: DataFrame, root: str) -> DataFrame:
+    """One row for each line of archive files below ``root``: (path, destination, window_start, line_no, line).
+
+    A line ends at a line feed; text after a file's last one is a line too.  A file without a text, such as
+    one of broken UTF-8, stops the job, as its lines would be lost.
+    """
+    text = F.coalesce("value", F.raise_error(F.concat(F.lit("archive file without text: "), "path")))
+    lines = F.split(text, "\n", -1)
+    complete = text.endswith("\n") | (text == "")
+    lines = F.when(complete, F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+    folder = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
+    below = F.substr(folder, F.lit(len(root.rstrip("/")) + 2))
+    return files.where(F.col("path").startswith(root.rstrip("/") + "/")).select(
+        "path", below.alias("destination"), "window_start", F.posexplode(lines).alias("line_no", "line"))
+
+
 def archive_manifest(placed: DataFrame) -> DataFrame:
     """Messages, bytes (UTF-8 length + newline) and files per (destination, window_start).
 

@@ -124,6 +124,20 @@ def events_from_cells(log: DataFrame) -> DataFrame:
     )
 
 
+def looked_up(purchases: DataFrame, log: DataFrame) -> DataFrame:
+    """Whether the store holds each purchase's key: adds ``in_store``, ``stored_user`` and ``written_ts``.
+
+    Keys are compared as bytes.  Only cells with a wanted key are put together to events, so the cost
+    beyond one read of the log follows the purchases.  Purchases with one key all get its stored values.
+    ``purchases`` is read twice, so give a stored table.
+    """
+    wanted = log.join(purchases.select("row_key"), "row_key", "left_semi")
+    stored = events_from_cells(wanted).select(
+        "row_key", F.lit(True).alias("found"), F.col("userAccountId").alias("stored_user"), "written_ts")
+    return purchases.join(stored, "row_key", "left").withColumn(
+        "in_store", F.coalesce("found", F.lit(False))).drop("found")
+
+
 def key_collisions(keyed_events: DataFrame) -> DataFrame:
     """Keys written by two or more distinct events (a later write hides an earlier buyer).
 

@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 from eventflow.functions.time import utc_hour_path, utc_ntz
 from eventflow.operators.archive import (
     archive_manifest as manifest_of,
+    archived_lines,
     hot_companies,
     late_arrivals as late_arrivals_of,
+    latest_attempts,
     shard_of,
     utc_hour_fields,
     with_daily_window,
@@ -22,11 +24,13 @@ from eventflow.operators.purchases import purchased_items
 from eventflow.sinks.archive import read_archive, write_archive
 from eventflow.sinks.folders import read_folders, write_folders
 from eventflow.sources.feed import read_messages
-from eventflow.streaming.outputs import place_for_archive
+from eventflow.streaming.outputs import name_archive_files, place_for_archive
 from eventflow.workspace import new_run_folder
 
 # Arrival day archived by the bounded daily run example.
 DAILY_RUN_DAY = dt.date(2025, 3, 10)
+# Where the files of the message archive lie.
+ARCHIVE_FOLDER = "/archive/purchase-messages"
 
 
 def placed_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +148,24 @@ def archive_partitioned(spark: SparkSession, folder: str, files_per_folder: int
     return back.select(*[F.coalesce(F.col(k), F.lit("")).alias(k) for k in keys[:5]], "window_day", "text")
 
 
+def compact_files(files: DataFrame, source: str, root: str, slice_id: str) -> None:
+    """Merge archive files below ``source`` into at most three for each folder and arrival day, in the archive at ``root``.
+
+    Every line stays as it is.  Readers of ``root`` see the merged files once all are written; merging again
+    under the same ``slice_id`` takes their place.
+    """
+    lines = with_daily_window(archived_lines(latest_attempts(files), source), "window_start")
+    placed = name_archive_files(lines.withColumn("shard", shard_of(F.col("path"))))
+    write_archive(placed.withColumnsRenamed({"line_no": "seq", "line": "value"}), root, slice_id)
+
+
+def compacted_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the small files of the message archive and read the merged files back by line."""
+    root = new_run_folder(spark, "archive-compacted")
+    compact_files(spark.read.parquet(f"{folder}/archive_files.parquet"), ARCHIVE_FOLDER, root, "whole archive")
+    return read_archive(spark, root).select("destination", "window_start", F.col("text").alias("line"))
+
+
 def replay_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Purchased-item rows rebuilt from the archive's lines, each line decoded as a message."""
     lines = _write_and_read(spark, folder).select(F.explode(F.split("text", "\n", -1)).alias("line"))

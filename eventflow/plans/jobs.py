@@ -22,6 +22,7 @@ from eventflow.schemas import (
 from eventflow.sinks.archive import archive_index, read_archive
 from eventflow.sinks.versions import SlicedTable
 from eventflow.sources.feed import read_messages, table_as_stream
+from eventflow.streaming.days import ArchiveDays
 from eventflow.streaming.jobs import (
     archive_handler,
     combined_handler,
@@ -118,6 +119,15 @@ def archive_stream_job(spark: SparkSession, folder: str) -> DataFrame:
                        shard.alias("shard"), "file_name", "text")
 
 
+def closed_archive_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival days that the streamed archive has completely, with their size, after a restart of the stream."""
+    run = new_run_folder(spark, "archive-days")
+    checkpoint = f"{run}/checkpoint"
+    days = ArchiveDays(IngestTables(spark, f"{run}/warehouse"), checkpoint)
+    _run_twice(spark, folder, lambda: days.handle, checkpoint)
+    return days.closed()
+
+
 def hourly_item_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases by hour and item, counted from the feed as it arrives, with a restart from the checkpoint."""
     run = new_run_folder(spark, "hourly-sales")

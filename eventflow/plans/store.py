@@ -12,6 +12,7 @@ from eventflow.operators.cells import (
     events_from_cells,
     key_collisions,
     key_ranges,
+    looked_up,
     make_cells,
     quarantine_rows,
     route_wide_rows,
@@ -30,7 +31,7 @@ from eventflow.operators.purchases import (
     in_campaign,
     is_limited_time,
 )
-from eventflow.plans.feed import valid_events
+from eventflow.plans.feed import dead_letter_replay, valid_events
 from eventflow.schemas import QUARANTINE_SCHEMA
 from eventflow.sinks.tables import PathTable
 from eventflow.sources.feed import read_messages, read_table
@@ -180,6 +181,16 @@ def scan_cells_key_range(spark: SparkSession, folder: str, lo_ms: int = SCAN_LO_
         "version_ts")
 
 
+def recovered_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose purchase, if any, the store holds under the key of each purchase that now decodes from the dead letters."""
+    replayed = dead_letter_replay(spark, folder).where("new_code is null").dropDuplicates(["seq"])
+    fitting, _ = split_oversized_keys(with_event_key(replayed))
+    stored = new_run_folder(spark, "recovered-purchases")
+    fitting.select("seq", F.col("key_text").cast("binary").alias("row_key"), "userAccountId").write.parquet(stored)
+    found = looked_up(spark.read.parquet(stored), stored_cells(spark, folder))
+    return found.select("seq", "row_key", "userAccountId", "in_store", "stored_user", "written_ts")
+
+
 def store_events(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases read back from the store's cells, one flat row per row key."""
     return events_from_cells(stored_cells(spark, folder))

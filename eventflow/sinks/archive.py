@@ -147,7 +147,7 @@ def write_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def write_archive(placed: DataFrame, root: str, slice_id: str, partitions: int | None = None) -> None:
+def write_archive(placed: DataFrame, root: str, slice_id: str, partitions: int | None = None) -> str:
     """Write rows with ``file_name``, ``destination``, ``window_start``, ``seq`` and ``value`` as one slice.
 
     Writing a slice again replaces it; other slices stay, also those with
@@ -156,7 +156,7 @@ def write_archive(placed: DataFrame, root: str, slice_id: str, partitions: int |
     so each file holds its messages in feed order.  ``partitions`` is explicit
     because the cost grows with the number of files, not bytes: adaptive
     coalescing would otherwise fold many small files into one task.  Give more
-    for a large slice than the session's shuffle partitions.
+    for a large slice than the session's shuffle partitions.  Returns the version written.
     """
     spark = placed.sparkSession
     register_archive_format(spark)
@@ -167,6 +167,19 @@ def write_archive(placed: DataFrame, root: str, slice_id: str, partitions: int |
     (rows.repartition(partitions or write_tasks(spark), F.col("file_name")).sortWithinPartitions("file_name", "seq")
      .write.format(FORMAT_NAME).mode("append").option("path", root).option("version", version).save())
     SliceCommits(spark, root, COMMITS).commit(slice_id, version)
+    return version
+
+
+def written_files(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """The files of one version with what they hold: (window_start, file_name, messages, bytes)."""
+    folder = f"{root.rstrip('/')}/{INDEX_DIR}/version={version}"
+    if storage.exists(folder):
+        index = spark.read.schema(INDEX_SCHEMA).parquet(folder)
+    else:  # a version without messages
+        index = spark.createDataFrame([], INDEX_SCHEMA)
+    # A line break follows each message.
+    return index.groupBy("window_start", "file_name").agg(
+        F.count("*").alias("messages"), F.sum(F.col("byte_length") + 1).alias("bytes"))
 
 
 def archive_index(spark: SparkSession, root: str) -> DataFrame:
@@ -213,14 +226,19 @@ def _cut_messages(root: str):
     return cut
 
 
-def read_archive(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+def read_archive(spark: SparkSession, root: str, partitions: int | None = None,
+                 files: DataFrame | None = None) -> DataFrame:
     """Read an archive back: one row per archived message.
 
     The index is split by file name over the tasks; each task reads each of its
     files once, in order, and cuts it at the indexed offsets, so a payload
-    spanning several lines comes back as one row.
+    spanning several lines comes back as one row.  With ``files``, only the files that it names
+    in ``file_name`` are read.
     """
-    ordered = (archive_index(spark, root).repartition(partitions or write_tasks(spark), "file_name")
+    index = archive_index(spark, root)
+    if files is not None:
+        index = index.join(files, "file_name", "left_semi")
+    ordered = (index.repartition(partitions or write_tasks(spark), "file_name")
                .sortWithinPartitions("file_name", "byte_offset"))
     schema = "file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, text STRING"
     return ordered.mapInArrow(_cut_messages(root), schema)

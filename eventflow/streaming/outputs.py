@@ -177,14 +177,19 @@ def write_keyed(tables: IngestTables, events: DataFrame, rules: CampaignRules, v
 def place_for_archive(decoded: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Window, folder, shard and file name of every message (needs companyId and event_ts)."""
     placed = with_destination(with_daily_window(decoded))
-    placed = placed.withColumn("shard", shard_of(F.col("seq"), shards))
+    return name_archive_files(placed.withColumn("shard", shard_of(F.col("seq"), shards)), shards)
+
+
+def name_archive_files(placed: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """The archive file of each row with a folder, window and shard."""
     return placed.withColumn("file_name", archive_file_name(F.col("destination"), F.col("window_start"),
                                                             F.col("window_end"), F.col("shard"), shards))
 
 
 def write_archive_batch(tables: IngestTables, decoded: DataFrame, writer_id: str, batch_id: int,
-                        shards: int = DEFAULT_SHARDS) -> None:
-    write_archive(place_for_archive(decoded, shards), tables.archive_root, f"{writer_id}/{batch_id}")
+                        shards: int = DEFAULT_SHARDS) -> str:
+    """Archive a batch; returns the version of its files."""
+    return write_archive(place_for_archive(decoded, shards), tables.archive_root, f"{writer_id}/{batch_id}")
 
 
 def decoded_batch(batch: DataFrame, with_archive_fields: bool = False) -> DataFrame:

@@ -3,11 +3,13 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import messages_frame
 from eventflow.operators.archive import archive_manifest, hot_companies, late_arrivals
 from eventflow.operators.decode import extract_archive_fields
+from eventflow.plans.archive import compact_files
 from eventflow.sinks.archive import read_archive, write_archive
 from eventflow.streaming.outputs import place_for_archive
 
@@ -122,3 +124,36 @@ def test_index_is_written_in_parts(monkeypatch, scratch_dir):
             content = file.read()
         text = content[r["byte_offset"]:r["byte_offset"] + r["byte_length"]].decode("utf-8")
         assert text == f"m{r['seq']}\nsecond line"
+
+
+def test_small_files_merge_without_losing_lines(spark, scratch_dir):
+    day = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
+    schema = "path STRING, window_start TIMESTAMP, value STRING"
+    texts = {f"co/2025/03/10/01/part-w{n:02d}-a1-00000-of-00003.jsonl": f"{n}\n\n same \n" for n in range(20)}
+    texts |= {
+        "co/2025/03/10/01/part-w00-a10-00000-of-00003.jsonl": "tenth attempt\ncut",  # replaces a1 and a9
+        "co/2025/03/10/01/part-w00-a9-00000-of-00003.jsonl": "ninth attempt\n",
+        "notIdentified/part-a1-b.jsonl": "", "notIdentified/part-a1-c.jsonl": "\n", "notIdentified/odd": "no attempt",
+    }
+    files = spark.createDataFrame([(f"/archive/{path}", day, text) for path, text in texts.items()], schema)
+    root = os.path.join(scratch_dir, "merged")
+
+    def lines():
+        return Counter((r.destination, r.text) for r in read_archive(spark, root).collect())
+
+    company = "co/2025/03/10/01"
+    expected = Counter([(company, "tenth attempt"), (company, "cut"), ("notIdentified", ""), ("notIdentified", "no attempt")])
+    expected += Counter({(company, ""): 19, (company, " same "): 19}) + Counter((company, str(n)) for n in range(1, 20))
+    for _ in range(2):
+        compact_files(files, "/archive/", root, "all")
+        assert lines() == expected
+        names = read_archive(spark, root).select("destination", "file_name").distinct().groupBy("destination").count()
+        assert all(row["count"] <= 3 for row in names.collect())
+
+    # a merge that fails leaves the merged files as they were
+    broken = files.unionByName(spark.createDataFrame([("/archive/co/unreadable", day, None)], schema))
+    with pytest.raises(Exception, match="without text"):
+        compact_files(broken, "/archive", root, "all")
+    assert lines() == expected
+    compact_files(files.limit(0), "/archive", root, "all")
+    assert not lines()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -523,3 +524,46 @@ def test_store_key_ranges(spark, folder):
     for _, start, end, cells in ranges:
         inside = Counter(k for k in keys if (start is None or k >= start) and (end is None or k < end))
         assert inside.total() == cells <= 1.2 * len(keys) / 16 + max(inside.values())
+
+
+def test_recovered_purchases(spark, folder):
+    stored = {row[0]: (row[2], row[-1]) for row in rows_of(store.store_events(spark, folder))}
+    expected = {}
+    for letter in brute.table(folder, "dead_letters"):
+        code, ts, item, _, user, _ = brute.decode(letter["raw"])
+        key = f"{ts // 1000}:{item}".encode() if code is None else b""
+        if code is None and len(key) <= 4096:
+            expected[letter["seq"]] = (letter["seq"], key, user, key in stored, *stored.get(key, (None, None)))
+    assert len({row[3] for row in expected.values()}) == 2
+    same(store.recovered_purchases(spark, folder), expected.values())
+
+
+def test_compacted_archive(spark, folder):
+    attempts = {}
+    for file in brute.table(folder, "archive_files"):
+        stem, number, rest = re.fullmatch(r"(.*-a)([0-9]+)(-[^/]*)", file["path"], re.S).groups()
+        attempts.setdefault((stem, rest), []).append((int(number), file))
+    expected = []
+    for tried in attempts.values():
+        file = max(tried, key=lambda attempt: attempt[0])[1]
+        place = file["path"].removeprefix("/archive/purchase-messages/").rpartition("/")[0]
+        lines = file["value"].split("\n")
+        if not lines[-1]:
+            lines.pop()
+        expected += [(place, brute.micros(file["window_start"]), line) for line in lines]
+    same(archive.compacted_archive(spark, folder), expected)
+
+
+def test_closed_archive_days(spark, small_dir):
+    days = defaultdict(lambda: [0, 0])
+    places = defaultdict(set)
+    for message in brute.messages(small_dir):
+        day = brute.micros(message["arrival_ts"]) // brute.DAY_US * brute.DAY_US
+        days[day][0] += 1
+        days[day][1] += len((message["value"] or "").encode()) + 1
+        places[day].add(brute.destination(message["value"]))
+    last = max(days)
+    rows = rows_of(jobs.closed_archive_days(spark, small_dir))
+    assert Counter(row[:5] for row in rows) == Counter(
+        (day, day + brute.DAY_US, *totals, 0) for day, totals in days.items() if day != last)
+    assert all(row[5] >= len(places[row[0]]) for row in rows)

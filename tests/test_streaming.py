@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from collections import Counter
 
@@ -5,7 +6,10 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.decode import decode_purchases, split_errors
 from eventflow.operators.purchases import purchased_items, used_coupons
+from eventflow.schemas import MESSAGE_SCHEMA
+from eventflow.sinks.archive import read_archive
 from eventflow.sources.feed import read_message_stream, read_messages
+from eventflow.streaming.days import ArchiveDays
 from eventflow.streaming.jobs import fan_out_handler, run_until_caught_up
 from eventflow.streaming.outputs import IngestTables
 
@@ -115,3 +119,39 @@ def test_compaction_keeps_the_current_cells(spark, small_dir, scratch_dir):
     tables.compact_store()
     assert Counter(tuple(r) for r in tables.current_store().collect()) == Counter(tuple(r) for r in whole.collect())
     assert tables.store_inputs().count() == tables.current_store().count()
+
+
+def test_archive_days_close_once_and_list_late_messages(spark, scratch_dir):
+    """Days in order, one message that comes after its day closed, a restart and a batch delivered twice."""
+    tables = IngestTables(spark, os.path.join(scratch_dir, "warehouse"))
+    days = ArchiveDays(tables, os.path.join(scratch_dir, "checkpoint"))
+    assert days.closed().count() == 0
+
+    def batch(*arrivals):
+        rows = [(f"m{seq}", seq, dt.datetime(2025, 3, day, 12, tzinfo=dt.timezone.utc), None, value)
+                for seq, day, value in arrivals]
+        return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+    def closed():
+        columns = [F.dayofmonth(F.col("window_start")), "messages", "bytes", "late_messages"]
+        return sorted(tuple(row) for row in days.closed().select(*columns).collect())
+
+    first, second = batch((1, 10, "é"), (2, 10, None), (2, 10, None)), batch((3, 11, "a\nb"), (4, 10, "x"))
+    days.handle(first, 0)
+    assert closed() == []  # the day may go on
+    days.handle(second, 1)
+    assert closed() == [(10, 4, 7, 0)]
+    days.handle(second, 1)  # delivered again
+    assert closed() == [(10, 4, 7, 0)]
+
+    days = ArchiveDays(tables, os.path.join(scratch_dir, "checkpoint"))  # a restarted job
+    late = batch((5, 10, "late"), (6, 9, "later"), (7, 11, ""))
+    for _ in range(2):
+        days.handle(late, 2)
+    days.handle(batch(), 3)
+    assert closed() == [(9, 1, 6, 1), (10, 5, 12, 1)]
+    assert sorted((r.seq, r.text) for r in days.late_messages().collect()) == [(5, "late"), (6, "later")]
+    files = days.closed_files().groupBy("window_start").agg(F.count("*").alias("files"), F.sum("messages").alias("messages"))
+    assert Counter(map(tuple, files.collect())) == Counter(
+        map(tuple, days.closed().select("window_start", "files", "messages").collect()))
+    assert read_archive(spark, tables.archive_root).count() == 8

@@ -9,7 +9,7 @@ a Python data source whose writer runs inside every write task:
 * a task streams each file's lines (value + '\\n', untouched) into a hidden
   temporary file beside it and renames it into place when the file is
   complete, so readers never see a partial file;
-* under '<root>/_index/version=<version>/' each task writes the byte offset and
+* under '<root>/_index/version=<version>/' each task writes the slice, byte offset and
   length of every message in its files, because payloads may contain newlines
   and the lines alone cannot tell messages apart.
 
@@ -32,7 +32,7 @@ from eventflow.sinks.versions import SliceCommits, new_version
 
 FORMAT_NAME = "eventflow_jsonl_archive"
 INDEX_SCHEMA = ("file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, "
-                "byte_offset BIGINT, byte_length BIGINT, version STRING")
+                "byte_offset BIGINT, byte_length BIGINT, slice STRING, version STRING")
 INDEX_DIR = "_index"
 COMMITS = "_commits"
 # A write task flushes its index rows as a Parquet part after this many.
@@ -107,7 +107,7 @@ class ArchiveWriter(DataSourceArrowWriter):
             index.append(pa.table({
                 "file_name": names, "destination": batch.column("destination"),
                 "window_start": batch.column("window_start"), "seq": batch.column("seq"),
-                "byte_offset": pa.array(offsets), "byte_length": pa.array(lengths),
+                "byte_offset": pa.array(offsets), "byte_length": pa.array(lengths), "slice": batch.column("slice"),
             }))
             messages += n
             if sum(table.num_rows for table in index) >= INDEX_PART_ROWS:
@@ -158,37 +158,66 @@ def write_archive(placed: DataFrame, root: str, slice_id: str, partitions: int |
     coalescing would otherwise fold many small files into one task.  Give more
     for a large slice than the session's shuffle partitions.  Returns the version written.
     """
+    version = new_version()
+    _write_version(placed.withColumn("slice", F.lit(slice_id)), root, version, partitions)
+    SliceCommits(placed.sparkSession, root, COMMITS).commit(slice_id, version)
+    return version
+
+
+def _write_version(placed: DataFrame, root: str, version: str, partitions: int | None) -> None:
     spark = placed.sparkSession
     register_archive_format(spark)
-    version = new_version()
     name = F.regexp_replace("file_name", r"-([0-9]+-of-[0-9]+\.jsonl)$", f"-{version}-$1")
-    rows = placed.select(name.alias("file_name"), "destination", "window_start", "seq",
+    rows = placed.select(name.alias("file_name"), "destination", "window_start", "seq", "slice",
                          F.coalesce(F.col("value"), F.lit("")).alias("text"))
     (rows.repartition(partitions or write_tasks(spark), F.col("file_name")).sortWithinPartitions("file_name", "seq")
      .write.format(FORMAT_NAME).mode("append").option("path", root).option("version", version).save())
-    SliceCommits(spark, root, COMMITS).commit(slice_id, version)
-    return version
 
 
-def written_files(spark: SparkSession, root: str, version: str) -> DataFrame:
-    """The files of one version with what they hold: (window_start, file_name, messages, bytes)."""
-    folder = f"{root.rstrip('/')}/{INDEX_DIR}/version={version}"
-    if storage.exists(folder):
-        index = spark.read.schema(INDEX_SCHEMA).parquet(folder)
-    else:  # a version without messages
-        index = spark.createDataFrame([], INDEX_SCHEMA)
+def merge_slices(spark: SparkSession, root: str, partitions: int | None = None) -> None:
+    """Write the slices that have versions of their own, such as a stream's batches, again as one version.
+
+    Their messages then lie in one file for each folder, window and shard, and readers open one index. Slices merged
+    earlier stay as they are, so a merge costs what came since the last one.  Each message keeps the name of
+    its slice; a slice that is written again later takes the place of its merged messages.  Don't merge
+    while an earlier run or batch is being repeated.
+    """
+    version = new_version()
+    commits = SliceCommits(spark, root, COMMITS)
+    alone = commits.latest().groupBy("version").agg(F.count("*").alias("slices"), F.min("slice").alias("slice"))
+    small = [(row.slice, row.version) for row in alone.where("slices = 1").collect()]  # a row for each batch since
+    if len(small) < 2:
+        return
+    messages = _cut(_live_index(spark, root, small), root, partitions).withColumnRenamed("text", "value")
+    unversioned = F.regexp_replace("file_name", r"-[0-9a-f]+(-[0-9]+-of-[0-9]+\.jsonl)$", "$1")
+    _write_version(messages.withColumn("file_name", unversioned), root, version, partitions)
+    commits.commit_all([slice_id for slice_id, _ in small], version)
+
+
+def _live_index(spark: SparkSession, root: str, slices: list[tuple[str, str]]) -> DataFrame:
+    """Index rows of given slices at given versions; only these versions' folders are listed."""
+    folder = f"{root.rstrip('/')}/{INDEX_DIR}"
+    paths = [path for version in sorted({version for _, version in slices})
+             if storage.exists(path := f"{folder}/version={version}")]
+    if not paths:  # nothing but empty slices
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    live = spark.createDataFrame(slices, "slice STRING, version STRING")
+    index = spark.read.schema(INDEX_SCHEMA).option("basePath", folder).parquet(*paths)
+    return index.join(F.broadcast(live), ["slice", "version"], "left_semi")
+
+
+def written_days(spark: SparkSession, root: str, slice_id: str, version: str) -> DataFrame:
+    """What a slice holds of each arrival day: (window_start, messages, bytes, files)."""
     # A line break follows each message.
-    return index.groupBy("window_start", "file_name").agg(
-        F.count("*").alias("messages"), F.sum(F.col("byte_length") + 1).alias("bytes"))
+    return _live_index(spark, root, [(slice_id, version)]).groupBy("window_start").agg(
+        F.count("*").alias("messages"), F.sum(F.col("byte_length") + 1).alias("bytes"),
+        F.count_distinct("file_name").alias("files"))
 
 
 def archive_index(spark: SparkSession, root: str) -> DataFrame:
     """Where every message of the archive lies: one row per message of the latest version of each slice."""
-    folder = f"{root.rstrip('/')}/{INDEX_DIR}"
-    if not storage.exists(folder):  # nothing but empty slices so far
-        return spark.createDataFrame([], INDEX_SCHEMA)
-    latest = SliceCommits(spark, root, COMMITS).latest()
-    return spark.read.schema(INDEX_SCHEMA).parquet(folder).join(latest, "version", "left_semi")
+    latest = SliceCommits(spark, root, COMMITS).latest().collect()
+    return _live_index(spark, root, [(row.slice, row.version) for row in latest])
 
 
 def _cut_messages(root: str):
@@ -219,7 +248,7 @@ def _cut_messages(root: str):
                     yield pa.record_batch({
                         "file_name": rows.column("file_name"), "destination": rows.column("destination"),
                         "window_start": rows.column("window_start"), "seq": rows.column("seq"),
-                        "text": pa.array(texts, pa.string()),
+                        "slice": rows.column("slice"), "text": pa.array(texts, pa.string()),
                     })
                     start, held, texts = i + 1, 0, []
 
@@ -227,18 +256,22 @@ def _cut_messages(root: str):
 
 
 def read_archive(spark: SparkSession, root: str, partitions: int | None = None,
-                 files: DataFrame | None = None) -> DataFrame:
+                 only: DataFrame | None = None) -> DataFrame:
     """Read an archive back: one row per archived message.
 
     The index is split by file name over the tasks; each task reads each of its
     files once, in order, and cuts it at the indexed offsets, so a payload
-    spanning several lines comes back as one row.  With ``files``, only the files that it names
-    in ``file_name`` are read.
+    spanning several lines comes back as one row.  With ``only``, the messages of its pairs of
+    ``slice`` and ``window_start`` are read and no others.
     """
     index = archive_index(spark, root)
-    if files is not None:
-        index = index.join(files, "file_name", "left_semi")
-    ordered = (index.repartition(partitions or write_tasks(spark), "file_name")
+    if only is not None:
+        index = index.join(only, ["slice", "window_start"], "left_semi")
+    return _cut(index, root, partitions).drop("slice")
+
+
+def _cut(index: DataFrame, root: str, partitions: int | None) -> DataFrame:
+    ordered = (index.repartition(partitions or write_tasks(index.sparkSession), "file_name")
                .sortWithinPartitions("file_name", "byte_offset"))
-    schema = "file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, text STRING"
+    schema = "file_name STRING, destination STRING, window_start TIMESTAMP, seq BIGINT, slice STRING, text STRING"
     return ordered.mapInArrow(_cut_messages(root), schema)

@@ -57,10 +57,14 @@ class SliceCommits:
         file.publish()
 
     def commit(self, slice_id: str, version: str) -> None:
+        self.commit_all([slice_id], version)
+
+    def commit_all(self, slice_ids: list[str], version: str) -> None:
+        """Commit a version that holds the rows of several slices, all at once."""
         import pyarrow.fs as pafs
 
         period = (self._periods() or ["000000000"])[-1]
-        self._write(period, version, [{"slice": slice_id, "version": version}])
+        self._write(period, version, [{"slice": slice_id, "version": version} for slice_id in slice_ids])
         fs, base = storage.filesystem(self.path)
         if len(fs.get_file_info(pafs.FileSelector(posixpath.join(base, period)))) > COMMITS_PER_PERIOD:
             self._write(f"{int(period) + 1:09d}", "summary", [row.asDict() for row in self.latest().collect()])

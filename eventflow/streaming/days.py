@@ -8,22 +8,20 @@ from pyspark.sql import types as T
 
 from eventflow.functions.time import MICROS_PER_DAY
 from eventflow.operators.decode import extract_archive_fields
-from eventflow.sinks.archive import read_archive, written_files
+from eventflow.sinks.archive import archive_index, read_archive, written_days
 from eventflow.sinks.versions import SliceCommits, SlicedTable, new_version
-from eventflow.streaming.outputs import IngestTables, write_archive_batch, writer_id_for
+from eventflow.streaming.outputs import IngestTables, archive_slice, write_archive_batch, writer_id_for
 
-FILES_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("file_name", T.StringType()),
-    T.StructField("messages", T.LongType()), T.StructField("bytes", T.LongType()), T.StructField("late", T.BooleanType()),
-])
-TOTALS = ["messages", "bytes", "late_messages", "files"]
-DAYS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), *[T.StructField(n, T.LongType()) for n in TOTALS]])
+TOTALS = [T.StructField(name, T.LongType()) for name in ("messages", "bytes", "files", "late_messages")]
+DAY = T.StructField("window_start", T.TimestampType())
+DAYS_SCHEMA = T.StructType([DAY, *TOTALS])
+BATCHES_SCHEMA = T.StructType([DAY, *TOTALS, T.StructField("archive_slice", T.StringType())])
 
 
 class ArchiveDays:
     """Archives a stream of messages and closes each arrival day once a message of a later day has been read.
 
-    Each batch writes the list of its archive files, and the totals of all days so far: those of the batch before
+    Each batch writes what it holds of each day, and the totals of all days so far: those of the batch before
     plus its own, so its work doesn't grow with the batches before it.  Both are committed together under the
     batch's number, and a replayed batch starts from the batch before it again.  A day's messages are late if an
     earlier batch had already closed the day.
@@ -35,23 +33,22 @@ class ArchiveDays:
         self.writer_id = writer_id_for(checkpoint)
         folder = f"{tables.warehouse}/archive_days/{self.writer_id}"
         self.commits = SliceCommits(self.spark, folder, "commits")
-        self.files = SlicedTable(self.spark, folder, "files", FILES_SCHEMA, self.commits)
+        self.batches = SlicedTable(self.spark, folder, "batches", BATCHES_SCHEMA, self.commits)
         self.days = SlicedTable(self.spark, folder, "days", DAYS_SCHEMA, self.commits)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Archive one micro-batch; for ``foreachBatch``."""
         archived = write_archive_batch(self.tables, extract_archive_fields(batch), self.writer_id, batch_id)
+        name = archive_slice(self.writer_id, batch_id)
         before = self._totals(batch_id)
         closed = F.col("window_start") < before.agg(F.max("window_start")).scalar()
-        files = written_files(self.spark, self.tables.archive_root, archived)
+        added = written_days(self.spark, self.tables.archive_root, name, archived).withColumns(
+            {"late_messages": F.when(closed, F.col("messages")).otherwise(0), "archive_slice": F.lit(name)})
         version = new_version()
-        self.files.write(files.withColumn("late", F.coalesce(closed, F.lit(False))), version)
-        late = F.when(F.col("late"), F.col("messages")).otherwise(0)
-        added = self.files.read_versions([version]).select(
-            "window_start", "messages", "bytes", late.alias("late_messages"), F.lit(1).alias("files"))
-        sums = [F.sum(name).alias(name) for name in TOTALS]
-        # One row for each day of the archive.
-        self.days.write(before.unionByName(added).groupBy("window_start").agg(*sums).coalesce(1), version)
+        self.batches.write(added, version)
+        totals = before.unionByName(self.batches.read_versions([version]).drop("archive_slice"))
+        totals = totals.groupBy("window_start").agg(*[F.sum(field.name).alias(field.name) for field in TOTALS])
+        self.days.write(totals.coalesce(1), version)  # a row for each day of the archive
         self.commits.commit(self._slice(batch_id), version)
 
     @staticmethod
@@ -67,17 +64,19 @@ class ArchiveDays:
         return self.days.read_versions([last] if last else [])
 
     def closed(self) -> DataFrame:
-        """One row for each closed day: its window, messages, bytes, late messages and archive files."""
+        """One row for each closed day: its window, messages, bytes, late messages and the files written for it."""
         days = self._totals()
         end = F.timestamp_micros(F.unix_micros("window_start") + MICROS_PER_DAY)
         return days.where(F.col("window_start") < days.agg(F.max("window_start")).scalar()).select(
             "window_start", end.alias("window_end"), "messages", "bytes", "late_messages", "files")
 
     def closed_files(self) -> DataFrame:
-        """The archive files of the closed days: (window_start, file_name, messages, bytes, late)."""
-        return self.files.read().drop("slice").join(F.broadcast(self.closed().select("window_start")), "window_start")
+        """The present archive files of the closed days: (window_start, file_name, messages)."""
+        files = archive_index(self.spark, self.tables.archive_root).groupBy("window_start", "file_name").agg(
+            F.count("*").alias("messages"))
+        return files.join(F.broadcast(self.closed().select("window_start")), "window_start", "left_semi")
 
     def late_messages(self) -> DataFrame:
         """The messages that came after their day had closed: (window_start, file_name, seq, text)."""
-        late = self.files.read().where("late")
-        return read_archive(self.spark, self.tables.archive_root, files=late).select("window_start", "file_name", "seq", "text")
+        late = self.batches.read().where("late_messages > 0").select("window_start", F.col("archive_slice").alias("slice"))
+        return read_archive(self.spark, self.tables.archive_root, only=late).select("window_start", "file_name", "seq", "text")

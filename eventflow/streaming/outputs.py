@@ -186,10 +186,14 @@ def name_archive_files(placed: DataFrame, shards: int = DEFAULT_SHARDS) -> DataF
                                                             F.col("window_end"), F.col("shard"), shards))
 
 
+def archive_slice(writer_id: str, batch_id: int) -> str:
+    return f"{writer_id}/{batch_id}"
+
+
 def write_archive_batch(tables: IngestTables, decoded: DataFrame, writer_id: str, batch_id: int,
                         shards: int = DEFAULT_SHARDS) -> str:
     """Archive a batch; returns the version of its files."""
-    return write_archive(place_for_archive(decoded, shards), tables.archive_root, f"{writer_id}/{batch_id}")
+    return write_archive(place_for_archive(decoded, shards), tables.archive_root, archive_slice(writer_id, batch_id))
 
 
 def decoded_batch(batch: DataFrame, with_archive_fields: bool = False) -> DataFrame:

@@ -110,7 +110,7 @@ def test_index_is_written_in_parts(monkeypatch, scratch_dir):
             yield pa.record_batch({
                 "file_name": pa.array(names[lo:hi]), "destination": pa.array(["d"] * (hi - lo)),
                 "window_start": pa.array([dt.datetime(2025, 3, 1)] * (hi - lo), pa.timestamp("us")),
-                "seq": pa.array(range(lo, hi), pa.int64()),
+                "seq": pa.array(range(lo, hi), pa.int64()), "slice": pa.array(["all"] * (hi - lo)),
                 "text": pa.array([f"m{i}\nsecond line" for i in range(lo, hi)])})
 
     root = os.path.join(scratch_dir, "archive")

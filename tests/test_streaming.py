@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.decode import decode_purchases, split_errors
 from eventflow.operators.purchases import purchased_items, used_coupons
 from eventflow.schemas import MESSAGE_SCHEMA
-from eventflow.sinks.archive import read_archive
+from eventflow.sinks.archive import archive_index, merge_slices, read_archive
 from eventflow.sources.feed import read_message_stream, read_messages
 from eventflow.streaming.days import ArchiveDays
 from eventflow.streaming.jobs import fan_out_handler, run_until_caught_up
@@ -154,4 +154,21 @@ def test_archive_days_close_once_and_list_late_messages(spark, scratch_dir):
     files = days.closed_files().groupBy("window_start").agg(F.count("*").alias("files"), F.sum("messages").alias("messages"))
     assert Counter(map(tuple, files.collect())) == Counter(
         map(tuple, days.closed().select("window_start", "files", "messages").collect()))
-    assert read_archive(spark, tables.archive_root).count() == 8
+
+    def archived():
+        return sorted((r.seq, r.text) for r in read_archive(spark, tables.archive_root).collect())
+
+    # merged batches read as before, a batch delivered again afterwards replaces its own messages
+    everything = archived()
+    assert len(everything) == 8
+    merge_slices(spark, tables.archive_root)
+    merge_slices(spark, tables.archive_root)
+    assert archive_index(spark, tables.archive_root).select("version").distinct().count() == 1
+    assert archived() == everything
+    days.handle(late, 2)
+    assert archived() == everything
+    assert sorted((r.seq, r.text) for r in days.late_messages().collect()) == [(5, "late"), (6, "later")]
+    merge_slices(spark, tables.archive_root)
+    days.handle(batch((8, 12, "next")), 4)
+    merge_slices(spark, tables.archive_root)
+    assert archived() == [*everything, (8, "next")]

@@ -50,6 +50,9 @@ STRICT_JSON_OPTIONS = {
 }
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
+# The end of a field name or string, a colon and the start of a number.
+_ANY_NUMBER = rf'"{_COLON}[-0-9]'
 # Put before the text of a marked string; no number, boolean, array or object starts like this.
 _STRING_MARK = "string:"
 
@@ -70,7 +73,7 @@ def _before_value(names: Sequence[str]) -> str:
     Each letter may also stand as its escape.
     """
     spelled = ["".join(rf"(?:{letter}|\\u00(?i:{ord(letter):02x}))" for letter in name) for name in names]
-    return rf'"(?:{"|".join(spelled)})"[ \t\r\n]*:[ \t\r\n]*'
+    return rf'"(?:{"|".join(spelled)})"{_COLON}'
 
 
 def parse_object(value: Column, schema: T.StructType, numbers_in: Sequence[str] = (),
@@ -84,9 +87,14 @@ def parse_object(value: Column, schema: T.StructType, numbers_in: Sequence[str]
     text = value
     if numbers_in:
         pattern = rf"({_before_value(numbers_in)})({_NUMBER})(?=[ \t\r\n]*[,}}])"
-        text = F.regexp_replace(text, pattern, '$1"$2"')
+        # Few values hold a number at all, and looking for one is cheap.
+        text = F.when(value.rlike(_ANY_NUMBER), F.regexp_replace(text, pattern, '$1"$2"')).otherwise(text)
     if strings_in:
-        text = F.regexp_replace(text, rf'({_before_value(strings_in)}")', f"$1{_STRING_MARK}")
+        marked = text
+        for name in strings_in:
+            marked = F.regexp_replace(marked, rf'"{name}"{_COLON}"', f'"{name}":"{_STRING_MARK}')
+        escaped = F.regexp_replace(text, rf'({_before_value(strings_in)}")', f"$1{_STRING_MARK}")
+        text = F.when(value.contains("\\u00"), escaped).otherwise(marked)
     mark = uuid.uuid4().hex
     element = T.StructType([*schema.fields, T.StructField(mark, T.IntegerType())])
     outer = T.StructType([T.StructField(f"k{mark}", T.ArrayType(element)), T.StructField(f"e{mark}", T.StringType())])

@@ -78,6 +78,16 @@ def _with_generated(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _with_company(staged: DataFrame) -> DataFrame:
+    """Add the path-safe company id of parsed values as ``__company``.
+
+    The generators keep the generated code of each step small enough for the JVM to optimise.
+    """
+    company = string_only(object_fields(F.col(_PARSED))["companyId"])
+    named = _with_generated(staged, F.when(is_one_object(F.col(_PARSED)), company), "__company_text")
+    return _with_generated(named, safe_folder_name(F.col("__company_text")), "__company")
+
+
 def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_fields: bool = False,
                      default_sku: Column | None = None) -> DataFrame:
     """Decode the JSON purchase payload in ``value_col``.
@@ -96,6 +106,8 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
     # Stage 1: the payload time, also behind a generator so that filters on
     # derived columns never copy the datetime parse; then the per-field facts.
     timed = _with_generated(staged, F.when(is_one_object(parsed), parsed_iso_micros(obj["ts"])), "__ts_raw")
+    if with_archive_fields:
+        timed = _with_company(timed)
     facts = timed.select(
         "*",
         is_one_object(parsed).alias("__one_object"),
@@ -141,8 +153,7 @@ def decode_purchases(df: DataFrame, value_col: str = "value", with_archive_field
         error_message.alias("error_message"),
     ]
     if with_archive_fields:
-        out += [F.when(F.col("__one_object"), safe_folder_name(string_only(obj["companyId"]))).alias("companyId"),
-                F.timestamp_micros(ts_us).alias("event_ts")]
+        out += [F.col("__company").alias("companyId"), F.timestamp_micros(ts_us).alias("event_ts")]
     keep = [c for c in df.columns if c not in _DERIVED]
     return coded.select(*keep, *out)
 
@@ -159,9 +170,9 @@ def extract_archive_fields(df: DataFrame, value_col: str = "value") -> DataFrame
     one_object = is_one_object(parsed)
     timed = _with_generated(staged, F.when(one_object, parsed_iso_micros(obj["ts"])), "__ts_raw")
     keep = [c for c in df.columns if c not in {"companyId", "event_ts"}]
-    return timed.select(
+    return _with_company(timed).select(
         *keep,
-        F.when(one_object, safe_folder_name(string_only(obj["companyId"]))).alias("companyId"),
+        F.col("__company").alias("companyId"),
         F.timestamp_micros(supported_micros(F.col("__ts_raw"))).alias("event_ts"),
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 import brute
 from conftest import data_dir
 from eventflow.plans import archive, feed, files, jobs, store
+from eventflow.sources.files import SettingsNotUnique
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -567,3 +569,39 @@ def test_closed_archive_days(spark, small_dir):
     assert Counter(row[:5] for row in rows) == Counter(
         (day, day + brute.DAY_US, *totals, 0) for day, totals in days.items() if day != last)
     assert all(row[5] >= len(places[row[0]]) for row in rows)
+
+
+def test_settings_results(spark, folder):
+    expected = {}
+    for file in brute.table(folder, "settings_files"):
+        try:
+            found = json.loads(file["value"], parse_int=str, parse_float=str)
+        except ValueError:
+            found = None
+        hoo = found.get("hoo") if isinstance(found, dict) else None
+        code = "malformed_json" if not isinstance(found, dict) else "missing_field" if hoo is None else None
+        expected[file["path"]] = (file["path"], code, hoo)
+    same(files.decoded_settings(spark, folder), expected.values())
+    current = [row for path, row in expected.items() if brute.glob_match(files.SETTINGS_PATTERN, path)]
+    same(files.single_settings(spark, folder), current)
+    for pattern in ("/config/purchase-load/twice/*.json", "/config/nowhere/*.json"):
+        with pytest.raises(SettingsNotUnique):
+            files.single_settings(spark, folder, pattern)
+
+
+def test_merged_routes(spark, folder):
+    landed = [brute.decode(file["value"]) for file in brute.table(folder, "event_files")
+              if brute.glob_match(files.EVENT_FILE_PATTERN, file["path"])]
+    events = [("A", e["ts"], e["itemId"], e["sku"], e["userAccountId"], e["couponCode"]) for e in brute.valid(folder)]
+    events += [("B", *event) for code, *event in landed if code is None]
+    expected = []
+    for source, ts, item, sku, user, coupon in events:
+        at = ts // 1000 * 1000
+        expected += [(source, "purchasedItem.stream", at, user, item, sku, None),
+                     (source, "usedCoupon.stream", at, user, None, None, coupon)]
+    same(files.merged_routes(spark, folder), expected)
+
+
+def test_message_stream_rows(spark, folder):
+    same(feed.read_message_stream(spark, folder).select("seq", "arrival_ts", "value"),
+         [(m["seq"], brute.micros(m["arrival_ts"]), m["value"]) for m in brute.messages(folder)])

@@ -128,7 +128,7 @@ def archive_partitioned(spark: SparkSession, folder: str, files_per_folder: int
 
     Folders are company, year, month, day, hour (UTC payload hour) and window_day;
     unidentified messages go under company 'notIdentified' with empty time fields.
-    The rows of a folder are spread over ``files_per_folder`` files.
+    The rows of a large folder are spread over up to ``files_per_folder`` files.
     """
     placed = placed_messages(spark, folder)
     identified = F.col("destination") != F.lit("notIdentified")
@@ -142,10 +142,8 @@ def archive_partitioned(spark: SparkSession, folder: str, files_per_folder: int
     root = new_run_folder(spark, "archive-partitioned")
     keys = ["company", *hours, "window_day"]
     write_folders(rows, root, keys, "whole feed", shard_of(F.col("seq"), files_per_folder))
-    back = read_folders(spark, root, T.StructType.fromDDL(
-        "text STRING, company STRING, year STRING, month STRING, day STRING, hour STRING, window_day DATE"))
-    # An empty key is read as null.
-    return back.select(*[F.coalesce(F.col(k), F.lit("")).alias(k) for k in keys[:5]], "window_day", "text")
+    return read_folders(spark, root, T.StructType.fromDDL(
+        "company STRING, year STRING, month STRING, day STRING, hour STRING, window_day DATE, text STRING"), keys)
 
 
 def compact_files(files: DataFrame, source: str, root: str, slice_id: str) -> None:

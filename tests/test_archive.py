@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import messages_frame
+from conftest import messages_frame, multiset
 from eventflow.operators.archive import archive_manifest, hot_companies, late_arrivals
 from eventflow.operators.decode import extract_archive_fields
 from eventflow.plans.archive import compact_files
 from eventflow.sinks.archive import read_archive, write_archive
+from eventflow.sinks.folders import read_folders, write_folders
 from eventflow.streaming.outputs import place_for_archive
 
 
@@ -157,3 +158,26 @@ def test_small_files_merge_without_losing_lines(spark, scratch_dir):
     assert lines() == expected
     compact_files(files.limit(0), "/archive", root, "all")
     assert not lines()
+
+
+def test_folders_are_read_by_their_index(spark, scratch_dir):
+    from pathlib import Path
+
+    rows = spark.range(600).select(
+        (F.col("id") % 200).cast("string").alias("company"), F.lit(None).cast("string").alias("hour"),
+        F.lit(dt.date(2025, 3, 10)).alias("day"), F.concat(F.lit("text "), F.col("id")).alias("text"))
+    keys = ["company", "hour", "day"]
+    write_folders(rows.limit(0), scratch_dir, keys, "feed", F.lit(0))
+    assert read_folders(spark, scratch_dir, rows.schema, keys).count() == 0
+    write_folders(rows, scratch_dir, keys, "feed", F.crc32(F.col("text")) % 4)
+    back = read_folders(spark, scratch_dir, rows.schema, keys)
+    assert multiset(back.collect()) == multiset(rows.fillna("").collect())
+    files = [path for path in Path(scratch_dir).rglob("part-*.parquet") if "company=" in str(path)]
+    assert len({path.parent for path in files}) == 200
+    # Spark's driver lists the tasks' indexes and the commits, not the folders.
+    assert not any("company=" in name for name in back.inputFiles())
+    # Files of other folders stay closed: here they are spoiled on purpose.
+    for path in files:
+        if "company=7/" not in str(path):
+            path.write_text("no Parquet")
+    assert sorted(row.text for row in back.where("company = '7'").collect()) == ["text 207", "text 407", "text 7"]

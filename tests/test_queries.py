@@ -328,8 +328,11 @@ def test_archive_partitioned(spark, small_dir):
     import re
 
     plan = picked._jdf.queryExecution().executedPlan().toString()
-    partition_filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
-    assert "company" in partition_filters and "hour" in partition_filters
+    # ... as the filter reaches the index of the files, before the files are opened
+    read, scan = plan.index("ArrowEvalPython"), plan.index("FileScan parquet [company")
+    assert plan.count("ArrowEvalPython") == 1 and read < scan
+    index_filters = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan[scan:]).group(1)
+    assert "company" in index_filters and "hour" in index_filters
     same(picked, [e for e in exp if e[0] == company and e[4] == hour])
 
 

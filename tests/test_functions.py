@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from eventflow.functions.json import looks_like_one_object
 from eventflow.functions.keys import composite_key, fitting_row_key, key_byte_length, safe_folder_name
 from eventflow.functions.time import (
     archive_destination,
@@ -9,6 +10,7 @@ from eventflow.functions.time import (
     epoch_millis,
     millis_timestamp,
     parse_iso_instant,
+    parse_iso_instant_micros,
     utc_hour_path,
 )
 
@@ -58,3 +60,26 @@ def test_archive_destination(spark):
     got = [r.d for r in df.select(archive_destination(safe_folder_name(F.col("c")),
                                                       parse_iso_instant(F.col("t"))).alias("d")).collect()]
     assert got == ["co1/2023/12/31/23", "notIdentified", "notIdentified", "notIdentified"]
+
+
+def test_instants_on_the_edges(spark):
+    micros = {
+        "2024-02-29T23:59:59.999999999Z": 1709251199999999, "1969-12-31T23:59:59.9999999Z": -1,
+        "1969-12-31T23:59:59.0000009-00:30": 1799000000, "2025-03-10T08:30:00+18:00": 1741530600000000,
+        "0001-01-01T00:00:00Z": -62135596800000000, "9999-12-31T23:59:59.999999Z": 253402300799999999,
+        # Not on the calendar or clock, an offset out of range, outside years 1 to 9999 in UTC, or another shape.
+        "2023-02-29T00:00:00Z": None, "2025-03-10T24:00:00Z": None, "2025-03-10T00:00:60Z": None,
+        "2025-03-10T00:00:00+18:01": None, "2025-03-10T00:00:00+05:60": None, "0000-12-31T00:00:00Z": None,
+        "0001-01-01T00:00:00+00:01": None, "9999-12-31T23:59:59-00:01": None, "2025-03-10T00:00:00": None,
+        " 2025-03-10T00:00:00Z": None, "2025-03-10T00:00:00Z\n": None, "2025-03-10": None, "epoch": None,
+    }
+    texts = spark.createDataFrame([(text,) for text in micros], "text STRING")
+    got = texts.select("text", parse_iso_instant_micros(F.col("text")).alias("us"))
+    assert dict(got.collect()) == micros
+
+
+def test_whitespace_around_objects(spark):
+    objects = {"{}": True, ' \t\r\n{"a":1}\n': True, '{"a":1} ': True, ' {"a":1}': True, " {}": False, "﻿{}": False,
+               "{": False, "}": False, "": False, " ": False, "[{}]": False, None: False}
+    values = spark.createDataFrame([(value,) for value in objects], "value STRING")
+    assert dict(values.select("value", looks_like_one_object(F.col("value"))).collect()) == objects

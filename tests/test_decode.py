@@ -156,3 +156,16 @@ def test_escaped_field_names_are_names_like_others(spark):
              r'"couponCode":"","\u0063ompanyId":"c"}')
     row = decode_purchases(messages_frame(spark, [value]), with_archive_fields=True).collect()[0]
     assert (row.error_code, row.itemId, row.sku, row.userAccountId, row.companyId) == (None, "1.10", "2.0", "1e2", "c")
+
+
+def test_objects_read_as_text_keep_their_strings(spark):
+    value = OK[:-1].replace('"u1"', '{"companyId":"co-2"}') + ',"companyId":"co-1"}'
+    row = decode_purchases(messages_frame(spark, [value]), with_archive_fields=True).collect()[0]
+    assert (row.userAccountId, row.companyId) == ('{"companyId":"co-2"}', "co-1")
+
+
+def test_last_of_repeated_companies_counts(spark):
+    pairs = {('"co"', "42"): None, ("42", '"co"'): "co", ('"7"', "{}"): None, ("1.5", '"7"'): "7"}
+    values = [OK[:-1] + f',"companyId":{a},"companyId":{b}}}' for a, b in pairs]
+    rows = extract_archive_fields(messages_frame(spark, values)).orderBy("seq").collect()
+    assert [r.companyId for r in rows] == list(pairs.values())
